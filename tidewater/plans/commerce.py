@@ -189,3 +189,14 @@ def product_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 def user_activity_profile(spark: SparkSession, root: str) -> DataFrame:
     return messages.user_activity_profile(_log(spark, root))
+
+
+# Reference SQL (DuckDB): messages per topic and partition, per topic and overall.
+TOPIC_DISTRIBUTION_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM commerce_messages),
+span AS (SELECT (epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) / 1e6 AS s, count(*) AS n FROM m)
+SELECT topic, "partition", count(*) AS messages,
+       count(*)::DOUBLE / (SELECT n FROM span) AS share,
+       CASE WHEN (SELECT s FROM span) > 0 THEN count(*) / (SELECT s FROM span) END AS rate_per_second
+FROM m GROUP BY ROLLUP (topic, "partition")
+"""

@@ -223,3 +223,174 @@ def run_customer_snapshot(spark: SparkSession, extract: DataFrame, as_of, histor
     path = next_version(spark, history_root)
     out.write.mode("errorifexists").parquet(path)
     return path
+
+
+# Reference SQL (DuckDB, raw tables registered as views under their names) ------------
+
+SRC_ORDERS_SQL = """
+SELECT order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at,
+       order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date
+FROM raw_orders
+"""
+
+SRC_ORDER_ITEMS_SQL = """
+SELECT order_id, order_item_id, product_id, seller_id, shipping_limit_date, price, freight_value
+FROM raw_order_items
+"""
+
+SRC_ORDER_PAYMENTS_SQL = """
+SELECT order_id, payment_installments, payment_sequential, payment_type, payment_value FROM raw_order_payments
+"""
+
+SRC_ORDER_REVIEWS_SQL = """
+SELECT review_id, order_id, review_score, review_comment_title, review_comment_message,
+       review_creation_date, review_answer_timestamp
+FROM raw_order_reviews
+"""
+
+SRC_PRODUCTS_SQL = """
+SELECT product_id, product_category_name, product_name_lenght, product_description_lenght, product_photos_qty,
+       product_weight_g, product_length_cm, product_height_cm, product_width_cm
+FROM raw_products
+"""
+
+SRC_SELLERS_SQL = "SELECT seller_id, seller_zip_code_prefix, seller_city, seller_state FROM raw_sellers"
+
+SRC_CATEGORIES_SQL = "SELECT product_category_name, product_category_name_english FROM raw_category"
+
+SRC_CUSTOMERS_SQL = """
+SELECT customer_id, customer_unique_id, customer_zip_code_prefix, customer_city, customer_state
+FROM raw_customers WHERE _loaded_at = (SELECT max(_loaded_at) FROM raw_customers)
+"""
+
+LOAD_SEED_SQL = """
+SELECT order_id,
+       CASE WHEN regexp_full_match(trim(delivery_date), '\\d{4}-\\d{2}-\\d{2}')
+            THEN try_strptime(trim(delivery_date), '%Y-%m-%d')::DATE END AS delivery_date
+FROM order_placed
+"""
+
+FCT_CUST_ORDERS_SQL = """
+WITH c AS (SELECT DISTINCT customer_id, customer_zip_code_prefix FROM raw_customers
+           WHERE _loaded_at = (SELECT max(_loaded_at) FROM raw_customers))
+SELECT DISTINCT o.customer_id, c.customer_zip_code_prefix, o.order_id, o.order_status
+FROM raw_orders o JOIN c ON o.customer_id = c.customer_id
+"""
+
+DIM_SELLER_PRODUCTS_SQL = """
+SELECT i.order_id, p.product_id, s.seller_id
+FROM raw_order_items i
+LEFT JOIN raw_products p ON i.product_id = p.product_id
+LEFT JOIN raw_sellers s ON i.seller_id = s.seller_id
+"""
+
+ORDER_ITEMS_FACT_SQL = """
+SELECT order_id, order_item_id, product_id, seller_id, price FROM (
+  SELECT *, min(_loaded_at) OVER (PARTITION BY order_id, order_item_id) AS first_batch FROM raw_order_items)
+WHERE _loaded_at = first_batch
+"""
+
+ORDER_ITEMS_MARKED_SQL = """
+WITH fact AS (""" + ORDER_ITEMS_FACT_SQL + """),
+seed AS (SELECT order_id, bool_or(d IS NOT NULL) AS known FROM (
+  SELECT DISTINCT order_id,
+         CASE WHEN regexp_full_match(trim(delivery_date), '\\d{4}-\\d{2}-\\d{2}')
+              THEN try_strptime(trim(delivery_date), '%Y-%m-%d')::DATE END AS d
+  FROM order_placed) GROUP BY order_id)
+SELECT f.*, CASE WHEN coalesce(s.known, false) THEN 'KNOWN' ELSE 'UNKNOWN' END AS delivery_status
+FROM fact f LEFT JOIN seed s ON f.order_id = s.order_id
+"""
+
+_FIRST_LOAD_ITEMS = """
+SELECT * FROM (SELECT *, min(_loaded_at) OVER (PARTITION BY order_id, order_item_id) AS first_batch
+               FROM raw_order_items) WHERE _loaded_at = first_batch
+"""
+
+_ITEM_CATEGORY = """
+SELECT f.*, coalesce(c.product_category_name_english, p.product_category_name, 'unknown') AS category
+FROM (""" + _FIRST_LOAD_ITEMS + """) f
+LEFT JOIN raw_products p ON f.product_id = p.product_id
+LEFT JOIN raw_category c ON p.product_category_name = c.product_category_name
+"""
+
+CATEGORY_REVENUE_SQL = """
+SELECT category, count(*) AS items, count(DISTINCT order_id) AS orders,
+       sum(price)::DECIMAL(18,2) AS revenue, sum(freight_value)::DECIMAL(18,2) AS freight
+FROM (""" + _ITEM_CATEGORY + """) GROUP BY category
+"""
+
+SELLER_SALES_SQL = """
+WITH f AS (""" + _FIRST_LOAD_ITEMS + """)
+SELECT seller_id, count(*) AS items, count(DISTINCT order_id) AS orders,
+       sum(price)::DECIMAL(18,2) AS revenue, sum(freight_value)::DECIMAL(18,2) AS freight,
+       count(*)::DOUBLE / (SELECT count(*) FROM f) AS item_share
+FROM f GROUP BY seller_id
+"""
+
+DELIVERY_PERFORMANCE_SQL = """
+WITH c AS (SELECT DISTINCT customer_id, customer_unique_id, customer_zip_code_prefix, customer_city, customer_state
+           FROM raw_customers WHERE _loaded_at = (SELECT max(_loaded_at) FROM raw_customers)),
+o AS (SELECT * FROM raw_orders WHERE lower(trim(order_status)) = 'delivered'
+      AND order_delivered_customer_date IS NOT NULL
+      AND order_delivered_customer_date >= order_purchase_timestamp)
+SELECT c.customer_state, count(*) AS delivered_orders,
+       count(*) FILTER (WHERE o.order_delivered_customer_date > o.order_estimated_delivery_date) AS late_orders,
+       (count(*) FILTER (WHERE o.order_delivered_customer_date > o.order_estimated_delivery_date))::DOUBLE
+         / count(*) AS late_share,
+       avg((epoch_us(o.order_delivered_customer_date) - epoch_us(o.order_purchase_timestamp)) / 86400000000.0)
+         AS avg_delivery_days
+FROM o JOIN c ON o.customer_id = c.customer_id GROUP BY c.customer_state
+"""
+
+CUSTOMER_PURCHASE_HISTORY_SQL = """
+WITH p AS (SELECT DISTINCT customer_id, customer_unique_id FROM raw_customers)
+SELECT p.customer_unique_id, count(DISTINCT o.order_id) AS orders,
+       min(o.order_purchase_timestamp) AS first_purchase, max(o.order_purchase_timestamp) AS last_purchase,
+       count(DISTINCT o.order_id) > 1 AS repeat_buyer
+FROM raw_orders o JOIN p ON o.customer_id = p.customer_id GROUP BY p.customer_unique_id
+"""
+
+PAYMENT_TYPE_MIX_SQL = """
+SELECT payment_type, count(*) AS payments, count(DISTINCT order_id) AS orders,
+       sum(payment_value)::DECIMAL(18,2) AS total_value, avg(payment_installments) AS avg_installments,
+       sum(payment_value)::DOUBLE / nullif((SELECT sum(payment_value) FROM raw_order_payments), 0)::DOUBLE
+         AS value_share
+FROM raw_order_payments GROUP BY payment_type
+"""
+
+REVIEW_SCORE_BY_CATEGORY_SQL = """
+WITH oc AS (SELECT DISTINCT order_id, category FROM (""" + _ITEM_CATEGORY + """)),
+pairs AS (SELECT DISTINCT r.review_id, r.order_id, oc.category, r.review_score
+          FROM raw_order_reviews r JOIN oc ON r.order_id = oc.order_id WHERE r.review_score IS NOT NULL)
+SELECT category, count(*) AS reviews, avg(review_score) AS avg_score,
+       avg(CASE WHEN review_score IN (1, 2) THEN 1.0 ELSE 0.0 END) AS low_share
+FROM pairs GROUP BY category
+"""
+
+RETAIL_RELATIONSHIPS_SQL = """
+SELECT 'items_orders' AS relation, order_id AS child_key, count(*) AS child_rows FROM raw_order_items
+  WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM raw_orders WHERE order_id IS NOT NULL)
+  GROUP BY order_id
+UNION ALL
+SELECT 'items_products', product_id, count(*) FROM raw_order_items
+  WHERE product_id IS NOT NULL
+    AND product_id NOT IN (SELECT product_id FROM raw_products WHERE product_id IS NOT NULL)
+  GROUP BY product_id
+UNION ALL
+SELECT 'items_sellers', seller_id, count(*) FROM raw_order_items
+  WHERE seller_id IS NOT NULL AND seller_id NOT IN (SELECT seller_id FROM raw_sellers WHERE seller_id IS NOT NULL)
+  GROUP BY seller_id
+UNION ALL
+SELECT 'payments_orders', order_id, count(*) FROM raw_order_payments
+  WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM raw_orders WHERE order_id IS NOT NULL)
+  GROUP BY order_id
+UNION ALL
+SELECT 'reviews_orders', order_id, count(*) FROM raw_order_reviews
+  WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM raw_orders WHERE order_id IS NOT NULL)
+  GROUP BY order_id
+UNION ALL
+SELECT 'orders_customers', customer_id, count(*) FROM raw_orders
+  WHERE customer_id IS NOT NULL
+    AND customer_id NOT IN (SELECT customer_id FROM raw_customers WHERE customer_id IS NOT NULL)
+  GROUP BY customer_id
+"""

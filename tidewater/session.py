@@ -38,6 +38,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no other executors: its own temporary folder is
+        # shared storage.  Clusters must configure spark.checkpoint.dir.
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="tidewater-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage before running "
