@@ -83,6 +83,11 @@ def _field(doc: Column, name: str, dtype: str) -> Column:
     return F.try_variant_get(doc, f"$.{name}", dtype)
 
 
+def _json_schema(fields: Iterable[str]) -> str:
+    cols = [f"`{n}` {FIELD_TYPES.get(n, 'string')}" for n in dict.fromkeys(("timestamp", *fields))]
+    return ", ".join(cols + ["`_corrupt` string"])
+
+
 def decode_messages(
     messages: DataFrame,
     topics: Iterable[str] | None = None,
@@ -97,7 +102,14 @@ def decode_messages(
     ``original_message`` when ``keep_text``.  ``state`` is one of ``null, empty,
     bad_utf8, bad_json, not_object, object``.  ``event_time`` is the parsed ``timestamp``
     field.  With ``distinct`` the result has one row per (topic, partition, offset).
+
+    Parsing takes two paths.  Almost every message is a well-formed object, which
+    ``from_json`` with the declared schema reads in one streaming pass.  The few it
+    flags (malformed, not an object, trailing text, a field of the wrong type) are
+    re-read with the exact variant parser, which tells invalid JSON from valid
+    non-objects and keeps the value of every field it can.
     """
+    fields = [n for n in dict.fromkeys(fields) if n != "timestamp"]
     m = messages
     if topics is not None:
         m = m.where(F.col("topic").isin(list(topics)))
@@ -111,29 +123,42 @@ def decode_messages(
         F.octet_length("value").alias("_bytes"),
     )
     utf8 = F.is_valid_utf8(F.col("_text"))
-    parsable = F.col("_text").isNotNull() & (F.col("_bytes") > 0) & utf8
-    m = m.withColumn("_doc", F.when(parsable, F.try_parse_json(F.col("_text"))))
+    readable = F.col("_text").isNotNull() & (F.col("_bytes") > 0) & utf8
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+    m = m.withColumn("_readable", readable).withColumn(
+        "_j", F.when(F.col("_readable"), F.from_json(F.col("_text"), _json_schema(fields), options))
+    )
+    fast = (
+        F.col("_readable")
+        & F.col("_j._corrupt").isNull()
+        & F.rtrim(F.col("_text")).endswith("}")
+        & F.ltrim(F.col("_text")).startswith("{")
+    )
+    m = m.withColumn("_fast", fast)
+    m = m.withColumn("_doc", F.when(F.col("_readable") & ~F.col("_fast"), F.try_parse_json(F.col("_text"))))
     state = (
         F.when(F.col("_text").isNull(), F.lit(NULL_VALUE))
         .when(F.col("_bytes") == 0, F.lit(EMPTY))
-        .when(~utf8, F.lit(BAD_UTF8))
+        .when(~F.col("_readable"), F.lit(BAD_UTF8))
+        .when(F.col("_fast"), F.lit(OBJECT))
         .when(F.col("_doc").isNull(), F.lit(BAD_JSON))
         .when(~F.col("_text").rlike(r"^\s*\{"), F.lit(NOT_OBJECT))
         .otherwise(F.lit(OBJECT))
     )
-    doc = F.col("_doc")
+
+    def field(name: str, dtype: str) -> Column:
+        return F.when(F.col("_fast"), F.col(f"_j.{name}")).otherwise(_field(F.col("_doc"), name, dtype))
+
     cols = [
         "topic",
         "partition",
         "offset",
         "arrival",
         state.alias("state"),
-        iso_timestamp(_field(doc, "timestamp", "string")).alias("event_time"),
+        iso_timestamp(field("timestamp", "string")).alias("event_time"),
     ]
-    for name in dict.fromkeys(fields):
-        if name == "timestamp":
-            continue
-        cols.append(_field(doc, name, FIELD_TYPES.get(name, "string")).alias(name))
+    for name in fields:
+        cols.append(field(name, FIELD_TYPES.get(name, "string")).alias(name))
     if keep_text:
         cols.append(
             F.when((F.col("_text").isNull()) | (F.col("_bytes") == 0), F.lit("empty"))

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import commerce, exports, fraud, messages, reports
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, spread_small_scan
 
 
 def _log(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "commerce_messages")
+    return spread_small_scan(read_table(spark, root, "commerce_messages"))
 
 
 def analytics_report(spark: SparkSession, root: str) -> DataFrame:

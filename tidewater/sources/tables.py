@@ -35,3 +35,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one raw table under ``root``."""
     configure(spark)
     return spark.read.parquet(table_path(root, name))
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Give a parse-heavy scan at least one task per core.
+
+    A Parquet scan splits on row groups, so a small table written as a few large row
+    groups yields fewer tasks than cores and leaves them idle while JSON is parsed.
+    Then, and only then, rows are spread round-robin before parsing; a large table
+    already scans in at least as many tasks and passes through untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
