@@ -18,6 +18,7 @@ from tidewater.sources.sinks import (
     overwrite_table,
     path_exists,
 )
+from tidewater.session import checkpoint_root
 from tidewater.sources.tables import read_table
 
 CUSTOMER_KEY = ["customer_id", "customer_unique_id"]
@@ -175,6 +176,7 @@ def run_incremental_items(
     append fails if the batch's columns differ from the fact's.  Returns rows appended.
     """
     rows = batch.select(*retail.FACT_COLUMNS)
+    checkpoint_root(spark)
     if full_refresh or not path_exists(spark, target_path):
         rows.write.mode("overwrite").parquet(target_path)
         return spark.read.parquet(target_path).count()

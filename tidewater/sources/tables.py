@@ -45,7 +45,12 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     Then, and only then, rows are spread round-robin before parsing; a large table
     already scans in at least as many tasks and passes through untouched.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        tasks = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the scan as planned.
+        return df
+    if tasks < cores:
         return df.repartition(cores)
     return df
