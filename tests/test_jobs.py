@@ -32,3 +32,23 @@ def test_customer_snapshot_runs(spark, sf001, tmp_dir):
     assert_same_rows([tuple(r) for r in hist.collect()],
                      [tuple(r) for r in retail.customer_history(spark, sf001).collect()])
     assert isinstance(runs[0], dt.datetime)
+
+
+def test_commerce_job_outputs(spark, sf001, tmp_dir):
+    from tidewater.plans import commerce
+    from tidewater.plans.commerce_jobs import run_commerce_daily_health
+
+    out = f"{tmp_dir}/commerce"
+    mart = run_commerce_daily_health(spark, sf001, out)
+    assert_same_rows([tuple(r) for r in mart.collect()],
+                     [tuple(r) for r in commerce.business_health(spark, sf001).collect()])
+    exported = spark.read.parquet(f"{out}/analytics_export")
+    assert exported.columns == ["TIMESTAMP", "BEHAVIOR_EVENTS", "ORDER_EVENTS", "TOTAL_REVENUE"]
+    topic = spark.read.parquet(f"{out}/alerts_topic")
+    alerts = spark.read.parquet(f"{out}/alerts")
+    assert topic.count() == alerts.count()
+    back = topic.select(F.col("key").cast("string").alias("k"),
+                        F.get_json_object(F.col("value").cast("string"), "$.user_id").alias("u"))
+    assert back.where(~F.col("k").eqNullSafe(F.col("u"))).count() == 0
+    dead = spark.read.parquet(f"{out}/dead_letters")
+    assert dead.count() == commerce.dead_letters(spark, sf001).count()
