@@ -53,3 +53,21 @@ def test_window_stream_matches_batch_for_closed_on_time_windows(spark, sf001):
                         & (F.col("s.order_events") == F.col("b.order_events"))).count()
     assert same >= 0.9 * stream.count() > 0
     assert set(cols) <= set(stream.columns)
+
+
+def test_dedup_stream_keeps_each_event_once_within_watermark(spark, sf001, tmp_dir):
+    from tidewater.plans.commerce import deduplicated_events
+    from tidewater.sources.envelope import land_envelope, read_topic_stream
+    from tidewater.streaming.commerce import deduplicate_stream
+
+    landed = f"{tmp_dir}/landed"
+    land_envelope(spark.read.parquet(f"{sf001}/commerce_messages.parquet"), landed)
+    out = deduplicate_stream(read_topic_stream(spark, landed), watermark="3 days")
+    run_to_parquet(out, f"{tmp_dir}/dedup", f"{tmp_dir}/_dedup_ckpt")
+    streamed = spark.read.parquet(f"{tmp_dir}/dedup")
+    batch = deduplicated_events(spark, sf001)
+    # With a watermark longer than the data's span, the stream equals the batch result.
+    assert streamed.count() == batch.count()
+    assert streamed.select("topic", "event_id").distinct().count() == batch.count()
+    same = streamed.join(batch, ["topic", "event_id", "partition", "offset"]).count()
+    assert same == batch.count()

@@ -72,3 +72,18 @@ def run_windowed_analytics(
     stream = read_topic_stream(spark, landed, [dc.BEHAVIOR, dc.ORDERS])
     run_to_parquet(windowed_analytics(stream, seconds, watermark), sink, checkpoint)
     return spark.read.parquet(sink)
+
+
+def deduplicate_stream(stream: DataFrame, watermark: str = "1 hour") -> DataFrame:
+    """Streaming de-duplication of events per (topic, event_id).
+
+    The state holds an event id only until the arrival-time watermark passes it, so it
+    stays bounded however long the stream runs; a replay arriving later than the
+    watermark is emitted again.  Read in arrival order, the first arrival is the one kept.
+    """
+    d = dc.decode_messages(stream, None, ("event_id",), distinct=False)
+    d = d.where((F.col("state") == dc.OBJECT) & F.col("event_id").isNotNull())
+    d = d.withWatermark("arrival", watermark)
+    return d.dropDuplicatesWithinWatermark(["topic", "event_id"]).select(
+        "topic", "event_id", "partition", "offset", F.col("arrival").alias("timestamp")
+    )
