@@ -43,7 +43,7 @@ def duck(root, sql):
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, odd_root, which, query, sql):
+def test_matches_duckdb_sql(spark, data_root, odd_root, which, query, sql):
     root = f"{data_root}/sf0.01" if which == "sf0.01" else odd_root
     actual = [tuple(r) for r in query(spark, root).collect()]
     expected = duck(root, sql)

@@ -191,7 +191,7 @@ def user_activity_profile(spark: SparkSession, root: str) -> DataFrame:
     return messages.user_activity_profile(_log(spark, root))
 
 
-# Reference SQL (DuckDB): messages per topic and partition, per topic and overall.
+# Check SQL (DuckDB): messages per topic and partition, per topic and overall.
 TOPIC_DISTRIBUTION_SQL = """
 WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM commerce_messages),
 span AS (SELECT (epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) / 1e6 AS s, count(*) AS n FROM m)

@@ -20,7 +20,7 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB): stored rows per raw table.
+# Check SQL (DuckDB): stored rows per raw table.
 TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in RAW_TABLES
 )

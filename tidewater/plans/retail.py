@@ -227,7 +227,7 @@ def run_customer_snapshot(spark: SparkSession, extract: DataFrame, as_of, histor
     return path
 
 
-# Reference SQL (DuckDB, raw tables registered as views under their names) ------------
+# Check SQL (DuckDB, raw tables registered as views under their names) ------------
 
 SRC_ORDERS_SQL = """
 SELECT order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at,
