@@ -52,3 +52,53 @@ def test_commerce_job_outputs(spark, sf001, tmp_dir):
     assert back.where(~F.col("k").eqNullSafe(F.col("u"))).count() == 0
     dead = spark.read.parquet(f"{out}/dead_letters")
     assert dead.count() == commerce.dead_letters(spark, sf001).count()
+
+
+def test_sports_ingest_and_warehouse(spark, sf001, tmp_dir):
+    from tidewater.plans import sports as sports_plans
+    from tidewater.plans.sports_jobs import run_sports_ingest, run_sports_warehouse
+
+    # Saved poll responses arrive as files in time order; land each table as several.
+    polls = {}
+    for table in ("match_feed", "standings_feed"):
+        polls[table] = f"{tmp_dir}/{table}"
+        feed = spark.read.parquet(f"{sf001}/{table}.parquet")
+        stamps = sorted(r[0] for r in feed.select("requested_at").distinct().collect())
+        step = max(1, len(stamps) // 4)
+        for lo in range(0, len(stamps), step):
+            part = feed.where(F.col("requested_at").between(stamps[lo], stamps[min(lo + step, len(stamps)) - 1]))
+            part.coalesce(1).write.mode("append").parquet(polls[table])
+    landing, ckpt = f"{tmp_dir}/landing", f"{tmp_dir}/_ckpt"
+    run_sports_ingest(spark, polls["match_feed"], polls["standings_feed"], landing, ckpt)
+    run_sports_ingest(spark, polls["match_feed"], polls["standings_feed"], landing, ckpt)  # restart: no new files
+    mart = run_sports_warehouse(spark, landing, f"{tmp_dir}/warehouse", ckpt)
+    assert_same_rows([tuple(r) for r in mart.collect()],
+                     [tuple(r) for r in sports_plans.league_table(spark, sf001).collect()])
+    stg = spark.read.parquet(f"{tmp_dir}/warehouse/stg_matches")
+    assert_same_rows([tuple(r) for r in stg.collect()],
+                     [tuple(r) for r in sports_plans.stg_matches(spark, sf001).collect()])
+    stg_s = spark.read.parquet(f"{tmp_dir}/warehouse/stg_standings")
+    assert_same_rows([tuple(r) for r in stg_s.collect()],
+                     [tuple(r) for r in sports_plans.stg_standings(spark, sf001).collect()])
+
+
+def test_document_files_and_csv(spark, tmp_dir):
+    from tidewater.sources.files import load_json_documents, read_seed_csv
+
+    # Made-up landed files: one JSON-lines file with a malformed line, one JSON array file.
+    import os
+
+    os.makedirs(f"{tmp_dir}/docs")
+    with open(f"{tmp_dir}/docs/a.json", "w") as f:
+        f.write('{"id": 1}\n{"id": 2\n\n{"id": 3}\n')
+    with open(f"{tmp_dir}/docs/b.json", "w") as f:
+        f.write('[{"id": 4}, {"id": 5}]')
+    ids = sorted(r[0] for r in load_json_documents(spark, f"{tmp_dir}/docs")
+                 .select(F.try_variant_get("raw_data", "$.id", "int")).collect())
+    assert ids == [1, 3, 4, 5]
+    with open(f"{tmp_dir}/seed.csv", "w") as f:
+        f.write("order_id,delivery_date\na,2026-03-05\nb,202\n")
+    from tidewater.operators.retail import load_seed
+
+    got = {r.order_id: r.delivery_date for r in load_seed(read_seed_csv(spark, f"{tmp_dir}/seed.csv")).collect()}
+    assert got == {"a": dt.date(2026, 3, 5), "b": None}

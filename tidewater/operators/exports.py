@@ -104,3 +104,80 @@ def negative_ratio_days(health: DataFrame) -> DataFrame:
 def upper_case_columns(df: DataFrame) -> DataFrame:
     """Column names upper-cased, as the warehouse tables expect."""
     return df.toDF(*[c.upper() for c in df.columns])
+
+
+# Warehouse models over the exported tables ---------------------------------------------
+# The exports land in the warehouse with upper-cased column names; these staging models
+# cast and rename them, and the daily rollups aggregate each one to a row per day
+# before the fact joins them, so no join fans out.
+
+def stg_analytics(analytics_export_table: DataFrame) -> DataFrame:
+    t = analytics_export_table
+    return t.select(
+        F.col("TIMESTAMP").cast("timestamp").alias("event_at"),
+        F.col("BEHAVIOR_EVENTS").cast("bigint").alias("behavior_count"),
+        F.col("ORDER_EVENTS").cast("bigint").alias("order_count"),
+        F.col("TOTAL_REVENUE").cast(MONEY).alias("total_revenue"),
+    )
+
+
+def stg_fraud(fraud_export_table: DataFrame) -> DataFrame:
+    t = fraud_export_table
+    return t.select(
+        F.col("ALERT_ID").cast("string").alias("alert_id"),
+        F.col("USER_ID").cast("string").alias("user_id"),
+        F.col("RULE").cast("string").alias("fraud_rule"),
+        F.col("AMOUNT").cast(MONEY).alias("fraud_amount"),
+        F.col("TIMESTAMP").cast("timestamp").alias("alerted_at"),
+    )
+
+
+def stg_inventory(inventory_export_table: DataFrame) -> DataFrame:
+    t = inventory_export_table
+    return t.select(
+        F.col("UNITS").cast("bigint").alias("stock_units"),
+        F.col("ORDERS").cast("bigint").alias("inventory_orders"),
+        F.col("TIMESTAMP").cast("timestamp").alias("checked_at"),
+    )
+
+
+def daily_analytics(stg: DataFrame) -> DataFrame:
+    return stg.groupBy(F.to_date("event_at").alias("event_date")).agg(
+        F.sum("behavior_count").alias("behaviors"), F.sum("total_revenue").alias("gross_revenue")
+    )
+
+
+def daily_fraud(stg: DataFrame) -> DataFrame:
+    return stg.groupBy(F.to_date("alerted_at").alias("event_date")).agg(
+        F.sum("fraud_amount").alias("potential_fraud_loss"), F.count("alert_id").alias("alert_count")
+    )
+
+
+def daily_inventory(stg: DataFrame) -> DataFrame:
+    return stg.groupBy(F.to_date("checked_at").alias("event_date")).agg(
+        F.sum("stock_units").alias("current_stock")
+    )
+
+
+def fct_daily_summary(analytics: DataFrame, fraud: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Days of the analytics export, with that day's fraud losses and units (0 when
+    none).  A day with only alerts or only inventory rows has no analytics row and is
+    not reported."""
+    j = analytics.join(fraud, "event_date", "left").join(inventory, "event_date", "left")
+    return j.select(
+        "event_date",
+        F.col("behaviors").cast("bigint"),
+        F.col("gross_revenue").cast(MONEY).alias("gross_revenue"),
+        F.coalesce("potential_fraud_loss", F.lit(0)).cast(MONEY).alias("potential_fraud_loss"),
+        F.coalesce("alert_count", F.lit(0)).cast("bigint").alias("alert_count"),
+        F.coalesce("current_stock", F.lit(0)).cast("bigint").alias("current_stock"),
+    )
+
+
+def dim_events_types(spark) -> DataFrame:
+    """The two event types the daily fact draws on, with a description of each."""
+    return spark.createDataFrame(
+        [("BEHAVIOR", "User behaviour events: views, searches, cart and wishlist actions"),
+         ("ORDER", "Order lifecycle events: placed through delivered or cancelled")],
+        "event_type string, description string",
+    )

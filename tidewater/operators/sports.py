@@ -109,6 +109,67 @@ def only_status(records: DataFrame, status: str | None = "FINISHED") -> DataFram
     return records if not status else records.where(F.col("status") == status.upper())
 
 
+def filter_matches(
+    records: DataFrame,
+    competitions: list[str] | None = None,
+    season: int | None = None,
+    status: str | None = "FINISHED",
+) -> DataFrame:
+    """Records of the chosen competitions, season and status (an empty status keeps
+    all), never with a null or zero id."""
+    out = records.where(F.col("id").isNotNull() & (F.col("id") != 0))
+    if competitions:
+        out = out.where(F.col("competition_code").isin(list(competitions)))
+    if season is not None:
+        out = out.where(F.col("season_year") == season)
+    return only_status(out, status)
+
+
+def stg_matches_from_documents(raw_matches: DataFrame) -> DataFrame:
+    """Typed staging of landed match records held as ``raw_data`` variants."""
+    v = F.col("raw_data")
+    return raw_matches.select(
+        _get(v, "$.id", "bigint").alias("match_id"),
+        _get(v, "$.competition_code", "string").alias("league_code"),
+        _get(v, "$.season_year", "int").alias("season_year"),
+        F.try_to_timestamp(_get(v, "$.utcDate", "string")).alias("match_date"),
+        _get(v, "$.status", "string").alias("match_status"),
+        _get(v, "$.home_team", "string").alias("home_team"),
+        _get(v, "$.away_team", "string").alias("away_team"),
+        _get(v, "$.home_score", "int").alias("home_score"),
+        _get(v, "$.away_score", "int").alias("away_score"),
+    )
+
+
+def stg_standings_from_documents(raw_standings: DataFrame) -> DataFrame:
+    """One row per team of each landed league-table snapshot held as a variant; an
+    empty or missing table gives no rows."""
+    v = F.col("raw_data")
+    snaps = raw_standings.select(
+        _get(v, "$.competition_code", "string").alias("competition_code"),
+        _get(v, "$.season_year", "int").alias("season_year"),
+        F.try_to_timestamp(_get(v, "$.ingestion_timestamp", "string")).alias("ingestion_timestamp"),
+        F.explode(_get(v, "$.table", "array<variant>")).alias("r"),
+    )
+    r = F.col("r")
+    return snaps.select(
+        F.col("competition_code").alias("league_code"),
+        "season_year",
+        F.col("ingestion_timestamp").alias("ingested_at"),
+        _get(r, "$.team_id", "bigint").alias("team_id"),
+        _get(r, "$.team_name", "string").alias("team_name"),
+        _get(r, "$.position", "int").alias("position"),
+        _get(r, "$.playedGames", "int").alias("played"),
+        _get(r, "$.won", "int").alias("won"),
+        _get(r, "$.draw", "int").alias("draw"),
+        _get(r, "$.lost", "int").alias("lost"),
+        _get(r, "$.points", "int").alias("points"),
+        _get(r, "$.goalsFor", "int").alias("goals_for"),
+        _get(r, "$.goalsAgainst", "int").alias("goals_against"),
+        _get(r, "$.goalDifference", "int").alias("goal_diff"),
+    )
+
+
 def changes_only(records: DataFrame, key: str, compare: list[str], order: list[str]) -> DataFrame:
     """Keep a record only when ``compare`` differs from the key's previous record in
     ``order``; the first record of a key is always kept.
@@ -282,7 +343,12 @@ def _league_rows(latest: DataFrame) -> DataFrame:
 
 def mart_league_standings(latest: DataFrame) -> DataFrame:
     """Latest table per league and season with the league status of each team."""
-    r = _league_rows(latest)
+    return label_league_rows(_league_rows(latest))
+
+
+def label_league_rows(r: DataFrame) -> DataFrame:
+    """League status per standings row: leader, Champions League (2-4), relegation
+    (18 and below), else mid-table; ordered by league and position."""
     status = (
         F.when(F.col("position") == 1, F.lit("League Leader"))
         .when(F.col("position") <= 4, F.lit("Champions League Spot"))

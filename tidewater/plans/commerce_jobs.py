@@ -2,7 +2,9 @@
 window summaries to warehouse tables and build the daily mart.
 
 Outputs are written under one folder; alerts and the daily fact are read back from
-storage before the outputs built on them, so each is computed once.  Exports are
+storage before the outputs built on them, so each is computed once.  The daily fact is
+built the warehouse way, from the exported tables through staging models and daily
+rollups.  Exports are
 warehouse appends (upper-cased columns, table created when absent, empty batches
 skipped); the alert stream is published as JSON messages keyed by user id.
 """
@@ -28,7 +30,12 @@ def run_commerce_daily_health(spark: SparkSession, root: str, out: str) -> DataF
     append_table(exports.analytics_export(log), f"{out}/analytics_export")
     append_table(fraud.fraud_export(alerts), f"{out}/fraud_export")
     append_table(exports.inventory_export(log), f"{out}/inventory_export")
-    overwrite_table(exports.daily_summary(log), f"{out}/fct_daily_summary")
+    daily = exports.fct_daily_summary(
+        exports.daily_analytics(exports.stg_analytics(spark.read.parquet(f"{out}/analytics_export"))),
+        exports.daily_fraud(exports.stg_fraud(spark.read.parquet(f"{out}/fraud_export"))),
+        exports.daily_inventory(exports.stg_inventory(spark.read.parquet(f"{out}/inventory_export"))),
+    )
+    overwrite_table(daily, f"{out}/fct_daily_summary")
     daily = spark.read.parquet(f"{out}/fct_daily_summary")
     overwrite_table(exports.business_health(daily), f"{out}/mart_business_health")
     return spark.read.parquet(f"{out}/mart_business_health")

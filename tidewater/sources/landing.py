@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Full microsecond precision and an explicit UTC offset for times inside documents.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def land_documents(records: DataFrame, root: str, kind: str, ts: str) -> None:
     """Append records as JSON lines under ``root/kind=<kind>/year/month/day`` of ``ts``."""
     cols = [c for c in records.columns]
     out = records.select(
-        F.to_json(F.struct(*cols)).alias("value"),
+        F.to_json(F.struct(*cols), {"timestampFormat": TIMESTAMP_FORMAT}).alias("value"),
         F.date_format(ts, "yyyy").alias("year"),
         F.date_format(ts, "MM").alias("month"),
         F.date_format(ts, "dd").alias("day"),
@@ -39,7 +43,7 @@ def load_new_files(
     that schedule and the query handle is returned; otherwise it loads what is there
     and stops.
     """
-    src = spark.readStream.format("text").load(f"{landing_root}/kind={kind}/*/*/*")
+    src = spark.readStream.format("text").option("recursiveFileLookup", True).load(f"{landing_root}/kind={kind}")
     docs = src.select(F.try_parse_json("value").alias("raw_data")).where(F.col("raw_data").isNotNull())
     w = docs.writeStream.format("parquet").option("path", table_path).option("checkpointLocation", checkpoint)
     if continuous_every:
@@ -49,3 +53,23 @@ def load_new_files(
     if q.exception() is not None:
         raise q.exception()
     return None
+
+
+def archive_kind(topic):
+    """Landing kind of a topic: ``matches`` when its lower-cased name mentions a match,
+    else ``standings``."""
+    return F.when(F.lower(topic).contains("match"), F.lit("matches")).otherwise(F.lit("standings"))
+
+
+def archive_envelope(envelope: DataFrame, root: str) -> None:
+    """Land message payloads as JSON lines by kind and zero-padded UTC arrival date,
+    skipping payloads that are not valid JSON."""
+    text = F.col("value").cast("string")
+    out = envelope.where(F.try_parse_json(text).isNotNull()).select(
+        text.alias("value"),
+        archive_kind(F.col("topic")).alias("kind"),
+        F.date_format("timestamp", "yyyy").alias("year"),
+        F.date_format("timestamp", "MM").alias("month"),
+        F.date_format("timestamp", "dd").alias("day"),
+    )
+    out.write.mode("append").partitionBy("kind", "year", "month", "day").text(root)

@@ -44,12 +44,13 @@ def _change_fn(compare: Sequence[str], order: Sequence[str], expire_ms: int):
         rows = rows.sort_values(list(order), kind="mergesort")
         last_fp, last_pos = (state.get if state.exists else (None, None))
         keep = []
-        for i, rec in enumerate(rows.itertuples(index=False)):
-            r = rec._asdict()
-            pos = _position(r, order)
+        order_values = [rows[c].tolist() for c in order]
+        compare_values = [rows[c].tolist() for c in compare]
+        for i in range(len(rows)):
+            pos = _position({c: vals[i] for c, vals in zip(order, order_values)}, order)
             if last_pos is not None and pos <= last_pos:
                 continue
-            fp = "|".join("" if pd.isna(r[c]) else str(r[c]) for c in compare)
+            fp = "|".join("" if pd.isna(vals[i]) else str(vals[i]) for vals in compare_values)
             if fp != last_fp:
                 keep.append(i)
                 last_fp = fp
