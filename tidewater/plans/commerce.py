@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater.operators import commerce, exports, fraud, messages, reports
 from tidewater.sources.tables import read_table, spread_small_scan
 
+MESSAGE_KEY = ("topic", "partition", "offset")
+
 
 def _log(spark: SparkSession, root: str) -> DataFrame:
-    return spread_small_scan(read_table(spark, root, "commerce_messages"))
+    return spread_small_scan(read_table(spark, root, "commerce_messages"), MESSAGE_KEY)
 
 
 def analytics_report(spark: SparkSession, root: str) -> DataFrame:

@@ -18,10 +18,12 @@ from tidewater.sources.envelope import to_envelope
 from tidewater.sources.sinks import append_table, overwrite_table
 from tidewater.sources.tables import read_table, spread_small_scan
 
+MESSAGE_KEY = ("topic", "partition", "offset")
+
 
 def run_commerce_daily_health(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Run the whole commerce job over the log under ``root``; returns the mart."""
-    log = spread_small_scan(read_table(spark, root, "commerce_messages"))
+    log = spread_small_scan(read_table(spark, root, "commerce_messages"), MESSAGE_KEY)
     overwrite_table(messages.dead_letters(log), f"{out}/dead_letters")
     alerts = fraud.fraud_alerts(log)
     overwrite_table(alerts, f"{out}/alerts")

@@ -87,3 +87,188 @@ def deduplicate_stream(stream: DataFrame, watermark: str = "1 hour") -> DataFram
     return d.dropDuplicatesWithinWatermark(["topic", "event_id"]).select(
         "topic", "event_id", "partition", "offset", F.col("arrival").alias("timestamp")
     )
+
+
+# Consumers -------------------------------------------------------------------------------
+# Each consumer is a set of streaming frames over the same topic stream, one per sink.
+# Every frame decodes with the batch expressions and drops stored copies of a message
+# within the watermark; aggregates group by the window struct so append mode emits each
+# window once its end passes the watermark.
+
+def _window_col(seconds: int):
+    return window_bounds(F.col("event_time"), seconds).alias("window")
+
+
+def dead_letter_stream(stream: DataFrame, consumer: str, watermark: str = WATERMARK) -> DataFrame:
+    """Messages ``consumer`` cannot use, with reason and original text."""
+    fields = dc.consumer_fields(consumer)
+    d = dc.decode_messages(stream, dc.CONSUMER_TOPICS[consumer], fields, keep_text=True, distinct=False)
+    ok = F.lit(False)
+    for t in dc.CONSUMER_TOPICS[consumer]:
+        ok = ok | ((F.col("topic") == t) & dc.valid_for(consumer, t))
+    dead = d.where(~ok).withWatermark("arrival", watermark).dropDuplicatesWithinWatermark(dc.ENVELOPE_KEY)
+    return dead.select(
+        F.lit(consumer).alias("consumer_group"),
+        F.col("topic").alias("source_topic"),
+        F.col("partition").alias("source_partition"),
+        F.col("offset").alias("source_offset"),
+        dc.error_reason().alias("error"),
+        "original_message",
+        F.col("arrival").alias("failed_at"),
+    )
+
+
+def _valid_stream(stream: DataFrame, consumer: str, topics, fields, watermark: str) -> DataFrame:
+    d = decoded_stream(stream, fields, watermark)
+    ok = F.lit(False)
+    for t in topics:
+        ok = ok | ((F.col("topic") == t) & dc.valid_for(consumer, t))
+    return d.where(ok)
+
+
+def breakdown_stream(
+    events: DataFrame, dims, sums=None, seconds: int = WINDOW_SECONDS
+) -> DataFrame:
+    """Per closed window, dimension and key: events (and summed measures)."""
+    sums = dict(sums or {})
+    pairs = F.array(*[F.struct(F.lit(n).alias("dimension"), c.cast("string").alias("key")) for n, c in dims])
+    x = events.select(_window_col(seconds), F.inline(pairs), *[c.alias(f"_m_{n}") for n, c in sums.items()])
+    x = x.where(F.col("key").isNotNull())
+    aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(f"_m_{n}").alias(n) for n in sums]
+    return x.groupBy("window", "dimension", "key").agg(*aggs)
+
+
+def top_k_stream(counts: DataFrame, measure: str, limits: dict[str, int]) -> DataFrame:
+    """Chained window aggregate: the top keys of each closed window and dimension, by
+    ``measure`` descending then key.  The list kept per window is bounded by k."""
+    k = max(limits.values())
+    ranked = counts.where(F.col("dimension").isin(list(limits))).groupBy("window", "dimension").agg(
+        F.slice(F.sort_array(F.collect_list(F.struct((-F.col(measure)).alias("neg"), F.col("key")))), 1, k)
+        .alias("top")
+    )
+    limit = F.lit(None).cast("int")
+    for dim, n in limits.items():
+        limit = F.when(F.col("dimension") == dim, F.lit(n)).otherwise(limit)
+    out = ranked.select("window", "dimension", F.posexplode("top").alias("pos", "t"))
+    return out.where(F.col("pos") < limit).select(
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        "dimension",
+        (F.col("pos") + 1).cast("int").alias("rank"),
+        F.col("t.key").alias("key"),
+        (-F.col("t.neg")).cast("bigint").alias(measure),
+    )
+
+
+def flat_window(df: DataFrame) -> DataFrame:
+    return df.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                     *[c for c in df.columns if c != "window"])
+
+
+def analytics_streams(stream: DataFrame, seconds: int = WINDOW_SECONDS, watermark: str = WATERMARK) -> dict:
+    """The analytics consumer's outputs: window report, breakdown, top-k, dead letters."""
+    from tidewater.operators.commerce import BEHAVIOR_DIMENSIONS
+
+    fields = ("user_id", *dc.BEHAVIOR_REQUIRED, *dc.ANALYTICS_ORDER_REQUIRED)
+    beh = _valid_stream(stream, dc.ANALYTICS, [dc.BEHAVIOR], fields, watermark)
+    dims = [("total", F.lit("all"))] + [("product" if d == "product_id" else d, F.col(d)) for d in BEHAVIOR_DIMENSIONS]
+    counts = breakdown_stream(beh, dims, seconds=seconds)
+    top_counts = breakdown_stream(
+        beh, [("product", F.col("product_id")), ("category", F.col("category")), ("country", F.col("country"))],
+        seconds=seconds,
+    )
+    return {
+        "window_report": windowed_analytics(stream, seconds, watermark),
+        "behavior_breakdown": flat_window(counts),
+        "top_behavior": top_k_stream(top_counts, "n", {"product": 5, "category": 3, "country": 3}),
+        "dead_letters": dead_letter_stream(stream, dc.ANALYTICS),
+    }
+
+
+def inventory_streams(stream: DataFrame, seconds: int = WINDOW_SECONDS, watermark: str = WATERMARK) -> dict:
+    """The inventory consumer's outputs: stock movement, breakdowns, top-k by units."""
+    fields = dc.INVENTORY_ORDER_REQUIRED
+    orders = _valid_stream(stream, dc.INVENTORY, [dc.ORDERS], fields, watermark)
+
+    def units(status):
+        return F.coalesce(F.sum(F.when(F.col("status") == status, F.col("quantity"))), F.lit(0)).cast("bigint")
+
+    movement = orders.groupBy(_window_col(seconds)).agg(
+        F.count(F.lit(1)).alias("order_events"),
+        units("placed").alias("units_ordered"),
+        units("delivered").alias("units_delivered"),
+        units("cancelled").alias("units_cancelled"),
+    )
+    rate = F.round(F.try_divide(F.col("units_delivered").cast("double"), F.col("units_ordered").cast("double"))
+                   * 100, 1)
+    movement = flat_window(movement).withColumn(
+        "fulfillment_rate", F.when(F.col("units_ordered") != 0, rate).cast("double"))
+    dims = [("status", F.col("status")), ("warehouse", F.col("warehouse_id")), ("product", F.col("product_id")),
+            ("category", F.col("category"))]
+    counts = breakdown_stream(orders, dims, {"units": F.col("quantity")}, seconds)
+    tops = breakdown_stream(orders, dims[2:], {"units": F.col("quantity")}, seconds)
+    return {
+        "stock_movement": movement,
+        "inventory_breakdown": flat_window(counts).withColumn(
+            "units", F.when(F.col("dimension").isin("product", "category"), F.col("units")).cast("bigint")),
+        "top_inventory": top_k_stream(tops.withColumn("units", F.col("units").cast("bigint")), "units",
+                                      {"product": 5, "category": 3}),
+        "dead_letters": dead_letter_stream(stream, dc.INVENTORY),
+    }
+
+
+def alert_stream(stream: DataFrame, watermark: str = "1 hour") -> DataFrame:
+    """Fraud alerts as they are raised, one per alert id within the watermark."""
+    from tidewater.operators import fraud
+
+    fields = ("event_id", "payment_id", "order_id", "user_id", "amount", "payment_method", "status",
+              "account_age_days")
+    pays = dc.decode_messages(stream, [dc.PAYMENTS], fields, distinct=False)
+    pays = pays.where(dc.parseable() & F.col("status").isNotNull())
+    alerts = fraud.alert_events(pays).withWatermark("raised_at", watermark)
+    return alerts.dropDuplicatesWithinWatermark(["alert_id"]).select(*fraud.ALERT_COLUMNS)
+
+
+def fraud_streams(stream: DataFrame, seconds: int = WINDOW_SECONDS, watermark: str = WATERMARK) -> dict:
+    """The fraud consumer's outputs: alerts as keyed JSON messages, the per-window fraud
+    report, and dead letters."""
+    from tidewater.operators import fraud
+    from tidewater.sources.envelope import to_envelope
+
+    alerts = alert_stream(stream)
+    fields = ("payment_id", "order_id", "user_id", "amount", "status", "account_age_days", "payment_method")
+    d = decoded_stream(stream, fields, watermark).where(
+        F.col("topic").isin(dc.PAYMENTS, dc.ORDERS) & dc.parseable() & F.col("status").isNotNull())
+    rule, _, _ = fraud._rule_columns(fraud.LARGE, fraud.VERY_LARGE, fraud.NEW_ACCOUNT_DAYS, False)
+    is_pay = F.col("topic") == dc.PAYMENTS
+    d = d.withColumn("_alert", F.when(is_pay & rule.isNotNull(), F.concat(F.lit("alert-"), F.col("payment_id"))))
+    aggs = [F.count_if(is_pay).alias("payments")]
+    aggs += [F.count_if(is_pay & (F.col("status") == s)).alias(s) for s in fraud.PAYMENT_STATUSES]
+    aggs += [
+        F.count("_alert").alias("alerts_raised"),
+        F.sort_array(F.collect_set("_alert")).alias("alert_ids"),
+        F.count_if(~is_pay).alias("order_events"),
+        F.count_if(~is_pay & (F.col("status") == "cancelled")).alias("cancelled_orders"),
+    ]
+    report = flat_window(d.groupBy(_window_col(seconds)).agg(*aggs))
+    return {
+        "alerts": alerts,
+        "alerts_topic": to_envelope(alerts, "shop.fraud_alerts", "user_id"),
+        "fraud_report": report,
+        "dead_letters": dead_letter_stream(stream, dc.FRAUD),
+    }
+
+
+def run_streams(frames: dict, out: str, checkpoints: str) -> None:
+    """Run every frame to its own Parquet sink with its own checkpoint, over all
+    available input, then stop.  File sinks commit each micro-batch once, so a rerun
+    after a stop repeats nothing."""
+    queries = [
+        f.writeStream.outputMode("append").format("parquet").option("path", f"{out}/{name}")
+        .option("checkpointLocation", f"{checkpoints}/{name}").trigger(availableNow=True).start()
+        for name, f in frames.items()
+    ]
+    for q in queries:
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise q.exception()
