@@ -103,3 +103,24 @@ def test_dead_letters(spark, streamed):
     got = read(spark, base, "a_dead_letters", cols) + read(spark, base, "i_dead_letters", cols) + read(
         spark, base, "f_dead_letters", cols)
     assert_same_rows(got, batch(om.dead_letters(log), cols))
+
+
+def test_export_streams(spark, sf001, tmp_dir):
+    from tidewater.operators import exports as oe
+
+    log = spark.read.parquet(f"{sf001}/commerce_messages.parquet")
+    land_envelope(log.unionByName(flush_rows(spark)), f"{tmp_dir}/landed")
+    for _ in range(2):  # the rerun finds nothing new and appends nothing
+        frames = sc.export_streams(read_topic_stream(spark, f"{tmp_dir}/landed", files_per_batch=8), watermark=WM)
+        sc.run_export_streams(frames, f"{tmp_dir}/tables", f"{tmp_dir}/_ckpt")
+    a = spark.read.parquet(f"{tmp_dir}/tables/analytics_export").where(F.col("TIMESTAMP") < F.lit(FUTURE))
+    assert a.columns[:4] == ["TIMESTAMP", "BEHAVIOR_EVENTS", "ORDER_EVENTS", "TOTAL_REVENUE"]
+    assert_same_rows([tuple(r)[:4] for r in a.collect()], batch(oe.analytics_export(log), oe.analytics_export(
+        log).columns))
+    i = spark.read.parquet(f"{tmp_dir}/tables/inventory_export").where(F.col("TIMESTAMP") < F.lit(FUTURE))
+    assert_same_rows([tuple(r)[:3] for r in i.collect()], batch(oe.inventory_export(log), ["timestamp", "orders",
+                                                                                            "units"]))
+    f = spark.read.parquet(f"{tmp_dir}/tables/fraud_export")
+    assert_same_rows([tuple(r)[:5] for r in f.collect()],
+                     batch(of.fraud_export(of.fraud_alerts(log)), ["timestamp", "alert_id", "rule", "user_id",
+                                                                   "amount"]))

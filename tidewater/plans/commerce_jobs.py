@@ -41,3 +41,35 @@ def run_commerce_daily_health(spark: SparkSession, root: str, out: str) -> DataF
     daily = spark.read.parquet(f"{out}/fct_daily_summary")
     overwrite_table(exports.business_health(daily), f"{out}/mart_business_health")
     return spark.read.parquet(f"{out}/mart_business_health")
+
+
+def run_commerce_streams(
+    spark: SparkSession,
+    out: str,
+    checkpoints: str,
+    landed: str | None = None,
+    kafka_options: dict | None = None,
+    watermark: str = "30 seconds",
+) -> None:
+    """Run the three consumers and the exporter as checkpointed streams over the topic
+    stream (Kafka when ``kafka_options`` are given, else the log landed at ``landed``).
+
+    Consumers write their reports, alerts (as keyed JSON messages) and dead letters to
+    Parquet sinks under ``out``; the exporter appends to warehouse tables under
+    ``out/warehouse`` once per micro-batch.  Each output has its own checkpoint, so a
+    stopped job resumes where it stopped without repeating output.
+    """
+    from tidewater.sources.envelope import read_topic_stream
+    from tidewater.streaming import commerce as sc
+
+    def source():
+        return read_topic_stream(spark, landed, kafka_options=kafka_options)
+
+    frames = {}
+    for prefix, build in (("analytics", sc.analytics_streams), ("inventory", sc.inventory_streams),
+                          ("fraud", sc.fraud_streams)):
+        for name, df in build(source(), watermark=watermark).items():
+            frames[f"{prefix}/{name}"] = df
+    sc.run_streams(frames, out, checkpoints)
+    sc.run_export_streams(sc.export_streams(source(), watermark=watermark), f"{out}/warehouse",
+                          f"{checkpoints}/exports")

@@ -7,6 +7,7 @@ session's Hadoop configuration rather than the local disk.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.operators.history import check_same_columns
 
@@ -79,3 +80,32 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
 def next_version(spark: SparkSession, root: str) -> str:
     versions = [int(v[2:]) for v in list_children(spark, root) if v.startswith("v=")]
     return f"{root}/v={(max(versions) + 1) if versions else 0:06d}"
+
+
+LOAD_BATCH = "LOAD_BATCH"
+
+
+def append_batch(df: DataFrame, path: str, batch_id: int, upper_case: bool = True) -> bool:
+    """Append one micro-batch to a warehouse table, exactly once.
+
+    Columns are upper-cased and a ``LOAD_BATCH`` column records the batch.  Each batch
+    lands in its own ``LOAD_BATCH=`` partition with dynamic overwrite, so a retried
+    batch replaces its own rows instead of adding them twice.  The table is created
+    when absent, a batch with different columns is refused, and an empty batch writes
+    nothing.
+    """
+    out = df.toDF(*[c.upper() for c in df.columns]) if upper_case else df
+    if out.isEmpty():
+        return False
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        existing = spark.read.parquet(path).drop(LOAD_BATCH)
+        check_same_columns(out, existing)
+    (
+        out.withColumn(LOAD_BATCH, F.lit(int(batch_id)).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(LOAD_BATCH)
+        .parquet(path)
+    )
+    return True

@@ -272,3 +272,49 @@ def run_streams(frames: dict, out: str, checkpoints: str) -> None:
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
+
+
+def export_streams(stream: DataFrame, seconds: int = WINDOW_SECONDS, watermark: str = WATERMARK) -> dict:
+    """Warehouse exports as streams: per closed window, behaviour events, order events
+    and revenue; order events and units; and the alerts flattened."""
+    from tidewater.operators import fraud
+
+    d = decoded_stream(stream, ("order_total", "quantity"), watermark).where(
+        F.col("topic").isin(dc.BEHAVIOR, dc.ORDERS) & dc.parseable())
+    beh = F.col("topic") == dc.BEHAVIOR
+    analytics = d.groupBy(_window_col(seconds)).agg(
+        F.count_if(beh).alias("behavior_events"),
+        F.count_if(~beh).alias("order_events"),
+        F.coalesce(F.sum(F.when(~beh, F.coalesce("order_total", F.lit(0).cast(MONEY)))), F.lit(0))
+        .cast(MONEY).alias("total_revenue"),
+    ).select(F.col("window.end").alias("timestamp"), "behavior_events", "order_events", "total_revenue")
+    inventory = d.where(~beh).groupBy(_window_col(seconds)).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum(F.coalesce("quantity", F.lit(1))).cast("bigint").alias("units"),
+    ).select(F.col("window.end").alias("timestamp"), "orders", "units")
+    return {
+        "analytics_export": analytics,
+        "inventory_export": inventory,
+        "fraud_export": fraud.fraud_export(alert_stream(stream)),
+    }
+
+
+def run_export_streams(frames: dict, tables: str, checkpoints: str) -> None:
+    """Append each export's micro-batches to its warehouse table (see ``append_batch``)."""
+    from tidewater.sources.sinks import append_batch
+
+    def sink(name):
+        def write(batch: DataFrame, batch_id: int) -> None:
+            append_batch(batch, f"{tables}/{name}", batch_id)
+
+        return write
+
+    queries = [
+        f.writeStream.outputMode("append").foreachBatch(sink(name))
+        .option("checkpointLocation", f"{checkpoints}/{name}").trigger(availableNow=True).start()
+        for name, f in frames.items()
+    ]
+    for q in queries:
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise q.exception()
