@@ -124,3 +124,16 @@ def test_export_streams(spark, sf001, tmp_dir):
     assert_same_rows([tuple(r)[:5] for r in f.collect()],
                      batch(of.fraud_export(of.fraud_alerts(log)), ["timestamp", "alert_id", "rule", "user_id",
                                                                    "amount"]))
+
+
+def test_commerce_stream_job_runs(spark, data_root, tmp_dir):
+    from tidewater.plans.commerce_jobs import run_commerce_streams
+
+    log = spark.read.parquet(f"{data_root}/sf0.001/commerce_messages.parquet")
+    land_envelope(log, f"{tmp_dir}/landed")
+    run_commerce_streams(spark, f"{tmp_dir}/out", f"{tmp_dir}/_ckpt", landed=f"{tmp_dir}/landed",
+                         files_per_batch=100)
+    alerts = spark.read.parquet(f"{tmp_dir}/out/fraud/alerts")
+    dead = spark.read.parquet(f"{tmp_dir}/out/analytics/dead_letters")
+    assert alerts.count() >= 0 and dead.count() >= 0
+    assert "LOAD_BATCH" in spark.read.parquet(f"{tmp_dir}/out/warehouse/analytics_export").columns

@@ -50,9 +50,11 @@ def run_commerce_streams(
     landed: str | None = None,
     kafka_options: dict | None = None,
     watermark: str = "30 seconds",
+    files_per_batch: int = 1,
 ) -> None:
     """Run the three consumers and the exporter as checkpointed streams over the topic
-    stream (Kafka when ``kafka_options`` are given, else the log landed at ``landed``).
+    stream (Kafka when ``kafka_options`` are given, else the log landed at ``landed``,
+    ``files_per_batch`` landed hours per micro-batch).
 
     Consumers write their reports, alerts (as keyed JSON messages) and dead letters to
     Parquet sinks under ``out``; the exporter appends to warehouse tables under
@@ -63,7 +65,7 @@ def run_commerce_streams(
     from tidewater.streaming import commerce as sc
 
     def source():
-        return read_topic_stream(spark, landed, kafka_options=kafka_options)
+        return read_topic_stream(spark, landed, kafka_options=kafka_options, files_per_batch=files_per_batch)
 
     frames = {}
     for prefix, build in (("analytics", sc.analytics_streams), ("inventory", sc.inventory_streams),
