@@ -4,7 +4,6 @@ from built-in Spark functions, so it stays inside whole-stage code generation.""
 from tidewater.functions.columns import (
     amount_words,
     div_or_null,
-    first_by_rank,
     iso_timestamp,
     money,
     severity_label,
@@ -17,7 +16,6 @@ from tidewater.functions.columns import (
 __all__ = [
     "amount_words",
     "div_or_null",
-    "first_by_rank",
     "iso_timestamp",
     "money",
     "severity_label",

@@ -65,8 +65,3 @@ def surrogate_key(*cols: Column) -> Column:
     """Lower-case md5 hex of the values as text joined by '-' (null spelled '_null_')."""
     parts = [F.coalesce(c.cast("string"), F.lit("_null_")) for c in cols]
     return F.md5(F.concat_ws("-", *parts))
-
-
-def first_by_rank(order: Column, value: Column) -> Column:
-    """Aggregate: ``value`` of the row with the smallest ``order`` struct."""
-    return F.min_by(value, order)

@@ -171,10 +171,6 @@ def decode_messages(
     return out
 
 
-def is_object(df: DataFrame | None = None) -> Column:
-    return F.col("state") == OBJECT
-
-
 def parseable() -> Column:
     """A UTF-8 JSON object whose ``timestamp`` parses: enough for lenient decoding."""
     return (F.col("state") == OBJECT) & F.col("event_time").isNotNull()

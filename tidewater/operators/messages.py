@@ -15,14 +15,13 @@ def deduplicate_events(messages: DataFrame) -> DataFrame:
     """One row per (topic, event_id): the earliest arrival (ties by partition, then
     offset), with the number of distinct messages that carried the id.
 
-    The log is hash-partitioned once on (topic, event_id); both the removal of stored
-    copies and the per-id reduction then run inside that partitioning, so the whole job
-    is a single shuffle.  Event ids are near-unique, so the partitioning is not skewed.
+    Stored copies are removed on the message identity first (evenly spread), then ids
+    are reduced with map-side combining: a replay storm that repeats one event id many
+    times shrinks to one partial row per map task before the shuffle, so no single task
+    ever receives all of its copies.
     """
-    d = dc.decode_messages(messages, None, ("event_id",), distinct=False)
+    d = dc.decode_messages(messages, None, ("event_id",))
     d = d.where((F.col("state") == dc.OBJECT) & F.col("event_id").isNotNull())
-    d = d.select("topic", "event_id", "partition", "offset", "arrival").repartition("topic", "event_id")
-    d = d.dropDuplicates(["topic", "event_id", "partition", "offset"])
     first = F.min(F.struct("arrival", "partition", "offset"))
     return d.groupBy("topic", "event_id").agg(first.alias("_f"), F.count(F.lit(1)).alias("copies")).select(
         "topic",

@@ -9,7 +9,7 @@ it, and splits the partitions of a dominant seller or product when they are skew
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import MONEY, div_or_null, title_status
@@ -143,14 +143,19 @@ def first_load_items(raw_order_items: DataFrame) -> DataFrame:
 
     Loading batches in ``_loaded_at`` order and appending only rows whose
     ``(order_id, order_item_id)`` is not yet loaded keeps exactly the rows of the first
-    batch that carries each key (all its repeats), so a window minimum per key gives
-    the final table directly.  Null keys group with null keys.
+    batch that carries each key (all its repeats).  The first batch per key is an
+    aggregate (combined map-side, so a key repeated very often costs one partial row
+    per task); rows are then kept by a null-safe semi-join on key and batch, which
+    adaptive execution splits if one key dominates.  Null keys match null keys.
     """
     key = ["order_id", "order_item_id"]
-    w = Window.partitionBy(*key)
-    return raw_order_items.withColumn("_first", F.min("_loaded_at").over(w)).where(
-        F.col("_loaded_at") == F.col("_first")
-    ).drop("_first")
+    firsts = raw_order_items.groupBy(*key).agg(F.min("_loaded_at").alias("_first"))
+    on = None
+    for k in key:
+        c = raw_order_items[k].eqNullSafe(firsts[k])
+        on = c if on is None else on & c
+    on = on & (raw_order_items["_loaded_at"] == firsts["_first"])
+    return raw_order_items.join(firsts, on, "left_semi")
 
 
 def fct_order_items(raw_order_items: DataFrame) -> DataFrame:

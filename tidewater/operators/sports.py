@@ -264,13 +264,14 @@ def standings_changes(snapshots: DataFrame) -> DataFrame:
 
 
 def latest_snapshots(snapshots: DataFrame) -> DataFrame:
-    """The latest snapshot (requested time, then larger poll id) per league and season."""
-    w = Window.partitionBy("competition_code", "season_year").orderBy(
-        F.col("ingestion_timestamp").desc(), F.col("poll_id").desc()
-    )
-    ids = snapshots.select("poll_id", "competition_code", "season_year", "ingestion_timestamp").withColumn(
-        "_r", F.row_number().over(w)
-    ).where(F.col("_r") == 1).select("poll_id")
+    """The latest snapshot (requested time, then larger poll id) per league and season.
+
+    The choice is an aggregate over narrow columns (combined map-side), and the chosen
+    poll ids select their snapshots with a semi-join.
+    """
+    ids = snapshots.groupBy("competition_code", "season_year").agg(
+        F.max(F.struct("ingestion_timestamp", "poll_id")).getField("poll_id").alias("poll_id")
+    ).select("poll_id")
     return snapshots.join(ids, "poll_id", "left_semi")
 
 
