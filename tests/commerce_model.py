@@ -254,3 +254,157 @@ def deduplicated_events(msgs):
         if k not in best or pos < best[k]:
             best[k] = pos
     return [(k[0], k[1], p[1], p[2], p[0], copies[k]) for k, p in best.items()]
+
+
+def valid_inventory(m):
+    return valid_inventory_order(m)
+
+
+def lead(counter):
+    return sorted(counter.items(), key=lambda kv: (-kv[1], kv[0]))[0] if counter else (None, None)
+
+
+def inventory_summary(msgs):
+    acc = defaultdict(lambda: defaultdict(Counter))
+    for m in msgs:
+        if valid_inventory(m):
+            w = window_start(m["event_time"])
+            d = m["doc"]
+            q = int(d["quantity"])
+            acc[w]["status_n"][d["status"]] += 1
+            acc[w]["status_u"][d["status"]] += q
+            acc[w]["wh"][d["warehouse_id"]] += 1
+            acc[w]["prod"][d["product_id"]] += q
+            acc[w]["cat"][d["category"]] += q
+    out = []
+    for w, a in acc.items():
+        o, dl = a["status_u"]["placed"], a["status_u"]["delivered"]
+        rate = float(round(Decimal(dl) * 100 / Decimal(o), 1)) if o else 0.0
+        out.append((w + dt.timedelta(seconds=10), sum(a["status_n"].values()), o, dl, a["status_u"]["cancelled"],
+                    rate, lead(a["wh"])[0], lead(a["prod"])[0], lead(a["cat"])[0], a["status_n"]["placed"],
+                    a["status_n"]["delivered"], a["status_n"]["cancelled"]))
+    return out
+
+
+def window_leaders(msgs):
+    acc = defaultdict(lambda: defaultdict(Counter))
+    for m in msgs:
+        d = m["doc"]
+        if valid_behavior(m):
+            w = window_start(m["event_time"])
+            acc[w]["action"][d["action"]] += 1
+            acc[w]["product"][d["product_id"]] += 1
+            acc[w]["category"][d["category"]] += 1
+        elif valid_inventory(m):
+            w = window_start(m["event_time"])
+            acc[w]["warehouse"][d["warehouse_id"]] += 1
+            acc[w]["units"][d["product_id"]] += int(d["quantity"])
+    out = []
+    for w, a in acc.items():
+        row = [w]
+        for k in ("action", "product", "category", "warehouse", "units"):
+            row += list(lead(a[k]))
+        out.append(tuple(row))
+    return out
+
+
+def fraud_report(msgs):
+    acc = defaultdict(Counter)
+    ids = defaultdict(set)
+    alert_pos = {(a["pos"][1], a["pos"][2]): a["alert_id"] for a in alert_events(msgs)}
+    for m in msgs:
+        d = m["doc"]
+        if m["state"] != "object" or not m["event_time"] or d.get("status") is None:
+            continue
+        if m["topic"] == "shop.payments":
+            w = window_start(m["event_time"])
+            acc[w]["payments"] += 1
+            acc[w][d["status"]] += 1
+            a = alert_pos.get((m["partition"], m["offset"]))
+            if a:
+                acc[w]["alerts"] += 1
+                ids[w].add(a)
+        elif m["topic"] == "shop.orders":
+            w = window_start(m["event_time"])
+            acc[w]["orders"] += 1
+            acc[w]["cancelled_o"] += d["status"] == "cancelled"
+    return [(w, w + dt.timedelta(seconds=10), c["payments"], c["initiated"], c["success"], c["failed"], c["refunded"],
+             c["alerts"], tuple(sorted(ids[w])), c["orders"], c["cancelled_o"]) for w, c in acc.items()]
+
+
+def parseable(m):
+    return m["state"] == "object" and m["event_time"] is not None
+
+
+def late_event_audit(msgs):
+    acc = defaultdict(lambda: [0, 0, None])
+    for m in msgs:
+        if not parseable(m):
+            continue
+        lag = (m["arrival"] - m["event_time"]) / dt.timedelta(seconds=1)
+        k = (m["topic"], m["arrival"].replace(minute=0, second=0, microsecond=0))
+        a = acc[k]
+        a[0] += 1
+        a[1] += lag > 30
+        a[2] = lag if a[2] is None else max(a[2], lag)
+    return [(t, h, a[0], a[1], a[2]) for (t, h), a in acc.items()]
+
+
+def product_funnel(msgs):
+    acc = defaultdict(Counter)
+    for m in msgs:
+        d = m["doc"]
+        if valid_behavior(m):
+            acc[d["product_id"]]["views"] += d["action"] == "view"
+            acc[d["product_id"]]["carts"] += d["action"] == "add_to_cart"
+        elif m["topic"] == "shop.orders" and parseable(m) and present(d, ("status", "product_id")):
+            acc[d["product_id"]]["placed"] += d["status"] == "placed"
+    out = []
+    for p, c in acc.items():
+        out.append((p, c["views"], c["carts"], c["placed"], c["carts"] / c["views"] if c["views"] else None,
+                    c["placed"] / c["carts"] if c["carts"] else None))
+    return out
+
+
+def user_activity_profile(msgs):
+    acc = defaultdict(Counter)
+    total = 0
+    for m in msgs:
+        d = m["doc"]
+        if parseable(m) and d.get("user_id") is not None:
+            acc[d["user_id"]][m["topic"]] += 1
+            total += 1
+    alerts = Counter(a[4] for a in fraud_alerts(msgs))
+    return [(u, c["shop.behavior"], c["shop.orders"], c["shop.payments"], alerts.get(u, 0),
+             (c["shop.behavior"] + c["shop.orders"] + c["shop.payments"]) / total) for u, c in acc.items()]
+
+
+def lenient_days(msgs):
+    days = defaultdict(lambda: [0, Decimal(0), 0])
+    for m in msgs:
+        if m["topic"] not in ("shop.behavior", "shop.orders") or not parseable(m):
+            continue
+        day = (window_start(m["event_time"]) + dt.timedelta(seconds=10)).date()
+        if m["topic"] == "shop.behavior":
+            days[day][0] += 1
+        else:
+            d = m["doc"]
+            days[day][1] += money(d["order_total"]) if d.get("order_total") is not None else Decimal(0)
+            days[day][2] += int(d["quantity"]) if d.get("quantity") is not None else 1
+    return days
+
+
+def daily_summary(msgs):
+    loss = defaultdict(lambda: [Decimal(0), 0])
+    for a in fraud_alerts(msgs):
+        loss[a[1].date()][0] += a[7]
+        loss[a[1].date()][1] += 1
+    return [(day, b, rev, loss[day][0], loss[day][1], stock) for day, (b, rev, stock) in lenient_days(msgs).items()]
+
+
+def business_health(msgs):
+    out = []
+    for day, b, rev, lossv, n, stock in daily_summary(msgs):
+        ratio = float(round(Decimal(stock) / Decimal(b), 2)) if b else None
+        out.append((day, rev, lossv, rev - lossv, n, stock, ratio))
+    return out

@@ -6,12 +6,20 @@ from commerce_model import (
     alert_events,
     analytics_job,
     analytics_summary,
+    business_health,
+    daily_summary,
     dead_letter_keys,
     deduplicated_events,
     fraud_alerts,
+    fraud_report,
     inventory_job,
+    inventory_summary,
+    late_event_audit,
     load_messages,
+    product_funnel,
     top_behavior,
+    user_activity_profile,
+    window_leaders,
 )
 from helpers import assert_same_rows
 from tidewater.plans import commerce
@@ -93,3 +101,39 @@ def test_breakdowns_add_up(spark, case):
     totals = {(r.window_start, r.dimension): r["sum(n)"] for r in per}
     for (w, dim), n in totals.items():
         assert n == totals[(w, "total")]
+
+
+def test_inventory_summary(spark, case):
+    root, msgs = case
+    assert_same_rows(rows(commerce.inventory_summary(spark, root)), inventory_summary(msgs))
+
+
+def test_window_leaders(spark, case):
+    root, msgs = case
+    assert_same_rows(rows(commerce.window_leaders(spark, root)), window_leaders(msgs))
+
+
+def test_fraud_report(spark, case):
+    root, msgs = case
+    assert_same_rows(rows(commerce.fraud_report(spark, root)), fraud_report(msgs))
+
+
+def test_late_event_audit(spark, case):
+    root, msgs = case
+    assert_same_rows(rows(commerce.late_event_audit(spark, root)), late_event_audit(msgs))
+
+
+def test_product_funnel(spark, case):
+    root, msgs = case
+    assert_same_rows(rows(commerce.product_funnel(spark, root)), product_funnel(msgs))
+
+
+def test_user_activity_profile(spark, case):
+    root, msgs = case
+    assert_same_rows(rows(commerce.user_activity_profile(spark, root)), user_activity_profile(msgs))
+
+
+def test_daily_summary_and_mart(spark, case):
+    root, msgs = case
+    assert_same_rows(rows(commerce.daily_summary(spark, root)), daily_summary(msgs))
+    assert_same_rows(rows(commerce.business_health(spark, root)), business_health(msgs))
