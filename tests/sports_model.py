@@ -2,7 +2,8 @@
 
 import datetime as dt
 import json
-from collections import defaultdict
+import math
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 
@@ -152,3 +153,89 @@ def parse_utc(text):
         return None
     t = dt.datetime.fromisoformat(text)
     return t.astimezone(dt.timezone.utc).replace(tzinfo=None) if t.tzinfo else t
+
+
+def nested_score(v):
+    if v is None or isinstance(v, bool):
+        return None if v is None else int(v)
+    if isinstance(v, (int, float)):
+        f = float(v)
+        return int(math.floor(abs(f) + 0.5)) * (1 if f >= 0 else -1)
+    if isinstance(v, str) and v.strip().lstrip("+-").isdigit():
+        return int(v.strip())
+    return None
+
+
+def nested_matches(root):
+    out = []
+    for r, doc in polls(root, "match_feed"):
+        if not isinstance(doc, dict):
+            continue
+        season = (doc.get("filters") or {}).get("season")
+        season = int(season) if season is not None else None
+        for m in doc.get("matches") or []:
+            if m is None:
+                continue
+            ht, at = m.get("homeTeam") or {}, m.get("awayTeam") or {}
+            ft = (m.get("score") or {}).get("fullTime") or {}
+            h, a = nested_score(ft.get("home")), nested_score(ft.get("away"))
+            result = "HOME_WIN" if h is not None and a is not None and h > a else (
+                "AWAY_WIN" if h is not None and a is not None and h < a else "DRAW")
+            out.append(dict(poll_id=r["poll_id"], match_id=m.get("id"), league_code=r["competition_code"],
+                            season_year=season, match_date=parse_utc(m.get("utcDate")), match_status=m.get("status"),
+                            home_team_id=ht.get("id"), home_team=ht.get("name"), away_team_id=at.get("id"),
+                            away_team=at.get("name"), home_score=h, away_score=a,
+                            score_diff=h - a if h is not None and a is not None else None, match_result=result,
+                            loaded_at=r["requested_at"].replace(tzinfo=None)))
+    return out
+
+
+def weekly_team_form(nested):
+    best = {}
+    for n in nested:
+        if n["match_id"] is None:
+            continue
+        k = n["match_id"]
+        if k not in best or (n["loaded_at"], n["poll_id"]) > (best[k]["loaded_at"], best[k]["poll_id"]):
+            best[k] = n
+    acc = defaultdict(lambda: defaultdict(list))
+    for n in best.values():
+        if (n["match_status"] or "").upper() != "FINISHED":
+            continue
+        d = n["match_date"]
+        week = (d - dt.timedelta(days=d.weekday())).replace(hour=0, minute=0, second=0, microsecond=0)
+        a = acc[(week, n["home_team"])]
+        a["pts"].append(3 if n["match_result"] == "HOME_WIN" else 1 if n["match_result"] == "DRAW" else 0)
+        a["gf"].append(n["home_score"])
+        a["ga"].append(n["away_score"])
+    out = []
+    for (week, team), a in acc.items():
+        gf = [x for x in a["gf"] if x is not None]
+        ga = [x for x in a["ga"] if x is not None]
+        mp, pts = len(a["pts"]), sum(a["pts"])
+        sgf, sga = (sum(gf) if gf else None), (sum(ga) if ga else None)
+        out.append((week, team, mp, pts, sgf, sga, None if sgf is None or sga is None else sgf - sga,
+                    sum(gf) / len(gf) if gf else None, sum(ga) / len(ga) if ga else None,
+                    round(pts / (mp * 3) * 100, 2)))
+    return out
+
+
+def elo(latest):
+    by_comp = defaultdict(list)
+    for r in latest:
+        if r[5] == "FINISHED":
+            by_comp[r[2]].append(r)
+    out = []
+    for comp, ms in by_comp.items():
+        ms.sort(key=lambda r: (r[4], r[1]))
+        rating, played = {}, Counter()
+        for r in ms:
+            h, a = r[7], r[8]
+            rh, ra = rating.setdefault(h, 1500.0), rating.setdefault(a, 1500.0)
+            e = 1 / (1 + 10 ** ((ra - rh) / 400))
+            s = 1.0 if r[9] > r[10] else 0.5 if r[9] == r[10] else 0.0
+            rating[h], rating[a] = rh + 20 * (s - e), ra - 20 * (s - e)
+            played[h] += 1
+            played[a] += 1
+        out += [(comp, t, v, played[t]) for t, v in rating.items()]
+    return out
