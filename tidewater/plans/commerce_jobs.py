@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater.operators import exports, fraud, messages
 from tidewater.sources.envelope import to_envelope
 from tidewater.sources.sinks import append_table, overwrite_table
-from tidewater.sources.tables import read_table, spread_small_scan
+from tidewater.session import input_bytes, size_for_input
+from tidewater.sources.tables import read_table, spread_small_scan, table_path
 
 MESSAGE_KEY = ("topic", "partition", "offset")
 
 
 def run_commerce_daily_health(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Run the whole commerce job over the log under ``root``; returns the mart."""
+    size_for_input(spark, input_bytes(spark, [table_path(root, "commerce_messages")]))
     log = spread_small_scan(read_table(spark, root, "commerce_messages"), MESSAGE_KEY)
     overwrite_table(messages.dead_letters(log), f"{out}/dead_letters")
     alerts = fraud.fraud_alerts(log)

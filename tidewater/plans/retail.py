@@ -18,8 +18,8 @@ from tidewater.sources.sinks import (
     overwrite_table,
     path_exists,
 )
-from tidewater.session import checkpoint_root
-from tidewater.sources.tables import read_table
+from tidewater.session import checkpoint_root, input_bytes, size_for_input
+from tidewater.sources.tables import read_table, table_path
 
 CUSTOMER_KEY = ["customer_id", "customer_unique_id"]
 ITEM_KEY = ["order_id", "order_item_id"]
@@ -195,6 +195,7 @@ def run_retail_warehouse(spark: SparkSession, root: str, warehouse: str) -> Data
     """The whole retail build: staging views, dimensions, facts, the incremental
     order-item fact (batch by batch) and the delivery-status mart, written under
     ``warehouse``.  Returns the mart as read back from storage."""
+    size_for_input(spark, input_bytes(spark, [table_path(root, t) for t, _ in STAGING.values()]))
     register_staging_views(spark, root)
     overwrite_table(dim_orders(spark, root), f"{warehouse}/dim_orders")
     overwrite_table(fct_cust_orders(spark, root), f"{warehouse}/fct_cust_orders")
