@@ -31,6 +31,7 @@ def payment(status, amount, age, pid="P1", method="upi"):
 
 
 def test_fraud_rules(spark):
+    # Made-up payments around the rule thresholds.
     cases = [
         (payment("success", 50000.00, 0, "A"), None),
         (payment("initiated", 50000.01, 6, "B"), ("HIGH", "account age=6 days, amount=Rs.50,000")),
@@ -76,6 +77,7 @@ def test_fulfilment_rate(spark):
 
 
 def test_dead_letter_reasons(spark):
+    # Made up for the test: one valid event and deliberately broken messages.
     good = {"event_id": "e", "user_id": "U", "timestamp": "2026-03-02T00:00:01Z", "action": "view",
             "product_id": "p", "category": "c", "device": "d", "country": "IN"}
     missing = dict(good)
@@ -115,6 +117,7 @@ def match(mid, **kw):
 
 
 def test_match_cleaning(spark):
+    # Made-up match documents, several deliberately malformed.
     ms = [
         match(1, score={"fullTime": {"home": None, "away": "x"}}),
         match(2, score={"fullTime": {"home": "3", "away": 2.7}}),
@@ -162,6 +165,7 @@ def table(names, drop_points=False, **extra):
 
 
 def test_standings_cleaning_and_changes(spark):
+    # Made-up league tables, one with a row missing its points.
     def body(rows, typ="TOTAL", season=True):
         d = {"standings": [{"type": typ, "table": rows}]}
         if season:
