@@ -102,3 +102,17 @@ def test_document_files_and_csv(spark, tmp_dir):
 
     got = {r.order_id: r.delivery_date for r in load_seed(read_seed_csv(spark, f"{tmp_dir}/seed.csv")).collect()}
     assert got == {"a": dt.date(2026, 3, 5), "b": None}
+
+
+def test_reports_from_decoded_log(spark, sf001, tmp_dir):
+    from tidewater.operators import commerce as oc
+    from tidewater.operators import exports as oe
+    from tidewater.operators import fraud as of
+    from tidewater.operators import messages as om
+    from tidewater.plans.commerce_jobs import run_decode_log
+
+    decoded = run_decode_log(spark, sf001, f"{tmp_dir}/decoded")
+    raw = spark.read.parquet(f"{sf001}/commerce_messages.parquet")
+    for report in (oc.analytics_summary, oc.inventory_summary, oc.top_behavior, of.fraud_alerts, om.dead_letters,
+                   oe.daily_summary, om.deduplicate_events, om.user_activity_profile, om.late_event_audit):
+        assert_same_rows([tuple(r) for r in report(decoded).collect()], [tuple(r) for r in report(raw).collect()])

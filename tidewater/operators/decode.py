@@ -113,6 +113,12 @@ def decode_messages(
     m = messages
     if topics is not None:
         m = m.where(F.col("topic").isin(list(topics)))
+    if "state" in m.columns:
+        # Already decoded (see ``decode_log``): one row per message, every field typed.
+        cols = ["topic", "partition", "offset", "arrival", "state", "event_time", *fields]
+        if keep_text:
+            cols.append("original_message")
+        return m.select(*cols)
     text = F.col("value").cast("string")
     m = m.select(
         "topic",
@@ -171,6 +177,13 @@ def decode_messages(
     return out
 
 
+def decode_log(messages: DataFrame) -> DataFrame:
+    """The whole log decoded once: one row per message with every declared field and
+    the dead-letter text.  Stored (partitioned by topic), it replaces the raw log as the
+    input of every report, so message bytes are parsed once however many reports run."""
+    return decode_messages(messages, None, FIELD_TYPES, keep_text=True)
+
+
 def parseable() -> Column:
     """A UTF-8 JSON object whose ``timestamp`` parses: enough for lenient decoding."""
     return (F.col("state") == OBJECT) & F.col("event_time").isNotNull()

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import exports, fraud, messages
+from tidewater.operators.decode import decode_log
 from tidewater.sources.envelope import to_envelope
 from tidewater.sources.sinks import append_table, overwrite_table
 from tidewater.session import input_bytes, size_for_input
@@ -77,3 +78,13 @@ def run_commerce_streams(
     sc.run_streams(frames, out, checkpoints)
     sc.run_export_streams(sc.export_streams(source(), watermark=watermark), f"{out}/warehouse",
                           f"{checkpoints}/exports")
+
+
+def run_decode_log(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Decode the raw log once and store it partitioned by topic; returns the stored
+    table, which every report in ``tidewater.operators`` accepts in place of the raw
+    log (a report then reads only its topics' folders)."""
+    size_for_input(spark, input_bytes(spark, [table_path(root, "commerce_messages")]))
+    log = spread_small_scan(read_table(spark, root, "commerce_messages"), MESSAGE_KEY)
+    decode_log(log).write.mode("overwrite").partitionBy("topic").parquet(out)
+    return spark.read.parquet(out)
