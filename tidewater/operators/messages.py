@@ -99,7 +99,9 @@ def late_event_audit(messages: DataFrame, late_seconds: float = 30.0) -> DataFra
 def topic_distribution(messages: DataFrame) -> DataFrame:
     """Messages per topic and partition, per topic, and overall, with each row's share
     and the overall rate per second of arrival span."""
-    m = messages.select("topic", "partition", "offset", "timestamp").dropDuplicates(dc.ENVELOPE_KEY)
+    arrival = "arrival" if "arrival" in messages.columns else "timestamp"
+    m = messages.select("topic", "partition", "offset", F.col(arrival).alias("timestamp")).dropDuplicates(
+        dc.ENVELOPE_KEY)
     counts = m.rollup("topic", "partition").agg(
         F.count(F.lit(1)).alias("messages"), F.grouping_id().alias("_g")
     )
