@@ -116,3 +116,20 @@ def test_reports_from_decoded_log(spark, sf001, tmp_dir):
     for report in (oc.analytics_summary, oc.inventory_summary, oc.top_behavior, of.fraud_alerts, om.dead_letters,
                    oe.daily_summary, om.deduplicate_events, om.user_activity_profile, om.late_event_audit):
         assert_same_rows([tuple(r) for r in report(decoded).collect()], [tuple(r) for r in report(raw).collect()])
+
+
+def test_dashboard_csv_round_trip(spark, sf001, tmp_dir):
+    from tidewater.plans import commerce
+    from tidewater.plans.commerce_jobs import run_dashboard_exports
+
+    back = run_dashboard_exports(spark, sf001, f"{tmp_dir}/csv")
+    assert_same_rows([tuple(r) for r in back["analytics_summary"].collect()],
+                     [tuple(r) for r in commerce.analytics_summary(spark, sf001).collect()])
+    assert_same_rows([tuple(r) for r in back["inventory_summary"].collect()],
+                     [tuple(r) for r in commerce.inventory_summary(spark, sf001).collect()])
+    assert back["fraud_alerts"].count() == commerce.fraud_alerts(spark, sf001).count()
+    # A missing summary file reads as an empty frame with the declared columns.
+    from tidewater.sources.sinks import read_csv
+
+    empty = read_csv(spark, f"{tmp_dir}/csv/absent", "timestamp timestamp, n bigint")
+    assert empty.count() == 0 and empty.columns == ["timestamp", "n"]

@@ -12,6 +12,7 @@ skipped); the alert stream is published as JSON messages keyed by user id.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.operators import exports, fraud, messages
 from tidewater.operators.decode import decode_log
@@ -88,3 +89,40 @@ def run_decode_log(spark: SparkSession, root: str, out: str) -> DataFrame:
     log = spread_small_scan(read_table(spark, root, "commerce_messages"), MESSAGE_KEY)
     decode_log(log).write.mode("overwrite").partitionBy("topic").parquet(out)
     return spark.read.parquet(out)
+
+
+ANALYTICS_SUMMARY_SCHEMA = (
+    "timestamp timestamp, behavior_events bigint, top_action string, top_product string, top_category string, "
+    "order_events bigint, avg_order_value double, total_revenue decimal(18,2), orders_placed bigint, "
+    "orders_delivered bigint, orders_cancelled bigint"
+)
+INVENTORY_SUMMARY_SCHEMA = (
+    "timestamp timestamp, order_events bigint, units_ordered bigint, units_delivered bigint, "
+    "units_cancelled bigint, fulfillment_rate double, top_warehouse string, top_product string, "
+    "top_category string, orders_placed bigint, orders_delivered bigint, orders_cancelled bigint"
+)
+ALERTS_CSV_SCHEMA = (
+    "timestamp timestamp, alert_id string, rule string, severity string, user_id string, payment_id string, "
+    "order_id string, amount decimal(18,2), detail string"
+)
+
+
+def run_dashboard_exports(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
+    """Write the dashboard's summary files (analytics and inventory window rows, and
+    the alerts) as CSV with header rows, and return them read back with their declared
+    schemas, as the dashboard loads them."""
+    from tidewater.operators.commerce import analytics_summary, inventory_summary
+    from tidewater.sources.sinks import read_csv, write_csv
+
+    log = spread_small_scan(read_table(spark, root, "commerce_messages"), MESSAGE_KEY)
+    alerts = fraud.fraud_alerts(log).select(
+        F.col("raised_at").alias("timestamp"), "alert_id", "rule", "severity", "user_id", "payment_id", "order_id",
+        "amount", "detail")
+    outputs = {
+        "analytics_summary": (analytics_summary(log), ANALYTICS_SUMMARY_SCHEMA),
+        "inventory_summary": (inventory_summary(log), INVENTORY_SUMMARY_SCHEMA),
+        "fraud_alerts": (alerts, ALERTS_CSV_SCHEMA),
+    }
+    for name, (df, _) in outputs.items():
+        write_csv(df.coalesce(1), f"{out}/{name}")
+    return {name: read_csv(spark, f"{out}/{name}", schema) for name, (_, schema) in outputs.items()}

@@ -60,7 +60,8 @@ def run_sports_ingest(
     matches = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 4).parquet(match_polls)
     finished = sports.only_status(sports.match_records(matches), "FINISHED")
     changed = stream_changes(finished, "id", ["status", "home_score", "away_score"],
-                             ["ingestion_timestamp", "poll_id"], "ingestion_timestamp", watermark="2 days")
+                             ["ingestion_timestamp", "poll_id"], "ingestion_timestamp", watermark="2 days",
+                             final={"status": "FINISHED"})
     _run(changed, landing, "matches", f"{checkpoints}/matches")
     tables = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 4).parquet(standings_polls)
     snaps = sports.standing_snapshots(tables).withColumn("_fp", F.sha2(F.to_json("table"), 256))

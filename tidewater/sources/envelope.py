@@ -38,10 +38,17 @@ def read_topic_stream(
     topics: Iterable[str] | None = None,
     kafka_options: Mapping[str, str] | None = None,
     files_per_batch: int = 1,
+    starting_offsets: str = "earliest",
 ) -> DataFrame:
-    """Stream the envelope from Kafka (``kafka_options``) or from landed files."""
+    """Stream the envelope from Kafka (``kafka_options``) or from landed files.
+
+    Consumers of history start at the earliest offset; a job that should only see new
+    messages passes ``starting_offsets="latest"``.  Once a checkpoint exists, the stream
+    resumes from it whatever the starting point.
+    """
     if kafka_options:
-        reader = spark.readStream.format("kafka").options(**kafka_options)
+        reader = spark.readStream.format("kafka").option("startingOffsets", starting_offsets)
+        reader = reader.options(**kafka_options)
         if topics and "subscribe" not in kafka_options:
             reader = reader.option("subscribe", ",".join(topics))
         df = reader.load().select("key", "value", "topic", "partition", "offset", "timestamp")
@@ -57,11 +64,13 @@ def read_topic_stream(
     return df
 
 
-def to_envelope(df: DataFrame, topic: str, key: str) -> DataFrame:
-    """Encode rows as keyed UTF-8 JSON messages of one topic; nulls are written out."""
+def to_envelope(df: DataFrame, topic: str, key: str | None) -> DataFrame:
+    """Encode rows as UTF-8 JSON messages of one topic, keyed by column ``key`` (or with
+    no key when None); nulls are written out."""
     cols = [c for c in df.columns]
+    key_col = F.col(key).cast("string").cast("binary") if key else F.lit(None).cast("binary")
     return df.select(
-        F.col(key).cast("string").cast("binary").alias("key"),
+        key_col.alias("key"),
         F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
     )

@@ -33,7 +33,7 @@ def _position(row: dict, order: Sequence[str]) -> str:
     return "|".join(parts)
 
 
-def _change_fn(compare: Sequence[str], order: Sequence[str], expire_ms: int):
+def _change_fn(compare: Sequence[str], order: Sequence[str], expire_ms: int, final: dict, final_expire_ms: int):
     def fn(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
@@ -56,8 +56,10 @@ def _change_fn(compare: Sequence[str], order: Sequence[str], expire_ms: int):
                 last_fp = fp
             last_pos = pos
         state.update((last_fp, last_pos))
+        last = rows.iloc[-1]
+        done = bool(final) and all(last[c] == v for c, v in final.items())
         ts = rows[order[0]].max()
-        state.setTimeoutTimestamp(int(pd.Timestamp(ts).value // 1_000_000) + expire_ms)
+        state.setTimeoutTimestamp(int(pd.Timestamp(ts).value // 1_000_000) + (final_expire_ms if done else expire_ms))
         if keep:
             yield rows.iloc[keep]
 
@@ -71,14 +73,18 @@ def stream_changes(
     order: Sequence[str],
     event_time: str,
     watermark: str = "1 hour",
-    expire_after_ms: int = 24 * 3600 * 1000,
+    expire_after_ms: int = 30 * 24 * 3600 * 1000,
+    final: dict | None = None,
+    final_expire_after_ms: int = 24 * 3600 * 1000,
 ) -> DataFrame:
     """Emit a record when ``compare`` differs from the key's last emitted record.
 
-    ``order`` must start with the event-time column; the others must be integers.
+    ``order`` must start with the event-time column; the others must be integers.  A
+    key whose last record matches ``final`` (for example a finished match) expires after
+    ``final_expire_after_ms`` of event time, any other after ``expire_after_ms``.
     """
     ship_with_tasks()
-    fn = _change_fn(list(compare), list(order), expire_after_ms)
+    fn = _change_fn(list(compare), list(order), expire_after_ms, dict(final or {}), final_expire_after_ms)
     return (
         records.withWatermark(event_time, watermark)
         .groupBy(key)

@@ -251,11 +251,13 @@ def fraud_streams(stream: DataFrame, seconds: int = WINDOW_SECONDS, watermark: s
         F.count_if(~is_pay & (F.col("status") == "cancelled")).alias("cancelled_orders"),
     ]
     report = flat_window(d.groupBy(_window_col(seconds)).agg(*aggs))
+    dead = dead_letter_stream(stream, dc.FRAUD)
     return {
         "alerts": alerts,
         "alerts_topic": to_envelope(alerts, "shop.fraud_alerts", "user_id"),
         "fraud_report": report,
-        "dead_letters": dead_letter_stream(stream, dc.FRAUD),
+        "dead_letters": dead,
+        "dead_letters_topic": to_envelope(dead, "shop.dead_letters", None),
     }
 
 
