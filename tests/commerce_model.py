@@ -408,3 +408,22 @@ def business_health(msgs):
         ratio = float(round(Decimal(stock) / Decimal(b), 2)) if b else None
         out.append((day, rev, lossv, rev - lossv, n, stock, ratio))
     return out
+
+
+def exports(msgs):
+    """Per-window analytics and inventory exports with lenient decoding."""
+    a = defaultdict(lambda: [0, 0, Decimal(0)])
+    inv = defaultdict(lambda: [0, 0])
+    for m in msgs:
+        if m["topic"] not in ("shop.behavior", "shop.orders") or not parseable(m):
+            continue
+        end = window_start(m["event_time"]) + dt.timedelta(seconds=10)
+        d = m["doc"]
+        if m["topic"] == "shop.behavior":
+            a[end][0] += 1
+        else:
+            a[end][1] += 1
+            a[end][2] += money(d["order_total"]) if d.get("order_total") is not None else Decimal(0)
+            inv[end][0] += 1
+            inv[end][1] += int(d["quantity"]) if d.get("quantity") is not None else 1
+    return ([(t, b, o, r) for t, (b, o, r) in a.items()], [(t, o, u) for t, (o, u) in inv.items()])

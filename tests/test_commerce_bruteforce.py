@@ -10,6 +10,7 @@ from commerce_model import (
     daily_summary,
     dead_letter_keys,
     deduplicated_events,
+    exports,
     fraud_alerts,
     fraud_report,
     inventory_job,
@@ -137,3 +138,12 @@ def test_daily_summary_and_mart(spark, case):
     root, msgs = case
     assert_same_rows(rows(commerce.daily_summary(spark, root)), daily_summary(msgs))
     assert_same_rows(rows(commerce.business_health(spark, root)), business_health(msgs))
+
+
+def test_exports(spark, case):
+    root, msgs = case
+    analytics, inventory = exports(msgs)
+    assert_same_rows(rows(commerce.analytics_export(spark, root)), analytics)
+    assert_same_rows(rows(commerce.inventory_export(spark, root)), inventory)
+    expected_fraud = [(a[1], a[0], a[2], a[4] or "", a[7]) for a in fraud_alerts(msgs)]
+    assert_same_rows(rows(commerce.fraud_export(spark, root)), expected_fraud)
