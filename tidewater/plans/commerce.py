@@ -26,26 +26,33 @@ def analytics_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def behavior_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Per 10-second window: behaviour events in total and per action, product, category, device and country."""
     return commerce.behavior_breakdown(_log(spark, root))
 
 
 def top_behavior(spark: SparkSession, root: str) -> DataFrame:
+    """Per 10-second window: top 5 products, top 3 categories and top 3 countries by behaviour events."""
     return commerce.top_behavior(_log(spark, root))
 
 
 def top_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Per 10-second window: top 5 products and top 3 categories by units ordered over all statuses."""
     return commerce.top_inventory(_log(spark, root))
 
 
 def window_leaders(spark: SparkSession, root: str) -> DataFrame:
+    """Per 10-second window: leading action, product and category, busiest warehouse and
+    top product by units, with their values."""
     return commerce.window_leaders(_log(spark, root))
 
 
 def analytics_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The wide per-window analytics dashboard row, stamped with the window end."""
     return commerce.analytics_summary(_log(spark, root))
 
 
 def filled_analytics_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The analytics dashboard rows with idle windows filled in as zero rows, for a gap-free series."""
     return reports.fill_empty_windows(commerce.analytics_summary(_log(spark, root)))
 
 
@@ -56,18 +63,22 @@ def inventory_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def inventory_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Per 10-second window: order events by status and warehouse; events and units by product and category."""
     return commerce.inventory_breakdown(_log(spark, root))
 
 
 def inventory_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The wide per-window inventory dashboard row, stamped with the window end."""
     return commerce.inventory_summary(_log(spark, root))
 
 
 def inventory_export(spark: SparkSession, root: str) -> DataFrame:
+    """Per window with an order: order events and units over all statuses, as exported to the warehouse."""
     return exports.inventory_export(_log(spark, root))
 
 
 def analytics_export(spark: SparkSession, root: str) -> DataFrame:
+    """Per window with an event: behaviour events, order events and revenue, as exported to the warehouse."""
     return exports.analytics_export(_log(spark, root))
 
 
@@ -77,22 +88,27 @@ def fraud_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fraud_alerts_with_failed(spark: SparkSession, root: str) -> DataFrame:
+    """Fraud alerts with the optional LOW rule for failed payments switched on."""
     return fraud.fraud_alerts(_log(spark, root), include_failed=True)
 
 
 def fraud_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per 10-second window: payments by status, alerts raised and their ids, order and cancellation counts."""
     return fraud.fraud_report(_log(spark, root))
 
 
 def fraud_export(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts flattened for the warehouse: time, id, rule, user and amount, with blanks filled."""
     return fraud.fraud_export(fraud.fraud_alerts(_log(spark, root)))
 
 
 def duplicate_alert_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Data test on the alert export of a replayed stream: alert ids occurring more than once."""
     return fraud.duplicate_alert_ids(_log(spark, root))
 
 
 def daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Daily fact: behaviours, gross revenue, units and the day's suspected fraud losses."""
     return exports.daily_summary(_log(spark, root))
 
 
@@ -103,38 +119,46 @@ def business_health(spark: SparkSession, root: str) -> DataFrame:
 
 
 def negative_ratio_days(spark: SparkSession, root: str) -> DataFrame:
+    """Data test on the business-health mart: days with a negative stock-to-behaviour ratio."""
     return exports.negative_ratio_days(business_health(spark, root))
 
 
 def top_product_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """The ten products that led the most analytics windows."""
     summary = commerce.analytics_summary(_log(spark, root))
     return reports.leader_frequency(summary, "top_product", "product", "windows_as_top")
 
 
 def busiest_warehouse_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """The ten warehouses that were busiest in the most inventory windows."""
     summary = commerce.inventory_summary(_log(spark, root))
     return reports.leader_frequency(summary, "top_warehouse", "warehouse", "times_busiest")
 
 
 def recent_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The three most recent alerts of each 10-second window."""
     return reports.recent_alerts(fraud.fraud_alerts(_log(spark, root)))
 
 
 def alert_feed(spark: SparkSession, root: str) -> DataFrame:
+    """All alerts newest first, formatted for display: time of day, marked severity, rule, user, amount."""
     return reports.alert_feed(fraud.fraud_alerts(_log(spark, root)))
 
 
 def latest_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 newest fraud alerts."""
     alerts = fraud.fraud_alerts(_log(spark, root)).select(*fraud.ALERT_COLUMNS)
     return reports.latest_rows(alerts, "raised_at", 100, tie="alert_id")
 
 
 def metric_series(spark: SparkSession, root: str) -> DataFrame:
+    """Time series for the dashboard: revenue, behaviour count, average order value and fulfilment rate."""
     log = _log(spark, root)
     return reports.metric_series(commerce.analytics_summary(log), commerce.inventory_summary(log))
 
 
 def dashboard_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """One headline row: behaviour events, revenue, orders, alerts, HIGH alerts and mean fulfilment rate."""
     log = _log(spark, root)
     return reports.dashboard_kpis(
         commerce.analytics_summary(log), commerce.inventory_summary(log), fraud.fraud_alerts(log)
@@ -142,54 +166,67 @@ def dashboard_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_status_share(spark: SparkSession, root: str) -> DataFrame:
+    """Placed, delivered and cancelled order events over all windows, with each one's share."""
     return reports.order_status_share(commerce.analytics_summary(_log(spark, root)))
 
 
 def alerts_by_severity(spark: SparkSession, root: str) -> DataFrame:
+    """Number of fraud alerts per severity."""
     return reports.alerts_by_severity(fraud.fraud_alerts(_log(spark, root)))
 
 
 def inventory_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Units ordered, delivered and cancelled over the whole log."""
     return reports.inventory_totals(commerce.inventory_summary(_log(spark, root)))
 
 
 def deduplicated_events(spark: SparkSession, root: str) -> DataFrame:
+    """One row per topic and event id (first arrival), with the number of messages that carried it."""
     return messages.deduplicate_events(_log(spark, root))
 
 
 def dead_letters(spark: SparkSession, root: str) -> DataFrame:
+    """Messages each consumer cannot use, with the reason and the original text."""
     return messages.dead_letters(_log(spark, root))
 
 
 def consumer_health(spark: SparkSession, root: str) -> DataFrame:
+    """Per consumer: messages processed, messages failed, and whether it is healthy."""
     return messages.consumer_health(_log(spark, root))
 
 
 def late_event_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic and arrival hour: events, events over 30 seconds late, and the worst lag."""
     return messages.late_event_audit(_log(spark, root))
 
 
 def topic_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Messages per topic and partition, per topic and overall, with shares and the overall rate."""
     return messages.topic_distribution(_log(spark, root))
 
 
 def approx_distinct_users_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct users per event-time hour of behaviour."""
     return messages.approx_distinct_users_hourly(_log(spark, root))
 
 
 def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order value per status."""
     return messages.approx_order_value_quantiles(_log(spark, root))
 
 
 def heavy_hitter_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products holding at least 1% of behaviour events."""
     return messages.heavy_hitter_products(_log(spark, root))
 
 
 def product_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per product: views, add-to-cart events and placed orders, with step conversions."""
     return messages.product_funnel(_log(spark, root))
 
 
 def user_activity_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: behaviour, order and payment events and alerts, with the user's share of all messages."""
     return messages.user_activity_profile(_log(spark, root))
 
 

@@ -106,6 +106,7 @@ def late_delivery_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_features(spark: SparkSession, root: str) -> DataFrame:
+    """One row per review with its text and the facts of its order, plus the score."""
     reviews = read_table(spark, root, "raw_order_reviews").dropDuplicates(["review_id", "order_id"])
     orders = read_table(spark, root, "raw_orders").select(
         "order_id", "order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date"

@@ -30,50 +30,62 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def src_orders(spark, root):
+    """Staging view of raw orders."""
     return retail.src_orders(_t(spark, root, "raw_orders"))
 
 
 def src_order_items(spark, root):
+    """Staging view of raw order items over all load batches."""
     return retail.src_order_items(_t(spark, root, "raw_order_items"))
 
 
 def src_order_payments(spark, root):
+    """Staging view of raw order payments."""
     return retail.src_order_payments(_t(spark, root, "raw_order_payments"))
 
 
 def src_order_reviews(spark, root):
+    """Staging view of raw order reviews, texts untouched."""
     return retail.src_order_reviews(_t(spark, root, "raw_order_reviews"))
 
 
 def src_products(spark, root):
+    """Staging view of raw products (the source's column names kept)."""
     return retail.src_products(_t(spark, root, "raw_products"))
 
 
 def src_sellers(spark, root):
+    """Staging view of raw sellers."""
     return retail.src_sellers(_t(spark, root, "raw_sellers"))
 
 
 def src_categories(spark, root):
+    """Staging view of category names and their English names."""
     return retail.src_categories(_t(spark, root, "raw_category"))
 
 
 def src_customers(spark, root):
+    """Staging view of the latest customer extract."""
     return retail.src_customers(_t(spark, root, "raw_customers"))
 
 
 def load_seed_order_placed(spark, root):
+    """The delivery-date list with dates parsed leniently (invalid dates become null)."""
     return retail.load_seed(_t(spark, root, "order_placed"))
 
 
 def dim_orders(spark, root):
+    """Order dimension: status trimmed and title-cased, carrier date dropped."""
     return retail.dim_orders(_t(spark, root, "raw_orders"))
 
 
 def fct_cust_orders(spark, root):
+    """Distinct customer, zip prefix, order and raw status for orders whose customer is current."""
     return retail.fct_cust_orders(_t(spark, root, "raw_orders"), _t(spark, root, "raw_customers"))
 
 
 def dim_seller_products(spark, root):
+    """Each order item with its product and seller ids, null where no match exists."""
     return retail.dim_seller_products(
         _t(spark, root, "raw_order_items"), _t(spark, root, "raw_products"), _t(spark, root, "raw_sellers")
     )
@@ -97,6 +109,7 @@ def customer_history(spark, root):
 
 
 def retail_relationships(spark, root):
+    """Referential data tests: child keys with no parent row, per relation."""
     t = {n: _t(spark, root, n) for n in ("raw_orders", "raw_customers", "raw_order_items", "raw_order_payments",
                                          "raw_order_reviews", "raw_products", "raw_sellers")}
     checks = [
@@ -115,28 +128,34 @@ def retail_relationships(spark, root):
 
 
 def category_revenue(spark, root):
+    """Item revenue, freight, items and orders per English product category."""
     return retail.category_revenue(
         _t(spark, root, "raw_order_items"), _t(spark, root, "raw_products"), _t(spark, root, "raw_category")
     )
 
 
 def delivery_performance_by_state(spark, root):
+    """Per customer state: delivered orders, late deliveries and mean days to deliver."""
     return retail.delivery_performance_by_state(_t(spark, root, "raw_orders"), _t(spark, root, "raw_customers"))
 
 
 def seller_sales(spark, root):
+    """Per seller: items, distinct orders, revenue, freight and share of all items."""
     return retail.seller_sales(_t(spark, root, "raw_order_items"))
 
 
 def customer_purchase_history(spark, root):
+    """Per person: orders, first and last purchase, and whether they bought more than once."""
     return retail.customer_purchase_history(_t(spark, root, "raw_orders"), _t(spark, root, "raw_customers"))
 
 
 def payment_type_mix(spark, root):
+    """Per payment type: payments, orders, total value, mean instalments and value share."""
     return retail.payment_type_mix(_t(spark, root, "raw_order_payments"))
 
 
 def review_score_by_category(spark, root):
+    """Mean review score, review count and share of low scores per English category."""
     return retail.review_score_by_category(
         _t(spark, root, "raw_order_reviews"),
         _t(spark, root, "raw_order_items"),
