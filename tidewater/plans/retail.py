@@ -210,26 +210,26 @@ def run_incremental_items(
     return n
 
 
-def run_retail_warehouse(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
+def run_retail_warehouse(spark: SparkSession, root: str, out: str) -> DataFrame:
     """The whole retail build: staging views, dimensions, facts, the incremental
     order-item fact (batch by batch) and the delivery-status mart, written under
-    ``warehouse``.  Returns the mart as read back from storage."""
+    ``out``.  Returns the mart as read back from storage."""
     size_for_input(spark, input_bytes(spark, [table_path(root, t) for t, _ in STAGING.values()]))
     register_staging_views(spark, root)
-    overwrite_table(dim_orders(spark, root), f"{warehouse}/dim_orders")
-    overwrite_table(fct_cust_orders(spark, root), f"{warehouse}/fct_cust_orders")
-    overwrite_table(dim_seller_products(spark, root), f"{warehouse}/dim_seller_products")
-    overwrite_table(load_seed_order_placed(spark, root), f"{warehouse}/order_placed")
+    overwrite_table(dim_orders(spark, root), f"{out}/dim_orders")
+    overwrite_table(fct_cust_orders(spark, root), f"{out}/fct_cust_orders")
+    overwrite_table(dim_seller_products(spark, root), f"{out}/dim_seller_products")
+    overwrite_table(load_seed_order_placed(spark, root), f"{out}/order_placed")
     raw_items = _t(spark, root, "raw_order_items")
-    fact_path = f"{warehouse}/fct_order_items"
+    fact_path = f"{out}/fct_order_items"
     batches = [r[0] for r in raw_items.select("_loaded_at").distinct().orderBy("_loaded_at").collect()]
     for i, at in enumerate(batches):
         run_incremental_items(spark, raw_items.where(F.col("_loaded_at") == at), fact_path, full_refresh=(i == 0))
     fact = spark.read.parquet(fact_path)
-    seed = spark.read.parquet(f"{warehouse}/order_placed")
+    seed = spark.read.parquet(f"{out}/order_placed")
     mart = retail.mat_order_placed(fact, seed)
-    overwrite_table(mart, f"{warehouse}/mat_order_placed")
-    return spark.read.parquet(f"{warehouse}/mat_order_placed")
+    overwrite_table(mart, f"{out}/mat_order_placed")
+    return spark.read.parquet(f"{out}/mat_order_placed")
 
 
 def run_customer_snapshot(spark: SparkSession, extract: DataFrame, as_of, history_root: str) -> str:
