@@ -43,12 +43,13 @@ def streamed(spark, sf001, tmp_path_factory):
         stream = read_topic_stream(spark, f"{base}/landed", files_per_batch=8)
         for name, df in build(stream, watermark=WM).items():
             frames[prefix + name] = df
-    sc.run_streams(frames, f"{base}/out", f"{base}/_ckpt")
+    queries = sc.run_streams(frames, f"{base}/out", f"{base}/_ckpt")
+    health = sc.observed_health(queries)
     first = {n: spark.read.parquet(f"{base}/out/{n}").count() for n in frames}
     sc.run_streams(frames, f"{base}/out", f"{base}/_ckpt")
     second = {n: spark.read.parquet(f"{base}/out/{n}").count() for n in frames}
     assert first == second
-    return base, log
+    return base, log, health
 
 
 def read(spark, base, name, cols):
@@ -63,14 +64,14 @@ def batch(df, cols):
 
 
 def test_window_report(spark, streamed):
-    base, log = streamed
+    base, log, _ = streamed
     cols = ["window_start", "window_end", "behavior_events", "order_events", "orders_placed", "orders_cancelled",
             "total_revenue"]
     assert_same_rows(read(spark, base, "a_window_report", cols), batch(oc.order_metrics(log), cols))
 
 
 def test_breakdown_and_top_k(spark, streamed):
-    base, log = streamed
+    base, log, _ = streamed
     cols = ["window_start", "dimension", "key", "n"]
     assert_same_rows(read(spark, base, "a_behavior_breakdown", cols), batch(oc.behavior_breakdown(log), cols))
     cols = ["window_start", "dimension", "rank", "key", "n"]
@@ -82,13 +83,13 @@ def test_breakdown_and_top_k(spark, streamed):
 
 
 def test_stock_movement(spark, streamed):
-    base, log = streamed
+    base, log, _ = streamed
     cols = ["window_start", "order_events", "units_ordered", "units_delivered", "units_cancelled", "fulfillment_rate"]
     assert_same_rows(read(spark, base, "i_stock_movement", cols), batch(oc.stock_movement(log), cols))
 
 
 def test_alerts_and_fraud_report(spark, streamed):
-    base, log = streamed
+    base, log, _ = streamed
     assert_same_rows(read(spark, base, "f_alerts", of.ALERT_COLUMNS), batch(of.fraud_alerts(log), of.ALERT_COLUMNS))
     cols = ["window_start", "payments", "success", "failed", "alerts_raised", "alert_ids", "order_events",
             "cancelled_orders"]
@@ -98,7 +99,7 @@ def test_alerts_and_fraud_report(spark, streamed):
 
 
 def test_dead_letters(spark, streamed):
-    base, log = streamed
+    base, log, _ = streamed
     cols = ["consumer_group", "source_topic", "source_partition", "source_offset", "error", "original_message"]
     got = read(spark, base, "a_dead_letters", cols) + read(spark, base, "i_dead_letters", cols) + read(
         spark, base, "f_dead_letters", cols)
@@ -137,3 +138,12 @@ def test_commerce_stream_job_runs(spark, data_root, tmp_dir):
     dead = spark.read.parquet(f"{tmp_dir}/out/analytics/dead_letters")
     assert alerts.count() >= 0 and dead.count() >= 0
     assert "LOAD_BATCH" in spark.read.parquet(f"{tmp_dir}/out/warehouse/analytics_export").columns
+
+
+def test_observed_health(spark, streamed):
+    base, log, health = streamed
+    expected = {r.consumer_group: (r.processed, r.failed) for r in om.consumer_health(log).collect()}
+    # The made-up flush messages are valid and counted by the consumers reading their topics.
+    flush = {"analytics": 2, "inventory": 1, "fraud": 2}
+    got = {c: (h["processed"] - flush[c], h["failed"]) for c, h in health.items()}
+    assert got == expected

@@ -100,14 +100,21 @@ def _window_col(seconds: int):
 
 
 def dead_letter_stream(stream: DataFrame, consumer: str, watermark: str = WATERMARK) -> DataFrame:
-    """Messages ``consumer`` cannot use, with reason and original text."""
+    """Messages ``consumer`` cannot use, with reason and original text.
+
+    The frame also reports the consumer's health as observed metrics named
+    ``<consumer>_health`` (messages processed and failed per micro-batch), counted after
+    stored copies are dropped; see ``observed_health``.
+    """
     fields = dc.consumer_fields(consumer)
     d = dc.decode_messages(stream, dc.CONSUMER_TOPICS[consumer], fields, keep_text=True, distinct=False)
     ok = F.lit(False)
     for t in dc.CONSUMER_TOPICS[consumer]:
         ok = ok | ((F.col("topic") == t) & dc.valid_for(consumer, t))
-    dead = d.where(~ok).withWatermark("arrival", watermark).dropDuplicatesWithinWatermark(dc.ENVELOPE_KEY)
-    return dead.select(
+    d = d.withColumn("_ok", ok).withWatermark("arrival", watermark).dropDuplicatesWithinWatermark(dc.ENVELOPE_KEY)
+    d = d.observe(f"{consumer}_health", F.count(F.lit(1)).alias("processed"),
+                  F.count_if(~F.col("_ok")).alias("failed"))
+    return d.where(~F.col("_ok")).select(
         F.lit(consumer).alias("consumer_group"),
         F.col("topic").alias("source_topic"),
         F.col("partition").alias("source_partition"),
@@ -118,6 +125,30 @@ def dead_letter_stream(stream: DataFrame, consumer: str, watermark: str = WATERM
     )
 
 
+def observed_health(queries) -> dict[str, dict[str, int]]:
+    """Each consumer's observed health over all micro-batches of the given queries:
+    processed, failed, and healthy when nothing failed.  Queries that share a consumer's
+    observed frame (its dead-letter table and topic) report the same totals once."""
+    out: dict[str, dict[str, int]] = {}
+    for q in queries:
+        totals: dict[str, dict[str, int]] = {}
+        for progress in q.recentProgress:
+            for name, row in (progress.get("observedMetrics") or {}).items():
+                if not name.endswith("_health"):
+                    continue
+                row = row.asDict() if hasattr(row, "asDict") else row
+                acc = totals.setdefault(name[: -len("_health")], {"processed": 0, "failed": 0})
+                acc["processed"] += int(row.get("processed", 0))
+                acc["failed"] += int(row.get("failed", 0))
+        for consumer, acc in totals.items():
+            best = out.get(consumer)
+            if best is None or acc["processed"] > best["processed"]:
+                out[consumer] = acc
+    for acc in out.values():
+        acc["healthy"] = acc["failed"] == 0
+    return out
+
+
 def _valid_stream(stream: DataFrame, consumer: str, topics, fields, watermark: str) -> DataFrame:
     d = decoded_stream(stream, fields, watermark)
     ok = F.lit(False)
@@ -261,10 +292,10 @@ def fraud_streams(stream: DataFrame, seconds: int = WINDOW_SECONDS, watermark: s
     }
 
 
-def run_streams(frames: dict, out: str, checkpoints: str) -> None:
+def run_streams(frames: dict, out: str, checkpoints: str) -> list:
     """Run every frame to its own Parquet sink with its own checkpoint, over all
-    available input, then stop.  File sinks commit each micro-batch once, so a rerun
-    after a stop repeats nothing."""
+    available input, then stop; returns the finished queries (for their progress).
+    File sinks commit each micro-batch once, so a rerun after a stop repeats nothing."""
     queries = [
         f.writeStream.outputMode("append").format("parquet").option("path", f"{out}/{name}")
         .option("checkpointLocation", f"{checkpoints}/{name}").trigger(availableNow=True).start()
@@ -274,6 +305,7 @@ def run_streams(frames: dict, out: str, checkpoints: str) -> None:
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
+    return queries
 
 
 def export_streams(stream: DataFrame, seconds: int = WINDOW_SECONDS, watermark: str = WATERMARK) -> dict:
