@@ -16,12 +16,13 @@ from tidewater.streaming.commerce import run_windowed_analytics
 
 
 def watermarked_window_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Replay the commerce log hour by hour as a stream and aggregate 10-second event
-    windows behind a 30-second watermark; events later than the watermark are dropped
-    and each window is written once it closes."""
+    """Replay the commerce log as a stream (six landed arrival hours per micro-batch) and
+    aggregate 10-second event windows behind a 30-second watermark; events later than
+    the watermark are dropped and each window is written once it closes."""
     run = scratch_path(spark, "window-stream")
     land_envelope(read_table(spark, root, "commerce_messages"), f"{run}/landed")
-    return run_windowed_analytics(spark, f"{run}/landed", f"{run}/windows", f"{run}/_checkpoint")
+    return run_windowed_analytics(spark, f"{run}/landed", f"{run}/windows", f"{run}/_checkpoint",
+                                  files_per_batch=6)
 
 
 def landed_file_load(spark: SparkSession, root: str) -> DataFrame:
