@@ -133,3 +133,20 @@ def test_dashboard_csv_round_trip(spark, sf001, tmp_dir):
 
     empty = read_csv(spark, f"{tmp_dir}/csv/absent", "timestamp timestamp, n bigint")
     assert empty.count() == 0 and empty.columns == ["timestamp", "n"]
+
+
+def test_archive_envelope(spark, tmp_dir):
+    import os
+
+    from tidewater.sources.envelope import ENVELOPE_SCHEMA
+    from tidewater.sources.landing import archive_envelope
+
+    # Made up for the test: two keyed payloads and one truncated one.
+    at = dt.datetime(2026, 3, 2, 23, 59, 59)
+    rows = [(b"1", b'{"id": 1}', "Football.Matches", 0, 0, at), (b"2", b'{"code": "X"}', "standings", 0, 1, at),
+            (b"3", b'{"id": ', "matches", 0, 2, at)]
+    archive_envelope(spark.createDataFrame(rows, ENVELOPE_SCHEMA), f"{tmp_dir}/raw")
+    assert os.path.isdir(f"{tmp_dir}/raw/kind=matches/year=2026/month=03/day=02")
+    back = spark.read.text(f"{tmp_dir}/raw")
+    got = sorted((r.kind, r.value) for r in back.collect())
+    assert got == [("matches", '{"id": 1}'), ("standings", '{"code": "X"}')]

@@ -5,7 +5,6 @@ from tidewater.functions.columns import (
     amount_words,
     div_or_null,
     iso_timestamp,
-    money,
     severity_label,
     strip_ws,
     surrogate_key,
@@ -17,7 +16,6 @@ __all__ = [
     "amount_words",
     "div_or_null",
     "iso_timestamp",
-    "money",
     "severity_label",
     "strip_ws",
     "surrogate_key",

@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 MONEY = "decimal(18,2)"
 
 
-def money(c: Column) -> Column:
-    """Money as decimal(18,2), so sums never depend on partitioning."""
-    return c.cast(MONEY)
-
-
 def iso_timestamp(text: Column) -> Column:
     """Parse ISO-8601 text ending in ``Z``, ``+00:00`` or no zone (read as UTC).
 
