@@ -30,6 +30,10 @@ CASES = [
     (retail.retail_relationships, retail.RETAIL_RELATIONSHIPS_SQL),
     (loads.table_row_counts, loads.TABLE_ROW_COUNTS_SQL),
     (commerce.topic_distribution, commerce.TOPIC_DISTRIBUTION_SQL),
+    (commerce.deduplicated_events, commerce.DEDUPLICATED_EVENTS_SQL),
+    (commerce.late_event_audit, commerce.LATE_EVENT_AUDIT_SQL),
+    (commerce.analytics_report, commerce.ANALYTICS_REPORT_SQL),
+    (commerce.inventory_report, commerce.INVENTORY_REPORT_SQL),
 ]
 
 

@@ -239,3 +239,80 @@ SELECT topic, "partition", count(*) AS messages,
        CASE WHEN (SELECT s FROM span) > 0 THEN count(*) / (SELECT s FROM span) END AS rate_per_second
 FROM m GROUP BY ROLLUP (topic, "partition")
 """
+
+
+# Check SQL (DuckDB): messages that are UTF-8 JSON objects, decoded with DuckDB's parser.
+_JSON_OBJECTS = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM commerce_messages),
+t AS (SELECT topic, "partition", "offset", "timestamp", try(decode(value)) AS txt
+      FROM m WHERE octet_length(value) > 0),
+o AS (SELECT * FROM t WHERE txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT')
+"""
+
+DEDUPLICATED_EVENTS_SQL = _JSON_OBJECTS + """,
+e AS (SELECT topic, "partition", "offset", "timestamp", json_extract_string(txt, '$.event_id') AS event_id FROM o),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY topic, event_id ORDER BY "timestamp", "partition", "offset")
+                     AS rn,
+                  count(*) OVER (PARTITION BY topic, event_id) AS copies
+           FROM e WHERE event_id IS NOT NULL)
+SELECT topic, event_id, "partition", "offset", "timestamp", copies FROM ranked WHERE rn = 1
+"""
+
+LATE_EVENT_AUDIT_SQL = _JSON_OBJECTS + """,
+e AS (SELECT topic, "timestamp" AS arrival,
+             try_cast(json_extract_string(txt, '$.timestamp') AS TIMESTAMPTZ) AS event_time FROM o),
+l AS (SELECT topic, date_trunc('hour', arrival) AS arrival_hour,
+             (epoch_us(arrival) - epoch_us(event_time)) / 1e6 AS lag
+      FROM e WHERE event_time IS NOT NULL)
+SELECT topic, arrival_hour, count(*) AS events, count(*) FILTER (WHERE lag > 30) AS late_events,
+       max(lag) AS max_lag_seconds
+FROM l GROUP BY topic, arrival_hour
+"""
+
+_ORDER_STATUS_COUNTS = ",\n".join(
+    f"       count(*) FILTER (WHERE topic = 'shop.orders' AND status = '{s}') AS orders_{s}"
+    for s in ("placed", "confirmed", "packed", "shipped", "delivered", "cancelled")
+)
+
+ANALYTICS_REPORT_SQL = _JSON_OBJECTS + """,
+e AS (SELECT topic, try_cast(json_extract_string(txt, '$.timestamp') AS TIMESTAMPTZ) AS et,
+             json_extract_string(txt, '$.action') AS action, json_extract_string(txt, '$.product_id') AS product_id,
+             json_extract_string(txt, '$.category') AS category, json_extract_string(txt, '$.device') AS device,
+             json_extract_string(txt, '$.country') AS country, json_extract_string(txt, '$.status') AS status,
+             try_cast(json_extract(txt, '$.order_total') AS DECIMAL(18,2)) AS order_total
+      FROM o WHERE topic IN ('shop.behavior', 'shop.orders')),
+v AS (SELECT *, to_timestamp(floor(epoch_us(et) / 10000000) * 10) AS ws FROM e
+      WHERE et IS NOT NULL AND (
+        (topic = 'shop.behavior' AND action IS NOT NULL AND product_id IS NOT NULL AND category IS NOT NULL
+         AND device IS NOT NULL AND country IS NOT NULL)
+        OR (topic = 'shop.orders' AND status IS NOT NULL AND order_total IS NOT NULL)))
+SELECT ws AS window_start, ws + INTERVAL 10 SECOND AS window_end,
+       count(*) FILTER (WHERE topic = 'shop.behavior') AS behavior_events,
+       count(*) FILTER (WHERE topic = 'shop.orders') AS order_events,
+""" + _ORDER_STATUS_COUNTS + """,
+       coalesce(sum(order_total) FILTER (WHERE topic = 'shop.orders'), 0)::DECIMAL(18,2) AS total_revenue,
+       (sum(order_total) FILTER (WHERE topic = 'shop.orders'))::DOUBLE
+         / nullif(count(*) FILTER (WHERE topic = 'shop.orders'), 0) AS avg_order_value
+FROM v GROUP BY ws
+"""
+
+INVENTORY_REPORT_SQL = _JSON_OBJECTS + """,
+e AS (SELECT try_cast(json_extract_string(txt, '$.timestamp') AS TIMESTAMPTZ) AS et,
+             json_extract_string(txt, '$.status') AS status, try_cast(json_extract(txt, '$.quantity') AS INTEGER) AS qty,
+             json_extract_string(txt, '$.product_id') AS product_id, json_extract_string(txt, '$.category') AS category,
+             json_extract_string(txt, '$.warehouse_id') AS warehouse_id
+      FROM o WHERE topic = 'shop.orders'),
+v AS (SELECT *, to_timestamp(floor(epoch_us(et) / 10000000) * 10) AS ws FROM e
+      WHERE et IS NOT NULL AND status IS NOT NULL AND qty IS NOT NULL AND product_id IS NOT NULL
+        AND category IS NOT NULL AND warehouse_id IS NOT NULL),
+w AS (SELECT ws, count(*) AS order_events,
+             coalesce(sum(qty) FILTER (WHERE status = 'placed'), 0) AS units_ordered,
+             coalesce(sum(qty) FILTER (WHERE status = 'delivered'), 0) AS units_delivered,
+             coalesce(sum(qty) FILTER (WHERE status = 'cancelled'), 0) AS units_cancelled
+      FROM v GROUP BY ws)
+SELECT ws AS window_start, ws + INTERVAL 10 SECOND AS window_end, order_events, units_ordered, units_delivered,
+       units_cancelled,
+       CASE WHEN units_ordered <> 0
+            THEN round((units_delivered::DECIMAL(38,10) / units_ordered) * 100, 1)::DOUBLE END AS fulfillment_rate
+FROM w
+"""
