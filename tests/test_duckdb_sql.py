@@ -34,6 +34,8 @@ CASES = [
     (commerce.late_event_audit, commerce.LATE_EVENT_AUDIT_SQL),
     (commerce.analytics_report, commerce.ANALYTICS_REPORT_SQL),
     (commerce.inventory_report, commerce.INVENTORY_REPORT_SQL),
+    (commerce.product_funnel, commerce.PRODUCT_FUNNEL_SQL),
+    (commerce.consumer_health, commerce.CONSUMER_HEALTH_SQL),
 ]
 
 

@@ -316,3 +316,66 @@ SELECT ws AS window_start, ws + INTERVAL 10 SECOND AS window_end, order_events,
             THEN round((units_delivered::DECIMAL(38,10) / units_ordered) * 100, 1)::DOUBLE END AS fulfillment_rate
 FROM w
 """
+
+PRODUCT_FUNNEL_SQL = _JSON_OBJECTS + """,
+e AS (SELECT topic, try_cast(json_extract_string(txt, '$.timestamp') AS TIMESTAMPTZ) AS et,
+             json_extract_string(txt, '$.action') AS action, json_extract_string(txt, '$.product_id') AS product_id,
+             json_extract_string(txt, '$.category') AS category, json_extract_string(txt, '$.device') AS device,
+             json_extract_string(txt, '$.country') AS country, json_extract_string(txt, '$.status') AS status
+      FROM o),
+v AS (SELECT * FROM e WHERE et IS NOT NULL AND product_id IS NOT NULL AND (
+        (topic = 'shop.behavior' AND action IS NOT NULL AND category IS NOT NULL AND device IS NOT NULL
+         AND country IS NOT NULL)
+        OR (topic = 'shop.orders' AND status IS NOT NULL))),
+p AS (SELECT product_id,
+             count(*) FILTER (WHERE topic = 'shop.behavior' AND action = 'view') AS views,
+             count(*) FILTER (WHERE topic = 'shop.behavior' AND action = 'add_to_cart') AS carts,
+             count(*) FILTER (WHERE topic = 'shop.orders' AND status = 'placed') AS placed
+      FROM v GROUP BY product_id)
+SELECT product_id, views, carts, placed, carts::DOUBLE / nullif(views, 0) AS view_to_cart,
+       placed::DOUBLE / nullif(carts, 0) AS cart_to_order
+FROM p
+"""
+
+CONSUMER_HEALTH_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", value FROM commerce_messages),
+t AS (SELECT topic, "partition", "offset",
+             CASE WHEN octet_length(value) > 0 THEN try(decode(value)) END AS txt FROM m),
+o AS (SELECT topic,
+             CASE WHEN json_valid(txt) THEN CASE WHEN json_type(txt) = 'OBJECT' THEN txt END END AS doc FROM t),
+p AS (SELECT topic, doc AS txt,
+             try_cast(json_extract_string(doc, '$.timestamp') AS TIMESTAMPTZ) IS NOT NULL AS parsed FROM o),
+f AS (SELECT topic, parsed,
+             parsed AND json_extract_string(txt, '$.status') IS NOT NULL AS has_status,
+             parsed AND json_extract_string(txt, '$.action') IS NOT NULL
+               AND json_extract_string(txt, '$.product_id') IS NOT NULL
+               AND json_extract_string(txt, '$.category') IS NOT NULL
+               AND json_extract_string(txt, '$.device') IS NOT NULL
+               AND json_extract_string(txt, '$.country') IS NOT NULL AS behavior_ok,
+             parsed AND json_extract_string(txt, '$.status') IS NOT NULL
+               AND try_cast(json_extract(txt, '$.order_total') AS DECIMAL(18,2)) IS NOT NULL AS analytics_order_ok,
+             parsed AND json_extract_string(txt, '$.status') IS NOT NULL
+               AND try_cast(json_extract(txt, '$.quantity') AS INTEGER) IS NOT NULL
+               AND json_extract_string(txt, '$.product_id') IS NOT NULL
+               AND json_extract_string(txt, '$.category') IS NOT NULL
+               AND json_extract_string(txt, '$.warehouse_id') IS NOT NULL AS inventory_ok,
+             parsed AND json_extract_string(txt, '$.status') IS NOT NULL
+               AND (coalesce(json_extract_string(txt, '$.status') NOT IN ('initiated', 'success'), true)
+                    OR (try_cast(json_extract(txt, '$.amount') AS DECIMAL(18,2)) IS NOT NULL
+                        AND try_cast(json_extract(txt, '$.account_age_days') AS INTEGER) IS NOT NULL
+                        AND json_extract_string(txt, '$.user_id') IS NOT NULL
+                        AND json_extract_string(txt, '$.payment_id') IS NOT NULL
+                        AND json_extract_string(txt, '$.order_id') IS NOT NULL)) AS payment_ok
+      FROM p),
+c AS (SELECT 'analytics' AS consumer_group, topic,
+             CASE WHEN topic = 'shop.behavior' THEN behavior_ok ELSE analytics_order_ok END AS ok
+      FROM f WHERE topic IN ('shop.behavior', 'shop.orders')
+      UNION ALL
+      SELECT 'fraud', topic, CASE WHEN topic = 'shop.payments' THEN payment_ok ELSE has_status END
+      FROM f WHERE topic IN ('shop.payments', 'shop.orders')
+      UNION ALL
+      SELECT 'inventory', topic, inventory_ok FROM f WHERE topic = 'shop.orders')
+SELECT consumer_group, count(*) AS processed, count(*) FILTER (WHERE NOT ok) AS failed,
+       count(*) FILTER (WHERE NOT ok) = 0 AS healthy
+FROM c GROUP BY consumer_group
+"""
