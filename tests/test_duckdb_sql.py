@@ -36,6 +36,13 @@ CASES = [
     (commerce.inventory_report, commerce.INVENTORY_REPORT_SQL),
     (commerce.product_funnel, commerce.PRODUCT_FUNNEL_SQL),
     (commerce.consumer_health, commerce.CONSUMER_HEALTH_SQL),
+    (commerce.fraud_alerts, commerce.FRAUD_ALERTS_SQL),
+    (commerce.alerts_by_severity, commerce.ALERTS_BY_SEVERITY_SQL),
+    (commerce.fraud_export, commerce.FRAUD_EXPORT_SQL),
+    (commerce.duplicate_alert_ids, commerce.DUPLICATE_ALERT_IDS_SQL),
+    (commerce.daily_summary, commerce.FCT_DAILY_SUMMARY_SQL),
+    (commerce.business_health, commerce.BUSINESS_HEALTH_SQL),
+    (commerce.negative_ratio_days, commerce.NEGATIVE_RATIO_DAYS_SQL),
 ]
 
 

@@ -379,3 +379,72 @@ SELECT consumer_group, count(*) AS processed, count(*) FILTER (WHERE NOT ok) AS
        count(*) FILTER (WHERE NOT ok) = 0 AS healthy
 FROM c GROUP BY consumer_group
 """
+
+_ALERT_EVENTS = _JSON_OBJECTS + """,
+p AS (SELECT "partition", "offset", try_cast(json_extract_string(txt, '$.timestamp') AS TIMESTAMPTZ) AS et,
+             json_extract_string(txt, '$.status') AS status, json_extract_string(txt, '$.payment_id') AS payment_id,
+             json_extract_string(txt, '$.order_id') AS order_id, json_extract_string(txt, '$.user_id') AS user_id,
+             try_cast(json_extract(txt, '$.amount') AS DECIMAL(18,2)) AS amount,
+             try_cast(json_extract(txt, '$.account_age_days') AS INTEGER) AS age
+      FROM o WHERE topic = 'shop.payments'),
+r AS (SELECT *, CASE WHEN status IN ('initiated', 'success') AND amount IS NOT NULL AND age IS NOT NULL
+                          AND user_id IS NOT NULL AND payment_id IS NOT NULL AND order_id IS NOT NULL
+                     THEN CASE WHEN amount > 50000 AND age < 7 THEN 'HIGH' WHEN amount > 200000 THEN 'MEDIUM' END
+                END AS severity
+      FROM p WHERE et IS NOT NULL AND status IS NOT NULL),
+ev AS (SELECT 'alert-' || payment_id AS alert_id, et AS raised_at,
+              CASE severity WHEN 'HIGH' THEN 'new_account_large_payment' ELSE 'very_large_payment' END AS rule,
+              severity, user_id, payment_id, order_id, amount,
+              CASE WHEN severity = 'HIGH'
+                   THEN 'account age=' || age || ' days, amount=Rs.' || format('{:,}', round_even(amount, 0)::BIGINT)
+                   ELSE 'amount=Rs.' || format('{:,}', round_even(amount, 0)::BIGINT) || ' exceeds threshold'
+              END AS detail,
+              "partition", "offset"
+       FROM r WHERE severity IS NOT NULL),
+alerts AS (SELECT alert_id, raised_at, rule, severity, user_id, payment_id, order_id, amount, detail
+           FROM (SELECT *, row_number() OVER (PARTITION BY alert_id ORDER BY raised_at, "partition", "offset") AS rn
+                 FROM ev) WHERE rn = 1)
+"""
+
+FRAUD_ALERTS_SQL = _ALERT_EVENTS + "SELECT * FROM alerts"
+
+ALERTS_BY_SEVERITY_SQL = _ALERT_EVENTS + "SELECT severity, count(*) AS alerts FROM alerts GROUP BY severity"
+
+FRAUD_EXPORT_SQL = _ALERT_EVENTS + """
+SELECT raised_at AS "timestamp", alert_id, rule, coalesce(user_id, '') AS user_id, amount FROM alerts
+"""
+
+DUPLICATE_ALERT_IDS_SQL = _ALERT_EVENTS + """
+SELECT alert_id, count(*) AS occurrences FROM ev GROUP BY alert_id HAVING count(*) > 1
+"""
+
+DAILY_SUMMARY_SQL = _ALERT_EVENTS + """,
+le AS (SELECT topic, try_cast(json_extract_string(txt, '$.timestamp') AS TIMESTAMPTZ) AS et,
+              coalesce(try_cast(json_extract(txt, '$.order_total') AS DECIMAL(18,2)), 0) AS order_total,
+              coalesce(try_cast(json_extract(txt, '$.quantity') AS INTEGER), 1) AS qty
+       FROM o WHERE topic IN ('shop.behavior', 'shop.orders')),
+days AS (SELECT CAST(to_timestamp(floor(epoch_us(et) / 10000000) * 10 + 10) AS DATE) AS event_date,
+                count(*) FILTER (WHERE topic = 'shop.behavior') AS behaviors,
+                coalesce(sum(order_total) FILTER (WHERE topic = 'shop.orders'), 0) AS gross_revenue,
+                coalesce(sum(qty) FILTER (WHERE topic = 'shop.orders'), 0) AS current_stock
+         FROM le WHERE et IS NOT NULL GROUP BY 1),
+loss AS (SELECT CAST(raised_at AS DATE) AS event_date, sum(amount) AS potential_fraud_loss, count(*) AS alert_count
+         FROM alerts GROUP BY 1),
+daily AS (SELECT d.event_date, d.behaviors, d.gross_revenue::DECIMAL(18,2) AS gross_revenue,
+                 coalesce(l.potential_fraud_loss, 0)::DECIMAL(18,2) AS potential_fraud_loss,
+                 coalesce(l.alert_count, 0) AS alert_count, d.current_stock
+          FROM days d LEFT JOIN loss l ON d.event_date = l.event_date)
+"""
+
+FCT_DAILY_SUMMARY_SQL = DAILY_SUMMARY_SQL + "SELECT * FROM daily"
+
+BUSINESS_HEALTH_SQL = DAILY_SUMMARY_SQL + """
+SELECT event_date, gross_revenue, potential_fraud_loss, (gross_revenue - potential_fraud_loss)::DECIMAL(18,2)
+         AS net_revenue, alert_count, current_stock,
+       CASE WHEN behaviors <> 0 THEN round(current_stock::DOUBLE / behaviors, 2) END AS stock_to_behavior_ratio
+FROM daily
+"""
+
+NEGATIVE_RATIO_DAYS_SQL = "SELECT event_date, stock_to_behavior_ratio FROM (" + BUSINESS_HEALTH_SQL + """
+) WHERE stock_to_behavior_ratio < 0
+"""
