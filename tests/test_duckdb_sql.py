@@ -43,6 +43,12 @@ CASES = [
     (commerce.daily_summary, commerce.FCT_DAILY_SUMMARY_SQL),
     (commerce.business_health, commerce.BUSINESS_HEALTH_SQL),
     (commerce.negative_ratio_days, commerce.NEGATIVE_RATIO_DAYS_SQL),
+    (commerce.alert_feed, commerce.ALERT_FEED_SQL),
+    (commerce.latest_alerts, commerce.LATEST_ALERTS_SQL),
+    (commerce.recent_alerts, commerce.RECENT_ALERTS_SQL),
+    (commerce.user_activity_profile, commerce.USER_ACTIVITY_PROFILE_SQL),
+    (commerce.analytics_export, commerce.ANALYTICS_EXPORT_SQL),
+    (commerce.inventory_export, commerce.INVENTORY_EXPORT_SQL),
 ]
 
 

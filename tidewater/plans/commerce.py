@@ -448,3 +448,57 @@ FROM daily
 NEGATIVE_RATIO_DAYS_SQL = "SELECT event_date, stock_to_behavior_ratio FROM (" + BUSINESS_HEALTH_SQL + """
 ) WHERE stock_to_behavior_ratio < 0
 """
+
+ALERT_FEED_SQL = _ALERT_EVENTS + """
+SELECT alert_id, raised_at, strftime(raised_at, '%H:%M:%S') AS "time",
+       CASE severity WHEN 'HIGH' THEN '🔴' WHEN 'MEDIUM' THEN '🟠' WHEN 'LOW' THEN '🟡' ELSE '⚪' END || ' ' || severity
+         AS severity_label,
+       rule, user_id, 'Rs.' || format('{:,}', round_even(amount, 0)::BIGINT) AS amount_text
+FROM alerts
+"""
+
+LATEST_ALERTS_SQL = _ALERT_EVENTS + """
+SELECT * FROM alerts ORDER BY raised_at DESC, alert_id LIMIT 100
+"""
+
+RECENT_ALERTS_SQL = _ALERT_EVENTS + """
+SELECT window_start, rank, alert_id, raised_at, severity, rule, amount FROM (
+  SELECT *, to_timestamp(floor(epoch_us(raised_at) / 10000000) * 10) AS window_start,
+         row_number() OVER (PARTITION BY floor(epoch_us(raised_at) / 10000000)
+                            ORDER BY raised_at DESC, alert_id) AS rank
+  FROM alerts) WHERE rank <= 3
+"""
+
+USER_ACTIVITY_PROFILE_SQL = _ALERT_EVENTS + """,
+u AS (SELECT topic, json_extract_string(txt, '$.user_id') AS user_id
+      FROM o WHERE try_cast(json_extract_string(txt, '$.timestamp') AS TIMESTAMPTZ) IS NOT NULL),
+per AS (SELECT user_id, count(*) FILTER (WHERE topic = 'shop.behavior') AS behavior_events,
+               count(*) FILTER (WHERE topic = 'shop.orders') AS order_events,
+               count(*) FILTER (WHERE topic = 'shop.payments') AS payments
+        FROM u WHERE user_id IS NOT NULL GROUP BY user_id),
+a AS (SELECT user_id, count(*) AS alerts FROM alerts GROUP BY user_id)
+SELECT per.user_id, behavior_events, order_events, payments, coalesce(a.alerts, 0) AS alerts,
+       (behavior_events + order_events + payments)::DOUBLE / (SELECT count(*) FROM u WHERE user_id IS NOT NULL)
+         AS share
+FROM per LEFT JOIN a ON per.user_id = a.user_id
+"""
+
+_LENIENT = _JSON_OBJECTS + """,
+le AS (SELECT topic, try_cast(json_extract_string(txt, '$.timestamp') AS TIMESTAMPTZ) AS et,
+              coalesce(try_cast(json_extract(txt, '$.order_total') AS DECIMAL(18,2)), 0) AS order_total,
+              coalesce(try_cast(json_extract(txt, '$.quantity') AS INTEGER), 1) AS qty
+       FROM o WHERE topic IN ('shop.behavior', 'shop.orders')),
+w AS (SELECT *, to_timestamp(floor(epoch_us(et) / 10000000) * 10 + 10) AS window_end FROM le WHERE et IS NOT NULL)
+"""
+
+ANALYTICS_EXPORT_SQL = _LENIENT + """
+SELECT window_end AS "timestamp", count(*) FILTER (WHERE topic = 'shop.behavior') AS behavior_events,
+       count(*) FILTER (WHERE topic = 'shop.orders') AS order_events,
+       coalesce(sum(order_total) FILTER (WHERE topic = 'shop.orders'), 0)::DECIMAL(18,2) AS total_revenue
+FROM w GROUP BY window_end
+"""
+
+INVENTORY_EXPORT_SQL = _LENIENT + """
+SELECT window_end AS "timestamp", count(*) AS orders, sum(qty) AS units
+FROM w WHERE topic = 'shop.orders' GROUP BY window_end
+"""
