@@ -49,6 +49,11 @@ CASES = [
     (commerce.user_activity_profile, commerce.USER_ACTIVITY_PROFILE_SQL),
     (commerce.analytics_export, commerce.ANALYTICS_EXPORT_SQL),
     (commerce.inventory_export, commerce.INVENTORY_EXPORT_SQL),
+    (commerce.behavior_breakdown, commerce.BEHAVIOR_BREAKDOWN_SQL),
+    (commerce.top_behavior, commerce.TOP_BEHAVIOR_SQL),
+    (commerce.analytics_summary, commerce.ANALYTICS_SUMMARY_ROWS_SQL),
+    (commerce.top_product_frequency, commerce.TOP_PRODUCT_FREQUENCY_SQL),
+    (commerce.order_status_share, commerce.ORDER_STATUS_SHARE_SQL),
 ]
 
 

@@ -502,3 +502,70 @@ INVENTORY_EXPORT_SQL = _LENIENT + """
 SELECT window_end AS "timestamp", count(*) AS orders, sum(qty) AS units
 FROM w WHERE topic = 'shop.orders' GROUP BY window_end
 """
+
+_ANALYTICS_EVENTS = _JSON_OBJECTS + """,
+e AS (SELECT topic, try_cast(json_extract_string(txt, '$.timestamp') AS TIMESTAMPTZ) AS et,
+             json_extract_string(txt, '$.action') AS action, json_extract_string(txt, '$.product_id') AS product_id,
+             json_extract_string(txt, '$.category') AS category, json_extract_string(txt, '$.device') AS device,
+             json_extract_string(txt, '$.country') AS country, json_extract_string(txt, '$.status') AS status,
+             try_cast(json_extract(txt, '$.order_total') AS DECIMAL(18,2)) AS order_total
+      FROM o WHERE topic IN ('shop.behavior', 'shop.orders')),
+v AS (SELECT *, to_timestamp(floor(epoch_us(et) / 10000000) * 10) AS ws FROM e
+      WHERE et IS NOT NULL AND (
+        (topic = 'shop.behavior' AND action IS NOT NULL AND product_id IS NOT NULL AND category IS NOT NULL
+         AND device IS NOT NULL AND country IS NOT NULL)
+        OR (topic = 'shop.orders' AND status IS NOT NULL AND order_total IS NOT NULL))),
+b AS (SELECT * FROM v WHERE topic = 'shop.behavior'),
+dk AS (SELECT ws, 'total' AS dimension, 'all' AS key FROM b
+       UNION ALL SELECT ws, 'action', action FROM b
+       UNION ALL SELECT ws, 'product', product_id FROM b
+       UNION ALL SELECT ws, 'category', category FROM b
+       UNION ALL SELECT ws, 'device', device FROM b
+       UNION ALL SELECT ws, 'country', country FROM b),
+counts AS (SELECT ws, dimension, key, count(*) AS n FROM dk GROUP BY ws, dimension, key),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY ws, dimension ORDER BY n DESC, key) AS rk FROM counts)
+"""
+
+BEHAVIOR_BREAKDOWN_SQL = _ANALYTICS_EVENTS + """
+SELECT ws AS window_start, ws + INTERVAL 10 SECOND AS window_end, dimension, key, n FROM counts
+"""
+
+TOP_BEHAVIOR_SQL = _ANALYTICS_EVENTS + """
+SELECT ws AS window_start, ws + INTERVAL 10 SECOND AS window_end, dimension, rk AS rank, key, n FROM ranked
+WHERE (dimension = 'product' AND rk <= 5) OR (dimension IN ('category', 'country') AND rk <= 3)
+"""
+
+ANALYTICS_SUMMARY_SQL = _ANALYTICS_EVENTS + """,
+lead AS (SELECT ws, max(key) FILTER (WHERE dimension = 'action') AS top_action,
+                max(key) FILTER (WHERE dimension = 'product') AS top_product,
+                max(key) FILTER (WHERE dimension = 'category') AS top_category
+         FROM ranked WHERE rk = 1 GROUP BY ws),
+per AS (SELECT ws, count(*) FILTER (WHERE topic = 'shop.behavior') AS behavior_events,
+               count(*) FILTER (WHERE topic = 'shop.orders') AS order_events,
+               coalesce(sum(order_total) FILTER (WHERE topic = 'shop.orders'), 0) AS revenue,
+               count(*) FILTER (WHERE topic = 'shop.orders' AND status = 'placed') AS orders_placed,
+               count(*) FILTER (WHERE topic = 'shop.orders' AND status = 'delivered') AS orders_delivered,
+               count(*) FILTER (WHERE topic = 'shop.orders' AND status = 'cancelled') AS orders_cancelled
+        FROM v GROUP BY ws),
+summary AS (
+  SELECT per.ws + INTERVAL 10 SECOND AS "timestamp", behavior_events, coalesce(top_action, 'none') AS top_action,
+         coalesce(top_product, 'none') AS top_product, coalesce(top_category, 'none') AS top_category,
+         order_events, CASE WHEN order_events > 0 THEN revenue::DOUBLE / order_events ELSE 0.0 END AS avg_order_value,
+         revenue::DECIMAL(18,2) AS total_revenue, orders_placed, orders_delivered, orders_cancelled
+  FROM per LEFT JOIN lead ON per.ws = lead.ws)
+"""
+
+ANALYTICS_SUMMARY_ROWS_SQL = ANALYTICS_SUMMARY_SQL + "SELECT * FROM summary"
+
+TOP_PRODUCT_FREQUENCY_SQL = ANALYTICS_SUMMARY_SQL + """
+SELECT top_product AS product, count(*) AS windows_as_top FROM summary GROUP BY top_product
+ORDER BY windows_as_top DESC, product LIMIT 10
+"""
+
+ORDER_STATUS_SHARE_SQL = ANALYTICS_SUMMARY_SQL + """,
+status_totals AS (SELECT coalesce(sum(orders_placed), 0) AS p, coalesce(sum(orders_delivered), 0) AS d,
+                         coalesce(sum(orders_cancelled), 0) AS c FROM summary)
+SELECT 'placed' AS status, p AS orders, p::DOUBLE / nullif(p + d + c, 0) AS share FROM status_totals
+UNION ALL SELECT 'delivered', d, d::DOUBLE / nullif(p + d + c, 0) FROM status_totals
+UNION ALL SELECT 'cancelled', c, c::DOUBLE / nullif(p + d + c, 0) FROM status_totals
+"""
