@@ -54,6 +54,11 @@ CASES = [
     (commerce.analytics_summary, commerce.ANALYTICS_SUMMARY_ROWS_SQL),
     (commerce.top_product_frequency, commerce.TOP_PRODUCT_FREQUENCY_SQL),
     (commerce.order_status_share, commerce.ORDER_STATUS_SHARE_SQL),
+    (commerce.inventory_breakdown, commerce.INVENTORY_BREAKDOWN_SQL),
+    (commerce.top_inventory, commerce.TOP_INVENTORY_SQL),
+    (commerce.inventory_summary, commerce.INVENTORY_SUMMARY_ROWS_SQL),
+    (commerce.inventory_totals, commerce.INVENTORY_TOTALS_SQL),
+    (commerce.busiest_warehouse_frequency, commerce.BUSIEST_WAREHOUSE_FREQUENCY_SQL),
 ]
 
 

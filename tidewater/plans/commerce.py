@@ -569,3 +569,68 @@ SELECT 'placed' AS status, p AS orders, p::DOUBLE / nullif(p + d + c, 0) AS shar
 UNION ALL SELECT 'delivered', d, d::DOUBLE / nullif(p + d + c, 0) FROM status_totals
 UNION ALL SELECT 'cancelled', c, c::DOUBLE / nullif(p + d + c, 0) FROM status_totals
 """
+
+_INVENTORY_EVENTS = _JSON_OBJECTS + """,
+e AS (SELECT try_cast(json_extract_string(txt, '$.timestamp') AS TIMESTAMPTZ) AS et,
+             json_extract_string(txt, '$.status') AS status, try_cast(json_extract(txt, '$.quantity') AS INTEGER) AS qty,
+             json_extract_string(txt, '$.product_id') AS product_id, json_extract_string(txt, '$.category') AS category,
+             json_extract_string(txt, '$.warehouse_id') AS warehouse_id
+      FROM o WHERE topic = 'shop.orders'),
+v AS (SELECT *, to_timestamp(floor(epoch_us(et) / 10000000) * 10) AS ws FROM e
+      WHERE et IS NOT NULL AND status IS NOT NULL AND qty IS NOT NULL AND product_id IS NOT NULL
+        AND category IS NOT NULL AND warehouse_id IS NOT NULL),
+dk AS (SELECT ws, 'status' AS dimension, status AS key, qty FROM v
+       UNION ALL SELECT ws, 'warehouse', warehouse_id, qty FROM v
+       UNION ALL SELECT ws, 'product', product_id, qty FROM v
+       UNION ALL SELECT ws, 'category', category, qty FROM v),
+counts AS (SELECT ws, dimension, key, count(*) AS n, sum(qty) AS units FROM dk GROUP BY ws, dimension, key),
+by_units AS (SELECT *, row_number() OVER (PARTITION BY ws, dimension ORDER BY units DESC, key) AS rk FROM counts),
+by_events AS (SELECT *, row_number() OVER (PARTITION BY ws, dimension ORDER BY n DESC, key) AS rk FROM counts)
+"""
+
+INVENTORY_BREAKDOWN_SQL = _INVENTORY_EVENTS + """
+SELECT ws AS window_start, ws + INTERVAL 10 SECOND AS window_end, dimension, key, n,
+       CASE WHEN dimension IN ('product', 'category') THEN units END AS units
+FROM counts
+"""
+
+TOP_INVENTORY_SQL = _INVENTORY_EVENTS + """
+SELECT ws AS window_start, ws + INTERVAL 10 SECOND AS window_end, dimension, rk AS rank, key, units FROM by_units
+WHERE (dimension = 'product' AND rk <= 5) OR (dimension = 'category' AND rk <= 3)
+"""
+
+INVENTORY_SUMMARY_SQL = _INVENTORY_EVENTS + """,
+per AS (SELECT ws, count(*) AS order_events,
+               coalesce(sum(qty) FILTER (WHERE status = 'placed'), 0) AS units_ordered,
+               coalesce(sum(qty) FILTER (WHERE status = 'delivered'), 0) AS units_delivered,
+               coalesce(sum(qty) FILTER (WHERE status = 'cancelled'), 0) AS units_cancelled,
+               count(*) FILTER (WHERE status = 'placed') AS orders_placed,
+               count(*) FILTER (WHERE status = 'delivered') AS orders_delivered,
+               count(*) FILTER (WHERE status = 'cancelled') AS orders_cancelled
+        FROM v GROUP BY ws),
+lead AS (SELECT ws,
+                max(key) FILTER (WHERE dimension = 'product') AS top_product,
+                max(key) FILTER (WHERE dimension = 'category') AS top_category
+         FROM by_units WHERE rk = 1 GROUP BY ws),
+wh AS (SELECT ws, max(key) AS top_warehouse FROM by_events WHERE rk = 1 AND dimension = 'warehouse' GROUP BY ws),
+summary AS (
+  SELECT per.ws + INTERVAL 10 SECOND AS "timestamp", order_events, units_ordered, units_delivered, units_cancelled,
+         CASE WHEN units_ordered <> 0
+              THEN round((units_delivered::DECIMAL(38,10) / units_ordered) * 100, 1)::DOUBLE ELSE 0.0 END
+           AS fulfillment_rate,
+         top_warehouse, top_product, top_category, orders_placed, orders_delivered, orders_cancelled
+  FROM per JOIN lead ON per.ws = lead.ws JOIN wh ON per.ws = wh.ws)
+"""
+
+INVENTORY_SUMMARY_ROWS_SQL = INVENTORY_SUMMARY_SQL + "SELECT * FROM summary"
+
+INVENTORY_TOTALS_SQL = INVENTORY_SUMMARY_SQL + """
+SELECT coalesce(sum(units_ordered), 0) AS units_ordered, coalesce(sum(units_delivered), 0) AS units_delivered,
+       coalesce(sum(units_cancelled), 0) AS units_cancelled
+FROM summary
+"""
+
+BUSIEST_WAREHOUSE_FREQUENCY_SQL = INVENTORY_SUMMARY_SQL + """
+SELECT top_warehouse AS warehouse, count(*) AS times_busiest FROM summary GROUP BY top_warehouse
+ORDER BY times_busiest DESC, warehouse LIMIT 10
+"""
