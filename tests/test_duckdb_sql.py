@@ -59,6 +59,8 @@ CASES = [
     (commerce.inventory_summary, commerce.INVENTORY_SUMMARY_ROWS_SQL),
     (commerce.inventory_totals, commerce.INVENTORY_TOTALS_SQL),
     (commerce.busiest_warehouse_frequency, commerce.BUSIEST_WAREHOUSE_FREQUENCY_SQL),
+    (commerce.window_leaders, commerce.WINDOW_LEADERS_SQL),
+    (commerce.fraud_report, commerce.FRAUD_REPORT_SQL),
 ]
 
 

@@ -634,3 +634,59 @@ BUSIEST_WAREHOUSE_FREQUENCY_SQL = INVENTORY_SUMMARY_SQL + """
 SELECT top_warehouse AS warehouse, count(*) AS times_busiest FROM summary GROUP BY top_warehouse
 ORDER BY times_busiest DESC, warehouse LIMIT 10
 """
+
+WINDOW_LEADERS_SQL = _JSON_OBJECTS + """,
+e AS (SELECT topic, try_cast(json_extract_string(txt, '$.timestamp') AS TIMESTAMPTZ) AS et,
+             json_extract_string(txt, '$.action') AS action, json_extract_string(txt, '$.product_id') AS product_id,
+             json_extract_string(txt, '$.category') AS category, json_extract_string(txt, '$.device') AS device,
+             json_extract_string(txt, '$.country') AS country, json_extract_string(txt, '$.status') AS status,
+             try_cast(json_extract(txt, '$.quantity') AS INTEGER) AS qty,
+             json_extract_string(txt, '$.warehouse_id') AS warehouse_id
+      FROM o WHERE topic IN ('shop.behavior', 'shop.orders')),
+v AS (SELECT *, to_timestamp(floor(epoch_us(et) / 10000000) * 10) AS ws FROM e
+      WHERE et IS NOT NULL AND product_id IS NOT NULL AND category IS NOT NULL AND (
+        (topic = 'shop.behavior' AND action IS NOT NULL AND device IS NOT NULL AND country IS NOT NULL)
+        OR (topic = 'shop.orders' AND status IS NOT NULL AND qty IS NOT NULL AND warehouse_id IS NOT NULL))),
+dk AS (SELECT ws, 'action' AS dimension, action AS key, 1 AS m FROM v WHERE topic = 'shop.behavior'
+       UNION ALL SELECT ws, 'product', product_id, 1 FROM v WHERE topic = 'shop.behavior'
+       UNION ALL SELECT ws, 'category', category, 1 FROM v WHERE topic = 'shop.behavior'
+       UNION ALL SELECT ws, 'warehouse', warehouse_id, 1 FROM v WHERE topic = 'shop.orders'
+       UNION ALL SELECT ws, 'unit_product', product_id, qty FROM v WHERE topic = 'shop.orders'),
+counts AS (SELECT ws, dimension, key, sum(m) AS n FROM dk GROUP BY ws, dimension, key),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ws, dimension ORDER BY n DESC, key) AS rk
+                        FROM counts) WHERE rk = 1),
+windows AS (SELECT DISTINCT ws FROM v)
+SELECT w.ws AS window_start,
+       max(key) FILTER (WHERE dimension = 'action') AS top_action,
+       max(n) FILTER (WHERE dimension = 'action') AS top_action_n,
+       max(key) FILTER (WHERE dimension = 'product') AS top_product,
+       max(n) FILTER (WHERE dimension = 'product') AS top_product_n,
+       max(key) FILTER (WHERE dimension = 'category') AS top_category,
+       max(n) FILTER (WHERE dimension = 'category') AS top_category_n,
+       max(key) FILTER (WHERE dimension = 'warehouse') AS busiest_warehouse,
+       max(n) FILTER (WHERE dimension = 'warehouse') AS busiest_warehouse_n,
+       max(key) FILTER (WHERE dimension = 'unit_product') AS top_unit_product,
+       max(n) FILTER (WHERE dimension = 'unit_product') AS top_unit_product_units
+FROM windows w LEFT JOIN best b ON w.ws = b.ws GROUP BY w.ws
+"""
+
+FRAUD_REPORT_SQL = _ALERT_EVENTS + """,
+fe AS (SELECT topic, "partition", "offset", try_cast(json_extract_string(txt, '$.timestamp') AS TIMESTAMPTZ) AS et,
+              json_extract_string(txt, '$.status') AS status
+       FROM o WHERE topic IN ('shop.payments', 'shop.orders')),
+fv AS (SELECT fe.*, to_timestamp(floor(epoch_us(et) / 10000000) * 10) AS ws, ev.alert_id
+       FROM fe LEFT JOIN ev ON fe.topic = 'shop.payments' AND fe."partition" = ev."partition"
+                            AND fe."offset" = ev."offset"
+       WHERE et IS NOT NULL AND status IS NOT NULL)
+SELECT ws AS window_start, ws + INTERVAL 10 SECOND AS window_end,
+       count(*) FILTER (WHERE topic = 'shop.payments') AS payments,
+       count(*) FILTER (WHERE topic = 'shop.payments' AND status = 'initiated') AS initiated,
+       count(*) FILTER (WHERE topic = 'shop.payments' AND status = 'success') AS success,
+       count(*) FILTER (WHERE topic = 'shop.payments' AND status = 'failed') AS failed,
+       count(*) FILTER (WHERE topic = 'shop.payments' AND status = 'refunded') AS refunded,
+       count(alert_id) AS alerts_raised,
+       coalesce(list_sort(list(DISTINCT alert_id) FILTER (WHERE alert_id IS NOT NULL)), []) AS alert_ids,
+       count(*) FILTER (WHERE topic = 'shop.orders') AS order_events,
+       count(*) FILTER (WHERE topic = 'shop.orders' AND status = 'cancelled') AS cancelled_orders
+FROM fv GROUP BY ws
+"""
