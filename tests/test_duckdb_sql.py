@@ -61,6 +61,7 @@ CASES = [
     (commerce.busiest_warehouse_frequency, commerce.BUSIEST_WAREHOUSE_FREQUENCY_SQL),
     (commerce.window_leaders, commerce.WINDOW_LEADERS_SQL),
     (commerce.fraud_report, commerce.FRAUD_REPORT_SQL),
+    (commerce.filled_analytics_summary, commerce.FILLED_ANALYTICS_SUMMARY_SQL),
 ]
 
 

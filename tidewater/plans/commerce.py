@@ -690,3 +690,14 @@ SELECT ws AS window_start, ws + INTERVAL 10 SECOND AS window_end,
        count(*) FILTER (WHERE topic = 'shop.orders' AND status = 'cancelled') AS cancelled_orders
 FROM fv GROUP BY ws
 """
+
+FILLED_ANALYTICS_SUMMARY_SQL = ANALYTICS_SUMMARY_SQL + """,
+bounds AS (SELECT min("timestamp") AS lo, max("timestamp") AS hi FROM summary),
+spine AS (SELECT unnest(generate_series(lo, hi, INTERVAL 10 SECOND)) AS "timestamp" FROM bounds)
+SELECT sp."timestamp", coalesce(behavior_events, 0) AS behavior_events, coalesce(top_action, 'none') AS top_action,
+       coalesce(top_product, 'none') AS top_product, coalesce(top_category, 'none') AS top_category,
+       coalesce(order_events, 0) AS order_events, coalesce(avg_order_value, 0.0) AS avg_order_value,
+       coalesce(total_revenue, 0)::DECIMAL(18,2) AS total_revenue, coalesce(orders_placed, 0) AS orders_placed,
+       coalesce(orders_delivered, 0) AS orders_delivered, coalesce(orders_cancelled, 0) AS orders_cancelled
+FROM spine sp LEFT JOIN summary su ON sp."timestamp" = su."timestamp"
+"""
