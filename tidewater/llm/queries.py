@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.bpe import with_tokens
 from tidewater.llm.exact_dedup import exact_duplicates
 from tidewater.llm.fingerprints import compare_with_next
+from tidewater.llm.frames import saved
 from tidewater.llm.html_text import with_main_text
 from tidewater.llm.mixing import mix_sources
 from tidewater.llm.quality import with_quality
@@ -97,12 +98,17 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Archive every page, read the archives back and assemble the captures."""
     path = scratch_path(spark, "archives")
     write_archives(read_table(spark, root, "pages"), path)
-    captures = assemble_captures(read_records(spark, path)).select(
+    # Archives are parsed once; sizes and digests were taken from the payloads then.
+    records = saved(read_records(spark, path).drop("payload")).withColumn("payload", F.lit(None).cast("binary"))
+    captures = assemble_captures(records).select(
         "record_id", F.element_at(F.col("metadata")[0]["fields"], "key").cast("long").alias("page_id"), F.col("response.record_type").alias("record_type"),
-        F.col("response.refers_to").alias("first_record"), F.col("response.payload_bytes").alias("own_bytes"), F.col("response.payload_digest").alias("payload_digest"),
+        # A response refers to itself here, so that responses don't meet under one null key.
+        F.coalesce("response.refers_to", "record_id").alias("first_record"), F.col("response.payload_bytes").alias("own_bytes"), F.col("response.payload_digest").alias("payload_digest"),
+    )
+    firsts = saved(captures.where("record_type = 'response'").groupBy(F.col("record_id").alias("first_record")).agg(F.min("page_id").alias("first_id"), F.min("own_bytes").alias("first_bytes")))
+    return captures.join(firsts, "first_record", "left").select(
+        "page_id", F.coalesce("own_bytes", "first_bytes").alias("payload_bytes"), "payload_digest", "record_type", F.when(F.col("record_type") == "revisit", F.col("first_id")).alias("refers_to")
     )
-    firsts = captures.where("record_type = 'response'").groupBy(F.col("record_id").alias("first_record")).agg(F.min("page_id").alias("refers_to"), F.min("own_bytes").alias("first_bytes"))
-    return captures.join(firsts, "first_record", "left").select("page_id", F.coalesce("own_bytes", "first_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")
 
 
 def exact_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
