@@ -5,8 +5,8 @@ import pytest
 from rows import documents, empty
 
 from tidewater.llm.bpe import encode_texts, with_tokens
-from tidewater.llm.token_counts import batches_by_bytes, count_tokens, with_token_count
-from tidewater.llm.tokenizing import load_tokenizer, read_definition, remembered
+from tidewater.llm.token_counts import count_tokens, with_token_count
+from tidewater.llm.tokenizing import batches_by_bytes, load_tokenizer, read_definition, remembered
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 # Made-up texts full of what tokenizers treat in their own way.

@@ -8,7 +8,7 @@ then the joins anew, in windows that grow until their ends agree with either hal
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.tokenizing import REMEMBERED, UNITS, load_tokenizer, read_definition, remembered
+from tidewater.llm.tokenizing import REMEMBERED, UNITS, batches_by_bytes, load_tokenizer, read_definition, remembered
 
 # An unsplit run with more characters than this is halved.
 LEAF_CHARS = 256
@@ -83,20 +83,20 @@ def encode_long(tokenizer, texts: list[str], leaf: int = LEAF_CHARS) -> list[lis
     return [own[0].ids for own in parts]
 
 
-def encode_texts(texts: Iterable[str | None], definition: str, leaf: int = LEAF_CHARS) -> list[np.ndarray]:
+def encode_texts(texts: Iterable[str | None], definition: str, leaf: int = LEAF_CHARS) -> Iterator[np.ndarray]:
     """The token ids of each text, as the tokenizer gives them for the whole text."""
     tokenizer, known = load_tokenizer(definition), remembered("ids", definition)
-    if len(known) > REMEMBERED:
-        known.clear()
-    units = [UNITS.findall(text or "") for text in texts]
-    new = set().union(*units).difference(known)
-    short, long = [u for u in new if len(u) <= leaf], [u for u in new if len(u) > leaf]
-    for start in range(0, len(short), 50_000):
-        batch = short[start : start + 50_000]
-        known.update((unit, tuple(e.ids)) for unit, e in zip(batch, tokenizer.encode_batch_fast(batch, add_special_tokens=False), strict=True))
-    rare = dict(zip(long, encode_long(tokenizer, long, leaf), strict=True)) if long else {}
-    get = lambda unit: rare[unit] if len(unit) > leaf else known[unit]
-    return [np.fromiter(chain.from_iterable(map(get if rare else known.__getitem__, own)), dtype=np.int32) for own in units]
+    for batch in batches_by_bytes(texts):
+        if len(known) > REMEMBERED:
+            known.clear()
+        units = [UNITS.findall(text) for text in batch]
+        new = set().union(*units).difference(known)
+        short, long = [u for u in new if len(u) <= leaf], [u for u in new if len(u) > leaf]
+        known.update((unit, tuple(e.ids)) for unit, e in zip(short, tokenizer.encode_batch_fast(short, add_special_tokens=False), strict=True))
+        rare = dict(zip(long, encode_long(tokenizer, long, leaf), strict=True)) if long else {}
+        find = (lambda unit, rare=rare: rare[unit] if unit in rare else known[unit]) if rare else known.__getitem__
+        for own in units:
+            yield np.fromiter(chain.from_iterable(map(find, own)), dtype=np.int32)
 
 
 def with_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
@@ -111,7 +111,7 @@ def with_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text") -> Dat
 
     @F.pandas_udf("token_ids array<int>, decoded string")
     def encode(texts: pd.Series) -> pd.DataFrame:
-        ids, tokenizer = encode_texts(texts, definition), load_tokenizer(definition)
+        ids, tokenizer = list(encode_texts(texts, definition)), load_tokenizer(definition)
         return pd.DataFrame({"token_ids": ids, "decoded": [tokenizer.decode(own.tolist(), skip_special_tokens=False) for own in ids]})
 
     return docs.withColumn("encoded_text", encode(F.col(text))).withColumns({"token_ids": F.col("encoded_text.token_ids"), "decoded": F.col("encoded_text.decoded")}).drop("encoded_text")

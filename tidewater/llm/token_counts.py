@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
@@ -10,40 +10,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tidewater.llm.tokenizing import REMEMBERED, UNITS, load_tokenizer, read_definition, remembered
-
-# Texts are encoded in batches of about this many bytes.
-BATCH_BYTES = 1 << 20
-
-
-def batches_by_bytes(units: Iterable[str], limit: int = BATCH_BYTES) -> Iterator[list[str]]:
-    """Cut a series of texts into batches of about ``limit`` bytes; a longer one stands alone."""
-    batch, size = [], 0
-    for unit in units:
-        length = len(unit.encode())
-        if batch and size + length > limit:
-            yield batch
-            batch, size = [], 0
-        batch.append(unit)
-        size += length
-    if batch:
-        yield batch
+from tidewater.llm.tokenizing import REMEMBERED, UNITS, batches_by_bytes, load_tokenizer, read_definition, remembered
 
 
 def count_tokens(texts: Iterable[str | None], definition: str) -> np.ndarray:
     """The number of tokens of each text.
 
-    Texts are split where white space follows another character, and each different unit
-    is encoded once.
+    Texts are taken in batches of about equal bytes and split where white space follows
+    another character; each different unit is encoded once.
     """
-    known = remembered("counts", definition)
-    if len(known) > REMEMBERED:
-        known.clear()
-    units = [UNITS.findall(text or "") for text in texts]
-    tokenizer = load_tokenizer(definition)
-    for batch in batches_by_bytes(set().union(*units).difference(known)):
-        known.update(zip(batch, map(len, tokenizer.encode_batch_fast(batch, add_special_tokens=False)), strict=True))
-    return np.array([sum(map(known.__getitem__, own)) for own in units], dtype=np.int64)
+    known, tokenizer, counts = remembered("counts", definition), load_tokenizer(definition), []
+    for batch in batches_by_bytes(texts):
+        if len(known) > REMEMBERED:
+            known.clear()
+        units = [UNITS.findall(text) for text in batch]
+        new = list(set().union(*units).difference(known))
+        known.update(zip(new, map(len, tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
+        counts += [sum(map(known.__getitem__, own)) for own in units]
+    return np.array(counts, dtype=np.int64)
 
 
 def with_token_count(docs: DataFrame, tokenizer_path: str, text: str = "text", name: str = "n_tokens") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 # White space as Unicode defines it.  Python's \s also has U+001C to U+001F, which
@@ -15,7 +16,10 @@ SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 UNITS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 # Units whose tokens a worker remembers; it starts afresh beyond that.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 19
+
+# Texts are worked through in batches of about this many bytes.
+BATCH_BYTES = 1 << 21
 
 
 def read_definition(tokenizer_path: str) -> str:
@@ -39,3 +43,19 @@ def load_tokenizer(definition: str):
 def remembered(use: str, definition: str) -> dict:
     """What this worker already knows about units under a tokenizer."""
     return {}
+
+
+def batches_by_bytes(texts: Iterable[str | None], limit: int = BATCH_BYTES) -> Iterator[list[str]]:
+    """Cut a series of texts into batches of about ``limit`` bytes; null becomes an empty
+    text, and one beyond the limit stands alone."""
+    batch, size = [], 0
+    for text in texts:
+        text = text or ""
+        length = len(text.encode())
+        if batch and size + length > limit:
+            yield batch
+            batch, size = [], 0
+        batch.append(text)
+        size += length
+    if batch:
+        yield batch
