@@ -10,14 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.tokenizing import REMEMBERED, UNITS, batches_by_bytes, load_tokenizer, read_definition, remembered
+from tidewater.llm.tokenizing import REMEMBERED, UNITS, batches_by_bytes, library_threads, load_tokenizer, read_definition, remembered
 
 # An unsplit run with more characters than this is halved.
 LEAF_CHARS = 256
@@ -38,8 +37,8 @@ class _Part:
 
 
 def _encode_parts(tokenizer, texts: list[str], starts: list[int]) -> list[_Part]:
-    # The library encodes the texts of a batch in parallel.
-    found = tokenizer.encode_batch(texts, add_special_tokens=False)
+    with library_threads():
+        found = tokenizer.encode_batch(texts, add_special_tokens=False)
     return [_Part(at, at + len(t), e.ids, [(i + at, j + at) for i, j in e.offsets]) for t, e, at in zip(texts, found, starts, strict=True)]
 
 
@@ -92,11 +91,13 @@ def encode_texts(texts: Iterable[str | None], definition: str, leaf: int = LEAF_
         units = [UNITS.findall(text) for text in batch]
         new = set().union(*units).difference(known)
         short, long = [u for u in new if len(u) <= leaf], [u for u in new if len(u) > leaf]
-        known.update((unit, tuple(e.ids)) for unit, e in zip(short, tokenizer.encode_batch_fast(short, add_special_tokens=False), strict=True))
-        rare = dict(zip(long, encode_long(tokenizer, long, leaf), strict=True)) if long else {}
+        # Tokens are kept as bytes, which take little room and are joined fast.
+        packed = lambda ids: np.array(ids, np.int32).tobytes()
+        known.update((unit, packed(e.ids)) for unit, e in zip(short, tokenizer.encode_batch_fast(short, add_special_tokens=False), strict=True))
+        rare = {unit: packed(ids) for unit, ids in zip(long, encode_long(tokenizer, long, leaf), strict=True)} if long else {}
         find = (lambda unit, rare=rare: rare[unit] if unit in rare else known[unit]) if rare else known.__getitem__
         for own in units:
-            yield np.fromiter(chain.from_iterable(map(find, own)), dtype=np.int32)
+            yield np.frombuffer(b"".join(map(find, own)), np.int32)
 
 
 def with_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
@@ -110,8 +111,12 @@ def with_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text") -> Dat
     definition = read_definition(tokenizer_path)
 
     @F.pandas_udf("token_ids array<int>, decoded string")
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        ids, tokenizer = list(encode_texts(texts, definition)), load_tokenizer(definition)
-        return pd.DataFrame({"token_ids": ids, "decoded": [tokenizer.decode(own.tolist(), skip_special_tokens=False) for own in ids]})
+    def encode(columns: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        # Results go back in small batches, so that a worker never holds those of many texts.
+        tokenizer = load_tokenizer(definition)
+        for texts in columns:
+            for batch in batches_by_bytes(texts):
+                ids = list(encode_texts(batch, definition))
+                yield pd.DataFrame({"token_ids": ids, "decoded": [tokenizer.decode(own.tolist(), skip_special_tokens=False) for own in ids]})
 
     return docs.withColumn("encoded_text", encode(F.col(text))).withColumns({"token_ids": F.col("encoded_text.token_ids"), "decoded": F.col("encoded_text.decoded")}).drop("encoded_text")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 # White space as Unicode defines it.  Python's \s also has U+001C to U+001F, which
@@ -16,7 +18,7 @@ SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 UNITS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 # Units whose tokens a worker remembers; it starts afresh beyond that.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 20
 
 # Texts are worked through in batches of about this many bytes.
 BATCH_BYTES = 1 << 21
@@ -30,15 +32,29 @@ def read_definition(tokenizer_path: str) -> str:
 
 @lru_cache(maxsize=4)
 def load_tokenizer(definition: str):
-    """The tokenizer that a JSON text defines, loaded once in each Python worker."""
+    """The tokenizer that a JSON text defines, loaded once in each Python worker.
+
+    Spark gives every core its own task, so the library's threads stay off by default.
+    """
     from tokenizers import Tokenizer
 
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
 
 
+@contextmanager
+def library_threads() -> Iterator[None]:
+    """Let the library encode the texts of a batch in parallel."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "true"
+    try:
+        yield
+    finally:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+
+
 @lru_cache(maxsize=8)
 def remembered(use: str, definition: str) -> dict:
     """What this worker already knows about units under a tokenizer."""
