@@ -1,6 +1,7 @@
 """Scheduled jobs that write tables agree with the one-pass queries."""
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
@@ -39,11 +40,13 @@ def test_commerce_job_outputs(spark, sf001, tmp_dir):
     from tidewater.plans.commerce_jobs import run_commerce_daily_health
 
     out = f"{tmp_dir}/commerce"
-    mart = run_commerce_daily_health(spark, sf001, out)
+    run_commerce_daily_health(spark, sf001, out)
+    mart = run_commerce_daily_health(spark, sf001, out)  # a rerun replaces its own rows
     assert_same_rows([tuple(r) for r in mart.collect()],
                      [tuple(r) for r in commerce.business_health(spark, sf001).collect()])
     exported = spark.read.parquet(f"{out}/analytics_export")
-    assert exported.columns == ["TIMESTAMP", "BEHAVIOR_EVENTS", "ORDER_EVENTS", "TOTAL_REVENUE"]
+    assert exported.columns == ["TIMESTAMP", "BEHAVIOR_EVENTS", "ORDER_EVENTS", "TOTAL_REVENUE", "LOAD_BATCH"]
+    assert exported.count() == exported.select("TIMESTAMP").distinct().count()
     topic = spark.read.parquet(f"{out}/alerts_topic")
     alerts = spark.read.parquet(f"{out}/alerts")
     assert topic.count() == alerts.count()
@@ -149,4 +152,4 @@ def test_archive_envelope(spark, tmp_dir):
     assert os.path.isdir(f"{tmp_dir}/raw/kind=matches/year=2026/month=03/day=02")
     back = spark.read.text(f"{tmp_dir}/raw")
     got = sorted((r.kind, r.value) for r in back.collect())
-    assert got == [("matches", '{"id": 1}'), ("standings", '{"code": "X"}')]
+    assert [(kind, json.loads(text)) for kind, text in got] == [("matches", {"id": 1}), ("standings", {"code": "X"})]

@@ -37,22 +37,31 @@ def test_landed_file_load_is_idempotent(spark, sf001):
     assert got["standings"] == sports_plans.standings_changes(spark, sf001).count()
 
 
-def test_window_stream_matches_batch_for_closed_on_time_windows(spark, sf001):
-    from tidewater.plans.commerce import analytics_report
+def test_window_stream_loses_only_late_events(spark, sf001):
+    """Every window is there, with all events but those behind the watermark of the slices
+    before; windows that are still open at the end are not."""
+    from tidewater.operators import decode as dc
     from tidewater.plans.streams import watermarked_window_stream
 
+    log = spark.read.parquet(f"{sf001}/commerce_messages.parquet")
+    usable = dc.valid_for(dc.ANALYTICS, dc.BEHAVIOR) & (F.col("topic") == dc.BEHAVIOR) | dc.valid_for(dc.ANALYTICS, dc.ORDERS) & (F.col("topic") == dc.ORDERS)
+    events = dc.decode_messages(log, [dc.BEHAVIOR, dc.ORDERS], dc.consumer_fields(dc.ANALYTICS)).where(usable)
+    start = log.agg(F.min("timestamp")).first()[0].timestamp()
+    rows = events.select(F.col("arrival").cast("double").alias("at"), F.col("event_time").cast("double").alias("event")).collect()
+    expected, mark, newest = {}, float("-inf"), float("-inf")
+    for number in range(9):
+        own = [r.event for r in rows if number == int((r.at - start) // (6 * 3600))]
+        for event in own:
+            window = event // 10 * 10
+            if window + 10 > mark:
+                expected[window] = expected.get(window, 0) + 1
+        newest = max([newest, *own])
+        mark = newest - 30
+    closed = {w: n for w, n in expected.items() if w + 10 <= mark}
     stream = watermarked_window_stream(spark, sf001)
-    batch = analytics_report(spark, sf001)
-    cols = ["window_start", "behavior_events", "order_events", "total_revenue"]
-    joined = stream.alias("s").join(batch.alias("b"), "window_start")
-    # A streamed window never counts more than the batch window (late events may be dropped).
-    assert joined.where(F.col("s.behavior_events") > F.col("b.behavior_events")).count() == 0
-    assert joined.where(F.col("s.order_events") > F.col("b.order_events")).count() == 0
-    # And most windows are complete.
-    same = joined.where((F.col("s.behavior_events") == F.col("b.behavior_events"))
-                        & (F.col("s.order_events") == F.col("b.order_events"))).count()
-    assert same >= 0.9 * stream.count() > 0
-    assert set(cols) <= set(stream.columns)
+    found = {r.w: r.n for r in stream.select(F.col("window_start").cast("double").alias("w"), (F.col("behavior_events") + F.col("order_events")).alias("n")).collect()}
+    assert found == closed
+    assert sum(found.values()) > 0.95 * len(rows)
 
 
 def test_dedup_stream_keeps_each_event_once_within_watermark(spark, sf001, tmp_dir):
@@ -61,8 +70,11 @@ def test_dedup_stream_keeps_each_event_once_within_watermark(spark, sf001, tmp_d
     from tidewater.streaming.commerce import deduplicate_stream
 
     landed = f"{tmp_dir}/landed"
-    land_envelope(spark.read.parquet(f"{sf001}/commerce_messages.parquet"), landed)
-    out = deduplicate_stream(read_topic_stream(spark, landed), watermark="3 days")
+    log = spark.read.parquet(f"{sf001}/commerce_messages.parquet").withColumn("hour", F.date_trunc("hour", "timestamp"))
+    # One sorted file for each hour, written one after the other, so files are read in order of arrival.
+    for hour in sorted(r.hour for r in log.select("hour").distinct().collect()):
+        land_envelope(log.where(F.col("hour") == F.lit(hour)).coalesce(1).sortWithinPartitions("timestamp"), landed)
+    out = deduplicate_stream(read_topic_stream(spark, landed, files_per_batch=1), watermark="3 days")
     run_to_parquet(out, f"{tmp_dir}/dedup", f"{tmp_dir}/_dedup_ckpt")
     streamed = spark.read.parquet(f"{tmp_dir}/dedup")
     batch = deduplicated_events(spark, sf001)

@@ -40,7 +40,7 @@ def streamed(spark, sf001, tmp_path_factory):
     land_envelope(log.unionByName(flush_rows(spark)), f"{base}/landed")
     frames = {}
     for prefix, build in (("a_", sc.analytics_streams), ("i_", sc.inventory_streams), ("f_", sc.fraud_streams)):
-        stream = read_topic_stream(spark, f"{base}/landed", files_per_batch=8)
+        stream = read_topic_stream(spark, f"{base}/landed")
         for name, df in build(stream, watermark=WM).items():
             frames[prefix + name] = df
     queries = sc.run_streams(frames, f"{base}/out", f"{base}/_ckpt")
@@ -112,7 +112,7 @@ def test_export_streams(spark, sf001, tmp_dir):
     log = spark.read.parquet(f"{sf001}/commerce_messages.parquet")
     land_envelope(log.unionByName(flush_rows(spark)), f"{tmp_dir}/landed")
     for _ in range(2):  # the rerun finds nothing new and appends nothing
-        frames = sc.export_streams(read_topic_stream(spark, f"{tmp_dir}/landed", files_per_batch=8), watermark=WM)
+        frames = sc.export_streams(read_topic_stream(spark, f"{tmp_dir}/landed"), watermark=WM)
         sc.run_export_streams(frames, f"{tmp_dir}/tables", f"{tmp_dir}/_ckpt")
     a = spark.read.parquet(f"{tmp_dir}/tables/analytics_export").where(F.col("TIMESTAMP") < F.lit(FUTURE))
     assert a.columns[:4] == ["TIMESTAMP", "BEHAVIOR_EVENTS", "ORDER_EVENTS", "TOTAL_REVENUE"]
@@ -132,11 +132,10 @@ def test_commerce_stream_job_runs(spark, data_root, tmp_dir):
 
     log = spark.read.parquet(f"{data_root}/sf0.001/commerce_messages.parquet")
     land_envelope(log, f"{tmp_dir}/landed")
-    run_commerce_streams(spark, f"{tmp_dir}/out", f"{tmp_dir}/_ckpt", landed=f"{tmp_dir}/landed",
-                         files_per_batch=100)
+    run_commerce_streams(spark, f"{tmp_dir}/out", f"{tmp_dir}/_ckpt", landed=f"{tmp_dir}/landed")
     alerts = spark.read.parquet(f"{tmp_dir}/out/fraud/alerts")
     dead = spark.read.parquet(f"{tmp_dir}/out/analytics/dead_letters")
-    assert alerts.count() >= 0 and dead.count() >= 0
+    assert dead.count() > 0 and set(alerts.columns) == {"key", "value", "topic"}
     assert "LOAD_BATCH" in spark.read.parquet(f"{tmp_dir}/out/warehouse/analytics_export").columns
 
 

@@ -9,11 +9,25 @@ MONEY = "decimal(18,2)"
 
 
 def iso_timestamp(text: Column) -> Column:
-    """Parse ISO-8601 text ending in ``Z``, ``+00:00`` or no zone (read as UTC).
+    """Parse an ISO-8601 date and time ending in ``Z``, ``+00:00`` or no zone (read as UTC).
 
-    Unparseable text gives null instead of an error.  The session zone is UTC.
+    Anything else gives null, a time without a date too.  The session zone is UTC.
     """
-    return F.try_to_timestamp(text)
+    return F.when(text.rlike(r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"), F.try_to_timestamp(text))
+
+
+def is_one_json_value(text: Column) -> Column:
+    """Whether a text holds one JSON value and nothing after it.
+
+    Spark's parsers stop at the end of the first value.  With another value behind it, in
+    an array, text that trails the first one shows in the array's length.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.lit(False))
+
+
+def strict_json(text: Column) -> Column:
+    """The text as a variant, or null if it isn't exactly one JSON value."""
+    return F.when(is_one_json_value(text), F.try_parse_json(text))
 
 
 def window_bounds(ts: Column | str, seconds: int) -> Column:

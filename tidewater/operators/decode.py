@@ -18,7 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.columns import MONEY, iso_timestamp
+from tidewater.functions.columns import MONEY, is_one_json_value, iso_timestamp, strict_json
 
 BEHAVIOR = "shop.behavior"
 ORDERS = "shop.orders"
@@ -130,7 +130,7 @@ def decode_messages(
     )
     utf8 = F.is_valid_utf8(F.col("_text"))
     readable = F.col("_text").isNotNull() & (F.col("_bytes") > 0) & utf8
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
     m = m.withColumn("_readable", readable).withColumn(
         "_j", F.when(F.col("_readable"), F.from_json(F.col("_text"), _json_schema(fields), options))
     )
@@ -139,9 +139,10 @@ def decode_messages(
         & F.col("_j._corrupt").isNull()
         & F.rtrim(F.col("_text")).endswith("}")
         & F.ltrim(F.col("_text")).startswith("{")
+        & is_one_json_value(F.col("_text"))
     )
     m = m.withColumn("_fast", fast)
-    m = m.withColumn("_doc", F.when(F.col("_readable") & ~F.col("_fast"), F.try_parse_json(F.col("_text"))))
+    m = m.withColumn("_doc", F.when(F.col("_readable") & ~F.col("_fast"), strict_json(F.col("_text"))))
     state = (
         F.when(F.col("_text").isNull(), F.lit(NULL_VALUE))
         .when(F.col("_bytes") == 0, F.lit(EMPTY))

@@ -172,12 +172,3 @@ def fct_daily_summary(analytics: DataFrame, fraud: DataFrame, inventory: DataFra
         F.coalesce("alert_count", F.lit(0)).cast("bigint").alias("alert_count"),
         F.coalesce("current_stock", F.lit(0)).cast("bigint").alias("current_stock"),
     )
-
-
-def dim_events_types(spark) -> DataFrame:
-    """The two event types the daily fact draws on, with a description of each."""
-    return spark.createDataFrame(
-        [("BEHAVIOR", "User behaviour events: views, searches, cart and wishlist actions"),
-         ("ORDER", "Order lifecycle events: placed through delivered or cancelled")],
-        "event_type string, description string",
-    )

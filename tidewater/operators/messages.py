@@ -33,12 +33,12 @@ def deduplicate_events(messages: DataFrame) -> DataFrame:
     )
 
 
-def consumer_view(messages: DataFrame, keep_text: bool = False) -> DataFrame:
+def consumer_view(messages: DataFrame, keep_text: bool = False, distinct: bool = True) -> DataFrame:
     """Each consumer's messages with a validity flag and, for the invalid ones, the
     reason.  One decode of all topics feeds every consumer."""
     fields = ("status", "order_total", "quantity", "product_id", "category", "warehouse_id",
               *dc.BEHAVIOR_REQUIRED, *dc.FRAUD_CHECKED_REQUIRED)
-    d = dc.decode_messages(messages, dc.TOPICS, fields, keep_text=keep_text)
+    d = dc.decode_messages(messages, dc.TOPICS, fields, keep_text=keep_text, distinct=distinct)
     pairs = [(c, t) for c, ts in dc.CONSUMER_TOPICS.items() for t in ts]
     # One output row per (consumer, message) of a topic the consumer reads.
     entries = F.array(
@@ -59,8 +59,9 @@ def consumer_view(messages: DataFrame, keep_text: bool = False) -> DataFrame:
 def dead_letters(messages: DataFrame) -> DataFrame:
     """Messages a consumer cannot use, one row per consumer and message, with the
     reason and the original text (invalid bytes replaced, ``empty`` for no value)."""
-    v = consumer_view(messages, keep_text=True).where(~F.col("valid"))
-    return v.select(
+    # Stored copies are equal, so they are removed after the valid messages are gone.
+    v = consumer_view(messages, keep_text=True, distinct=False).where(~F.col("valid"))
+    return v.dropDuplicates(["consumer_group", *dc.ENVELOPE_KEY]).select(
         "consumer_group",
         F.col("topic").alias("source_topic"),
         F.col("partition").alias("source_partition"),

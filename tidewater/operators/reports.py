@@ -129,13 +129,13 @@ def inventory_totals(inventory: DataFrame) -> DataFrame:
 def fill_empty_windows(summary: DataFrame, seconds: int = WINDOW_SECONDS, ts: str = "timestamp") -> DataFrame:
     """Add a zero row for every idle window between the first and last active window.
 
-    The spine of window stamps is built in two distributed steps: one row per hour of
-    the span, then the stamps inside each hour, so no task or driver holds the whole
+    The spine of window stamps is built in two distributed steps: one row for about
+    each hour of the span, then the stamps inside it, so no task or driver holds the whole
     range.  Idle windows get zero counts, 0.00 revenue and the leader ``none``.
     """
     step = int(seconds)
     bounds = summary.agg(F.min(F.unix_micros(ts)).alias("lo"), F.max(F.unix_micros(ts)).alias("hi"))
-    block = 3600 * 1_000_000 // step * step  # micros per block, a multiple of the step
+    block = max(1, 3600 // step) * step * 1_000_000  # micros in about an hour of whole windows
     blocks = bounds.select(
         "lo", "hi",
         F.explode(F.sequence(F.col("lo"), F.col("hi"), F.lit(block).cast("bigint"))).alias("block_lo"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.columns import strip_ws, surrogate_key
+from tidewater.functions.columns import strict_json, strip_ws, surrogate_key
 from tidewater.operators.elo import ELO_SCHEMA, rate_competition, ship_with_tasks
 
 TABLE_FIELDS = ("position", "playedGames", "won", "draw", "lost", "points", "goalsFor", "goalsAgainst",
@@ -44,7 +44,7 @@ def good_polls(feed: DataFrame) -> DataFrame:
     return (
         feed.where(F.col("http_status") == 200)
         .dropDuplicates(["poll_id"])
-        .select("poll_id", "competition_code", "requested_at", F.try_parse_json("body").alias("doc"))
+        .select("poll_id", "competition_code", "requested_at", strict_json(F.col("body")).alias("doc"))
         .where(F.col("doc").isNotNull())
     )
 
@@ -109,22 +109,6 @@ def only_status(records: DataFrame, status: str | None = "FINISHED") -> DataFram
     return records if not status else records.where(F.col("status") == status.upper())
 
 
-def filter_matches(
-    records: DataFrame,
-    competitions: list[str] | None = None,
-    season: int | None = None,
-    status: str | None = "FINISHED",
-) -> DataFrame:
-    """Records of the chosen competitions, season and status (an empty status keeps
-    all), never with a null or zero id."""
-    out = records.where(F.col("id").isNotNull() & (F.col("id") != 0))
-    if competitions:
-        out = out.where(F.col("competition_code").isin(list(competitions)))
-    if season is not None:
-        out = out.where(F.col("season_year") == season)
-    return only_status(out, status)
-
-
 def stg_matches_from_documents(raw_matches: DataFrame) -> DataFrame:
     """Typed staging of landed match records held as ``raw_data`` variants."""
     v = F.col("raw_data")
@@ -387,8 +371,8 @@ def _nested_score(full_time: Column, side: str) -> Column:
     v = _get(full_time, f"$.{side}", "variant")
     kind = F.schema_of_variant(v)
     text = _get(v, "$", "string")
-    as_text = F.when(text.rlike(r"^\s*[+-]?\d+\s*$"), F.trim(text).cast("int"))
-    as_number = F.round(_get(v, "$", "decimal(38,9)"), 0).cast("int")
+    as_text = F.when(text.rlike(r"^\s*[+-]?\d+\s*$"), F.trim(text).try_cast("int"))
+    as_number = F.round(_get(v, "$", "decimal(38,9)"), 0).try_cast("int")
     return (
         F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("int"))
         .when(kind == "STRING", as_text)

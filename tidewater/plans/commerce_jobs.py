@@ -17,25 +17,25 @@ from pyspark.sql import functions as F
 from tidewater.operators import exports, fraud, messages
 from tidewater.operators.decode import decode_log
 from tidewater.sources.envelope import to_envelope
-from tidewater.sources.sinks import append_table, overwrite_table
-from tidewater.session import input_bytes, size_for_input
-from tidewater.sources.tables import read_table, spread_small_scan, table_path
+from tidewater.sources.sinks import append_batch, overwrite_table
+from tidewater.sources.tables import read_table
 
-MESSAGE_KEY = ("topic", "partition", "offset")
 
+def run_commerce_daily_health(spark: SparkSession, root: str, out: str, load: int = 0) -> DataFrame:
+    """Run the whole commerce job over the log under ``root``; returns the mart.
 
-def run_commerce_daily_health(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Run the whole commerce job over the log under ``root``; returns the mart."""
-    size_for_input(spark, input_bytes(spark, [table_path(root, "commerce_messages")]))
-    log = spread_small_scan(read_table(spark, root, "commerce_messages"), MESSAGE_KEY)
+    Messages are decoded once, into ``decoded_log``.  The warehouse tables keep the rows of
+    each ``load`` apart, so a rerun replaces its own rows and leaves those of other loads.
+    """
+    log = run_decode_log(spark, root, f"{out}/decoded_log")
     overwrite_table(messages.dead_letters(log), f"{out}/dead_letters")
     alerts = fraud.fraud_alerts(log)
     overwrite_table(alerts, f"{out}/alerts")
     alerts = spark.read.parquet(f"{out}/alerts")
     overwrite_table(to_envelope(alerts, "shop.fraud_alerts", "user_id"), f"{out}/alerts_topic")
-    append_table(exports.analytics_export(log), f"{out}/analytics_export")
-    append_table(fraud.fraud_export(alerts), f"{out}/fraud_export")
-    append_table(exports.inventory_export(log), f"{out}/inventory_export")
+    append_batch(exports.analytics_export(log), f"{out}/analytics_export", load)
+    append_batch(fraud.fraud_export(alerts), f"{out}/fraud_export", load)
+    append_batch(exports.inventory_export(log), f"{out}/inventory_export", load)
     daily = exports.fct_daily_summary(
         exports.daily_analytics(exports.stg_analytics(spark.read.parquet(f"{out}/analytics_export"))),
         exports.daily_fraud(exports.stg_fraud(spark.read.parquet(f"{out}/fraud_export"))),
@@ -54,11 +54,11 @@ def run_commerce_streams(
     landed: str | None = None,
     kafka_options: dict | None = None,
     watermark: str = "30 seconds",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> None:
     """Run the three consumers and the exporter as checkpointed streams over the topic
-    stream (Kafka when ``kafka_options`` are given, else the log landed at ``landed``,
-    ``files_per_batch`` landed hours per micro-batch).
+    stream (Kafka when ``kafka_options`` are given, else what has newly landed at
+    ``landed``; see ``read_topic_stream`` on ``files_per_batch``).
 
     Consumers write their reports, alerts (as keyed JSON messages) and dead letters to
     Parquet sinks under ``out``; the exporter appends to warehouse tables under
@@ -85,8 +85,7 @@ def run_decode_log(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Decode the raw log once and store it partitioned by topic; returns the stored
     table, which every report in ``tidewater.operators`` accepts in place of the raw
     log (a report then reads only its topics' folders)."""
-    size_for_input(spark, input_bytes(spark, [table_path(root, "commerce_messages")]))
-    log = spread_small_scan(read_table(spark, root, "commerce_messages"), MESSAGE_KEY)
+    log = read_table(spark, root, "commerce_messages")
     decode_log(log).write.mode("overwrite").partitionBy("topic").parquet(out)
     return spark.read.parquet(out)
 
@@ -114,7 +113,7 @@ def run_dashboard_exports(spark: SparkSession, root: str, out: str) -> dict[str,
     from tidewater.operators.commerce import analytics_summary, inventory_summary
     from tidewater.sources.sinks import read_csv, write_csv
 
-    log = spread_small_scan(read_table(spark, root, "commerce_messages"), MESSAGE_KEY)
+    log = read_table(spark, root, "commerce_messages")
     alerts = fraud.fraud_alerts(log).select(
         F.col("raised_at").alias("timestamp"), "alert_id", "rule", "severity", "user_id", "payment_id", "order_id",
         "amount", "detail")
@@ -124,5 +123,5 @@ def run_dashboard_exports(spark: SparkSession, root: str, out: str) -> dict[str,
         "fraud_alerts": (alerts, ALERTS_CSV_SCHEMA),
     }
     for name, (df, _) in outputs.items():
-        write_csv(df.coalesce(1), f"{out}/{name}")
+        write_csv(df, f"{out}/{name}")
     return {name: read_csv(spark, f"{out}/{name}", schema) for name, (_, schema) in outputs.items()}

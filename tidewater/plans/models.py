@@ -141,7 +141,7 @@ def review_score_model(spark: SparkSession, root: str) -> DataFrame:
     labelled = feats.where(F.col("label").isNotNull())
     train, test = _time_split(labelled, "review_creation_date")
     stages = [
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\W+", minTokenLength=2),
+        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+", minTokenLength=2),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 14),
         IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
         VectorAssembler(

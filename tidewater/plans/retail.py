@@ -18,8 +18,8 @@ from tidewater.sources.sinks import (
     overwrite_table,
     path_exists,
 )
-from tidewater.session import checkpoint_root, input_bytes, size_for_input
-from tidewater.sources.tables import read_table, table_path
+from tidewater.session import checkpoint_root
+from tidewater.sources.tables import read_table
 
 CUSTOMER_KEY = ["customer_id", "customer_unique_id"]
 ITEM_KEY = ["order_id", "order_item_id"]
@@ -210,11 +210,15 @@ def run_incremental_items(
     return n
 
 
+def src_geolocation(spark: SparkSession, root: str) -> DataFrame:
+    """Staging view of zip-prefix geolocation: city, latitude, longitude, state and zip."""
+    return retail.src_geolocation(_t(spark, root, "raw_geolocation"))
+
+
 def run_retail_warehouse(spark: SparkSession, root: str, out: str) -> DataFrame:
     """The whole retail build: staging views, dimensions, facts, the incremental
     order-item fact (batch by batch) and the delivery-status mart, written under
     ``out``.  Returns the mart as read back from storage."""
-    size_for_input(spark, input_bytes(spark, [table_path(root, t) for t, _ in STAGING.values()]))
     register_staging_views(spark, root)
     overwrite_table(dim_orders(spark, root), f"{out}/dim_orders")
     overwrite_table(fct_cust_orders(spark, root), f"{out}/fct_cust_orders")

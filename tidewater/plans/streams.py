@@ -4,6 +4,8 @@ stream.  Each run uses its own fresh folder."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,14 +17,24 @@ from tidewater.sources.tables import read_table
 from tidewater.streaming.commerce import run_windowed_analytics
 
 
-def watermarked_window_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Replay the commerce log as a stream (six landed arrival hours per micro-batch) and
-    aggregate 10-second event windows behind a 30-second watermark; events later than
-    the watermark are dropped and each window is written once it closes."""
+def watermarked_window_stream(spark: SparkSession, root: str, slice_hours: int = 6) -> DataFrame:
+    """Replay the commerce log as a stream and aggregate 10-second event windows behind a
+    30-second watermark.
+
+    The log is landed slice by slice in order of arrival, and the stream runs on from its
+    checkpoint after each.  Only events that are too late for the watermark of the slices
+    before are dropped; each window is written once it closes.
+    """
     run = scratch_path(spark, "window-stream")
-    land_envelope(read_table(spark, root, "commerce_messages"), f"{run}/landed")
-    return run_windowed_analytics(spark, f"{run}/landed", f"{run}/windows", f"{run}/_checkpoint",
-                                  files_per_batch=6)
+    log = read_table(spark, root, "commerce_messages")
+    span = log.agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last")).first()
+    start, step = span["first"] or dt.datetime(1970, 1, 1), dt.timedelta(hours=slice_hours)
+    while True:
+        land_envelope(log.where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(start + step))), f"{run}/landed")
+        windows = run_windowed_analytics(spark, f"{run}/landed", f"{run}/windows", f"{run}/_checkpoint")
+        start += step
+        if span["last"] is None or start > span["last"]:
+            return windows
 
 
 def landed_file_load(spark: SparkSession, root: str) -> DataFrame:

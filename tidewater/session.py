@@ -57,35 +57,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-MB = 1024 * 1024
-
-
-def input_bytes(spark: SparkSession, paths: list[str]) -> int:
-    """Total stored bytes under ``paths`` (any Hadoop file system), from metadata only."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for p in paths:
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        fs = path.getFileSystem(conf)
-        if fs.exists(path):
-            total += int(fs.getContentSummary(path).getLength())
-    return total
-
-
-def size_for_input(spark: SparkSession, nbytes: int, partition_bytes: int = 128 * MB) -> int:
-    """Size a job's shuffles for ``nbytes`` of input and return the partition count.
-
-    The initial shuffle partition count aims at ``partition_bytes`` of input per
-    partition (never below two per core), so the largest stage's tasks fit executor
-    memory; adaptive execution then coalesces small partitions toward the same
-    advisory size and splits skewed ones.  Scan splits stay at 128 MB.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    n = max(2 * cores, -(-int(nbytes) // partition_bytes))
-    spark.conf.set("spark.sql.shuffle.partitions", str(n))
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(partition_bytes))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", str(128 * MB))
-    return n

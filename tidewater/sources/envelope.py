@@ -2,8 +2,8 @@
 
 A topic stream carries Spark's Kafka layout: ``key, value, topic, partition, offset,
 timestamp``.  With a broker, ``read_topic_stream`` passes options to the Kafka source;
-without one, the same envelope is read from Parquet files landed by arrival hour, which
-is how the log is replayed as a stream (one micro-batch per landed file group).
+without one, the same envelope is read from Parquet files.  To replay a log as a stream,
+land one slice of arrival time after the other, and run the stream after each.
 """
 
 from __future__ import annotations
@@ -17,16 +17,14 @@ ENVELOPE_SCHEMA = "key binary, value binary, topic string, partition int, offset
 
 
 def land_envelope(messages: DataFrame, path: str) -> None:
-    """Write the log as Parquet partitioned by arrival date and hour."""
+    """Add messages to a landed log, in folders by arrival date and hour."""
     (
         messages.select(
             "key", "value", "topic", "partition", "offset", "timestamp",
             F.date_format("timestamp", "yyyy-MM-dd").alias("arrival_date"),
             F.hour("timestamp").alias("arrival_hour"),
         )
-        .repartition("arrival_date", "arrival_hour")
-        .sortWithinPartitions("timestamp")
-        .write.mode("errorifexists")
+        .write.mode("append")
         .partitionBy("arrival_date", "arrival_hour")
         .parquet(path)
     )
@@ -37,7 +35,7 @@ def read_topic_stream(
     path: str | None = None,
     topics: Iterable[str] | None = None,
     kafka_options: Mapping[str, str] | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     starting_offsets: str = "earliest",
 ) -> DataFrame:
     """Stream the envelope from Kafka (``kafka_options``) or from landed files.
@@ -45,6 +43,10 @@ def read_topic_stream(
     Consumers of history start at the earliest offset; a job that should only see new
     messages passes ``starting_offsets="latest"``.  Once a checkpoint exists, the stream
     resumes from it whatever the starting point.
+
+    All files that have newly landed make one micro-batch.  ``files_per_batch`` divides them,
+    in the order in which they were written, which need not be that of arrival: behind a
+    watermark it is safe only where files are written one after the other.
     """
     if kafka_options:
         reader = spark.readStream.format("kafka").option("startingOffsets", starting_offsets)
@@ -53,10 +55,11 @@ def read_topic_stream(
             reader = reader.option("subscribe", ",".join(topics))
         df = reader.load().select("key", "value", "topic", "partition", "offset", "timestamp")
     else:
+        files = spark.readStream.schema(ENVELOPE_SCHEMA + ", arrival_date string, arrival_hour int")
+        if files_per_batch:
+            files = files.option("maxFilesPerTrigger", files_per_batch)
         df = (
-            spark.readStream.schema(ENVELOPE_SCHEMA + ", arrival_date string, arrival_hour int")
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(path)
+            files.parquet(path)
             .select("key", "value", "topic", "partition", "offset", "timestamp")
         )
     if topics:

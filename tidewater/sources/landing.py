@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.columns import strict_json
+
 
 # Full microsecond precision and an explicit UTC offset for times inside documents.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -44,7 +46,7 @@ def load_new_files(
     and stops.
     """
     src = spark.readStream.format("text").option("recursiveFileLookup", True).load(f"{landing_root}/kind={kind}")
-    docs = src.select(F.try_parse_json("value").alias("raw_data")).where(F.col("raw_data").isNotNull())
+    docs = src.select(strict_json(F.col("value")).alias("raw_data")).where(F.col("raw_data").isNotNull())
     w = docs.writeStream.format("parquet").option("path", table_path).option("checkpointLocation", checkpoint)
     if continuous_every:
         return w.trigger(processingTime=continuous_every).start()
@@ -64,9 +66,10 @@ def archive_kind(topic):
 def archive_envelope(envelope: DataFrame, root: str) -> None:
     """Land message payloads as JSON lines by kind and zero-padded UTC arrival date,
     skipping payloads that are not valid JSON."""
-    text = F.col("value").cast("string")
-    out = envelope.where(F.try_parse_json(text).isNotNull()).select(
-        text.alias("value"),
+    # Written anew, a document has no line breaks and stays on one line.
+    document = strict_json(F.col("value").cast("string"))
+    out = envelope.where(document.isNotNull()).select(
+        F.to_json(document).alias("value"),
         archive_kind(F.col("topic")).alias("kind"),
         F.date_format("timestamp", "yyyy").alias("year"),
         F.date_format("timestamp", "MM").alias("month"),

@@ -43,20 +43,6 @@ def append_checked(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def append_table(df: DataFrame, path: str, upper_case: bool = True) -> bool:
-    """Warehouse append: upper-cased column names, the table created when absent, an
-    empty batch skipped.  Returns whether anything was written."""
-    out = df.toDF(*[c.upper() for c in df.columns]) if upper_case else df
-    if out.isEmpty():
-        return False
-    spark = df.sparkSession
-    if path_exists(spark, path):
-        append_checked(out, path)
-    else:
-        out.write.mode("errorifexists").parquet(path)
-    return True
-
-
 def write_csv(df: DataFrame, path: str) -> None:
     """Summary export as CSV with a header row (one file per partition)."""
     df.write.mode("overwrite").option("header", True).csv(path)
@@ -94,18 +80,21 @@ def append_batch(df: DataFrame, path: str, batch_id: int, upper_case: bool = Tru
     when absent, a batch with different columns is refused, and an empty batch writes
     nothing.
     """
-    out = df.toDF(*[c.upper() for c in df.columns]) if upper_case else df
-    if out.isEmpty():
-        return False
-    spark = df.sparkSession
-    if path_exists(spark, path):
-        existing = spark.read.parquet(path).drop(LOAD_BATCH)
-        check_same_columns(out, existing)
-    (
-        out.withColumn(LOAD_BATCH, F.lit(int(batch_id)).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(LOAD_BATCH)
-        .parquet(path)
-    )
-    return True
+    out = (df.toDF(*[c.upper() for c in df.columns]) if upper_case else df).persist()
+    try:
+        if out.isEmpty():
+            return False
+        spark = df.sparkSession
+        if path_exists(spark, path):
+            existing = spark.read.parquet(path).drop(LOAD_BATCH)
+            check_same_columns(out, existing)
+        (
+            out.withColumn(LOAD_BATCH, F.lit(int(batch_id)).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(LOAD_BATCH)
+            .parquet(path)
+        )
+        return True
+    finally:
+        out.unpersist()

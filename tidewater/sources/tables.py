@@ -35,24 +35,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one raw table under ``root``."""
     configure(spark)
     return spark.read.parquet(table_path(root, name))
-
-
-def spread_small_scan(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Give a parse-heavy scan at least one task per core.
-
-    A Parquet scan splits on row groups, so a small table written as a few large row
-    groups yields fewer tasks than cores and leaves them idle while JSON is parsed.
-    Then, and only then, rows are spread before parsing - hashed on ``keys`` when
-    given, so a later de-duplication or aggregation on those keys needs no shuffle of
-    its own; a large table already scans in at least as many tasks and passes through
-    untouched.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        tasks = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (remote clients) keep the scan as planned.
-        return df
-    if tasks < cores:
-        return df.repartition(cores, *keys) if keys else df.repartition(cores)
-    return df

@@ -2,8 +2,8 @@
 
 Each key keeps one fingerprint: the compared values of the last record it emitted.
 Rows of a key may reach the state function in several chunks and out of order, so they
-are gathered and sorted by the ordering columns first; rows not newer than the stored
-position are ignored.  State of a key expires after ``expire_after`` of event time past
+are gathered and sorted by the ordering columns first.  A row older than the stored
+position is emitted if it differs from the latest, whose place it doesn't take.  State of a key expires after ``expire_after`` of event time past
 its last record (finished matches stop changing), which bounds the state store.
 """
 
@@ -48,9 +48,12 @@ def _change_fn(compare: Sequence[str], order: Sequence[str], expire_ms: int, fin
         compare_values = [rows[c].tolist() for c in compare]
         for i in range(len(rows)):
             pos = _position({c: vals[i] for c, vals in zip(order, order_values)}, order)
+            fp = "|".join("" if pd.isna(vals[i]) else str(vals[i]) for vals in compare_values)
             if last_pos is not None and pos <= last_pos:
+                # An older record that comes late is told if it differs, but isn't the latest.
+                if pos < last_pos and fp != last_fp:
+                    keep.append(i)
                 continue
-            fp = "|".join("" if pd.isna(vals[i]) else str(vals[i]) for vals in compare_values)
             if fp != last_fp:
                 keep.append(i)
                 last_fp = fp

@@ -65,13 +65,13 @@ def run_to_parquet(df: DataFrame, sink: str, checkpoint: str, mode: str = "appen
 
 def run_windowed_analytics(
     spark: SparkSession, landed: str, sink: str, checkpoint: str, seconds: int = WINDOW_SECONDS,
-    watermark: str = WATERMARK, files_per_batch: int = 1,
+    watermark: str = WATERMARK,
 ) -> DataFrame:
-    """Run the window report over a landed log (``files_per_batch`` landed hours per
-    micro-batch) and return the closed windows written to ``sink``."""
+    """Run the window report over what has newly landed and return the closed windows
+    written to ``sink`` so far."""
     from tidewater.sources.envelope import read_topic_stream
 
-    stream = read_topic_stream(spark, landed, [dc.BEHAVIOR, dc.ORDERS], files_per_batch=files_per_batch)
+    stream = read_topic_stream(spark, landed, [dc.BEHAVIOR, dc.ORDERS])
     run_to_parquet(windowed_analytics(stream, seconds, watermark), sink, checkpoint)
     return spark.read.parquet(sink)
 
