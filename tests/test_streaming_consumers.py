@@ -135,7 +135,7 @@ def test_commerce_stream_job_runs(spark, data_root, tmp_dir):
     run_commerce_streams(spark, f"{tmp_dir}/out", f"{tmp_dir}/_ckpt", landed=f"{tmp_dir}/landed")
     alerts = spark.read.parquet(f"{tmp_dir}/out/fraud/alerts")
     dead = spark.read.parquet(f"{tmp_dir}/out/analytics/dead_letters")
-    assert dead.count() > 0 and set(alerts.columns) == {"key", "value", "topic"}
+    assert dead.count() > 0 and "alert_id" in alerts.columns
     assert "LOAD_BATCH" in spark.read.parquet(f"{tmp_dir}/out/warehouse/analytics_export").columns
 
 
