@@ -53,3 +53,10 @@ def test_pushdown(spark, data_root):
     plan = plan_text(commerce.fraud_alerts(spark, f"{data_root}/sf0.001"))
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,shop.payments)]" in plan
     assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint>" in plan
+
+
+def test_top_lists_are_cut_before_they_are_ranked(spark, sf001):
+    from tidewater.plans import commerce
+
+    plan = commerce.top_behavior(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan

@@ -185,9 +185,9 @@ def user_activity_profile(messages: DataFrame) -> DataFrame:
         F.count_if(F.col("topic") == dc.PAYMENTS).alias("payments"),
     )
     alerts = fraud_alerts(messages).groupBy("user_id").agg(F.count(F.lit(1)).alias("alerts"))
-    total = d.agg(F.count(F.lit(1))).scalar()
-    joined = per_user.join(alerts, "user_id", "left")
     mine = F.col("behavior_events") + F.col("order_events") + F.col("payments")
+    total = per_user.agg(F.sum(mine)).scalar()
+    joined = per_user.join(alerts, "user_id", "left")
     return joined.select(
         "user_id", "behavior_events", "order_events", "payments",
         F.coalesce("alerts", F.lit(0)).cast("bigint").alias("alerts"),

@@ -65,7 +65,8 @@ def top_k(
     limit = F.lit(None).cast("int")
     for dim, k in limits.items():
         limit = F.when(F.col("dimension") == dim, F.lit(k)).otherwise(limit)
-    return ranked.where(F.col("rank") <= limit)
+    # The constant bound is what lets Spark cut each group before it is shuffled.
+    return ranked.where((F.col("rank") <= max(limits.values())) & (F.col("rank") <= limit))
 
 
 def leader(dimension: str, measure: str = "n") -> tuple[Column, Column]:
