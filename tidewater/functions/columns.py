@@ -61,8 +61,8 @@ def severity_label(severity: Column) -> Column:
 
 
 def strip_ws(text: Column) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space of any script (no-break spaces too)."""
+    return F.regexp_replace(text, r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", "")
 
 
 def title_status(text: Column) -> Column:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.columns import MONEY, amount_words
 from tidewater.operators import decode as dc
 from tidewater.operators.windows import WINDOW_SECONDS, add_window
+from tidewater.sources.envelope import to_envelope
 
 LARGE = 50_000
 VERY_LARGE = 200_000
@@ -154,3 +155,27 @@ def duplicate_alert_ids(messages: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .where(F.col("occurrences") > 1)
     )
+
+
+ALERT_TOPIC = "shop.fraud.alerts"
+# Times travel as seconds since 1970, exact to the microsecond.
+_SECONDS = "decimal(20,6)"
+_ALERT_JSON = (
+    f"alert_id string, raised_at {_SECONDS}, rule string, severity string, user_id string, payment_id string, "
+    f"order_id string, amount {MONEY}, detail string"
+)
+
+
+def encode_alerts(alerts: DataFrame) -> DataFrame:
+    """Alerts as JSON messages keyed by user, with times as seconds since 1970."""
+    seconds = (F.unix_micros("raised_at").cast("decimal(20,0)") / F.lit(1_000_000)).cast(_SECONDS)
+    return to_envelope(alerts.select(*ALERT_COLUMNS).withColumn("raised_at", seconds), ALERT_TOPIC, "user_id")
+
+
+def decode_alerts(messages: DataFrame) -> DataFrame:
+    """The alerts in messages written by ``encode_alerts``, with each message's key."""
+    alert = F.from_json(F.col("value").cast("string"), _ALERT_JSON)
+    raised = F.timestamp_micros((F.col("_a.raised_at") * 1_000_000).cast("bigint"))
+    return messages.select(F.col("key").cast("string").alias("message_key"), alert.alias("_a")).select(
+        "message_key", *[(raised if c == "raised_at" else F.col(f"_a.{c}")).alias(c) for c in ALERT_COLUMNS]
+    )

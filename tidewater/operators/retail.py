@@ -9,7 +9,7 @@ it, and splits the partitions of a dominant seller or product when they are skew
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import MONEY, div_or_null, title_status
@@ -287,3 +287,84 @@ def review_score_by_category(
         F.avg("review_score").alias("avg_score"),
         F.avg(F.col("review_score").isin(1, 2).cast("double")).alias("low_share"),
     )
+
+
+EARTH_RADIUS_KM = 6371
+BAND_KM = 100
+
+
+def zip_places(raw_geolocation: DataFrame) -> DataFrame:
+    """One place per zip prefix: the median latitude and longitude of its distinct readings,
+    leaving out coordinates that don't exist."""
+    real = F.col("geolocation_lat").between(-90, 90) & F.col("geolocation_lng").between(-180, 180)
+    return src_geolocation(raw_geolocation).where(real).distinct().groupBy(
+        F.col("geolocation_zip_code_prefix").alias("zip")
+    ).agg(F.median("geolocation_lat").alias("lat"), F.median("geolocation_lng").alias("lng"))
+
+
+def distance_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Column:
+    """Great-circle distance between two places given in degrees."""
+    lat1, lng1, lat2, lng2 = (F.radians(c) for c in (lat1, lng1, lat2, lng2))
+    h = F.pow(F.sin((lat2 - lat1) / 2), F.lit(2)) + F.cos(lat1) * F.cos(lat2) * F.pow(F.sin((lng2 - lng1) / 2), F.lit(2))
+    return F.asin(F.sqrt(F.least(h, F.lit(1.0)))) * (2 * EARTH_RADIUS_KM)
+
+
+def freight_by_distance(
+    raw_order_items: DataFrame, raw_orders: DataFrame, raw_customers: DataFrame, raw_sellers: DataFrame,
+    raw_geolocation: DataFrame,
+) -> DataFrame:
+    """Per 100 km between seller and customer: items, mean freight and mean days to deliver.
+    Items with an unknown place on either side share the row without a distance.
+
+    Sellers and orders get their places first, so items meet one row per key.
+    """
+    places = zip_places(raw_geolocation)
+    homes = (
+        raw_customers.where(F.col("customer_zip_code_prefix").isNotNull())
+        .groupBy("customer_id").agg(F.max_by("customer_zip_code_prefix", "_loaded_at").alias("zip"))
+        .join(places, "zip").select("customer_id", F.col("lat").alias("to_lat"), F.col("lng").alias("to_lng"))
+    )
+    sellers = (
+        raw_sellers.select("seller_id", F.col("seller_zip_code_prefix").alias("zip")).join(places, "zip")
+        .select("seller_id", F.col("lat").alias("from_lat"), F.col("lng").alias("from_lng"))
+    )
+    bought, delivered = F.unix_micros("order_purchase_timestamp"), F.unix_micros("order_delivered_customer_date")
+    orders = raw_orders.join(homes, "customer_id", "left").select(
+        "order_id", "to_lat", "to_lng",
+        F.when(delivered >= bought, (delivered - bought) / F.lit(86_400_000_000.0)).alias("days"),
+    )
+    items = (
+        first_load_items(raw_order_items).select("order_id", "seller_id", "freight_value")
+        .join(orders, "order_id", "left").join(sellers, "seller_id", "left")
+    )
+    km = distance_km(F.col("from_lat"), F.col("from_lng"), F.col("to_lat"), F.col("to_lng"))
+    return items.groupBy((F.floor(km / BAND_KM) * BAND_KM).cast("int").alias("from_km")).agg(
+        F.count(F.lit(1)).alias("items"),
+        F.avg(F.col("freight_value").cast("double")).alias("avg_freight"),
+        F.avg("days").alias("avg_delivery_days"),
+    )
+
+
+def customer_cohort_retention(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
+    """Of the people who first bought in a month, how many bought in each month since.
+
+    Orders are reduced to one row per person and month before people's first months are
+    looked up, so nobody's many orders meet in one task.
+    """
+    people = raw_customers.select("customer_id", "customer_unique_id").distinct()
+    month = F.trunc("order_purchase_timestamp", "month")
+    active = (
+        raw_orders.select("customer_id", month.alias("month")).join(people, "customer_id")
+        .select("customer_unique_id", "month").distinct()
+    )
+    cohort = F.min("month").over(Window.partitionBy("customer_unique_id"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    counts = (
+        active.withColumn("cohort_month", cohort)
+        .groupBy("cohort_month", since.alias("months_since")).agg(F.count(F.lit(1)).alias("buyers"))
+    )
+    size = F.max("buyers").over(Window.partitionBy("cohort_month"))
+    return counts.select(
+        "cohort_month", "months_since", size.alias("cohort_size"), "buyers",
+        div_or_null(F.col("buyers"), size).alias("retention"),
+    )

@@ -8,6 +8,8 @@ object means an unknown team, while a null one makes the record invalid.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -202,7 +204,8 @@ def standing_snapshots(feed: DataFrame) -> DataFrame:
         F.coalesce(_get(doc, "$.filters.season", "int"), F.lit(DEFAULT_SEASON)).alias("season_year"),
         F.upper(_get(first, "$.type", "string")).alias("_type"),
         rows.alias("_rows"),
-    ).where(F.col("_rows").isNotNull())
+        _get(doc, "$.filters", "variant").alias("_filters"),
+    ).where(F.col("_rows").isNotNull() & F.col("_filters").isNotNull() & ~F.is_variant_null("_filters"))
 
     def row_ok(r):
         ok = _get(r, "$.team.id", "bigint").isNotNull()
@@ -528,3 +531,26 @@ def standings_vs_results(latest: DataFrame, nested: DataFrame) -> DataFrame:
         (F.col("points") - (z("results_won") * 3 + z("results_drawn"))).alias("points_gap"),
         (F.col("played").isNotNull() & (F.col("played") >= z("results_played"))).alias("consistent"),
     )
+
+
+def season_overview(
+    records: DataFrame, competitions: Sequence[str] | None = None, season: int | None = None,
+    status: str | None = "FINISHED",
+) -> DataFrame:
+    """Per competition and season: matches in their latest state, goals, home wins, draws and
+    away wins.  Without ``competitions`` or ``season`` all count; an empty status keeps all."""
+    m = only_status(latest_match_state(records), status)
+    if competitions is not None:
+        m = m.where(F.col("competition_code").isin(list(competitions)))
+    if season is not None:
+        m = m.where(F.col("season_year") == season)
+    home, away = F.col("home_score"), F.col("away_score")
+    goals = F.sum(home.cast("bigint") + away)
+    return m.groupBy("competition_code", "season_year").agg(
+        F.count(F.lit(1)).alias("matches"),
+        goals.alias("goals"),
+        (goals / F.count(F.lit(1))).alias("avg_goals"),
+        F.count_if(home > away).alias("home_wins"),
+        F.count_if(home == away).alias("draws"),
+        F.count_if(home < away).alias("away_wins"),
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.operators import commerce, exports, fraud, messages, reports
+from tidewater.operators import commerce, events, exports, fraud, messages, reports
 from tidewater.sources.tables import read_table
 
 
@@ -228,6 +228,26 @@ def user_activity_profile(spark: SparkSession, root: str) -> DataFrame:
     return messages.user_activity_profile(_log(spark, root))
 
 
+def session_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per browsing session: start, end, duration, events, products, users and cart events."""
+    return events.session_summary(_log(spark, root))
+
+
+def products_seen_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products that turn up in the same browsing sessions, with their lift."""
+    return events.products_seen_together(_log(spark, root))
+
+
+def order_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Per order: current status and total, when placed and delivered, payments and balance."""
+    return events.order_ledger(_log(spark, root))
+
+
+def card_testing_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Per user, the densest 10 seconds of failed payments."""
+    return events.card_testing_bursts(_log(spark, root))
+
+
 # Check SQL (DuckDB): messages per topic and partition, per topic and overall.
 TOPIC_DISTRIBUTION_SQL = """
 WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM commerce_messages),

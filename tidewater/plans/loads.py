@@ -1,10 +1,15 @@
-"""Load checks over the raw tables."""
+"""Loading raw tables, with checks of what was loaded."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.quality import column_profile
+from tidewater.session import scratch_path
+from tidewater.sources.files import export_csv, load_csv
 from tidewater.sources.tables import RAW_TABLES, read_table
 
 
@@ -20,6 +25,26 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+CSV_TABLES = (
+    "raw_orders", "raw_customers", "raw_order_items", "raw_order_payments", "raw_order_reviews", "raw_products",
+    "raw_sellers", "raw_category", "raw_geolocation",
+)
+
+
+def csv_load_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Carry the retail tables over as CSV files and profile every column of the tables loaded
+    from them."""
+    run = scratch_path(spark, "csv-load")
+    profiles = []
+    for name in CSV_TABLES:
+        source = read_table(spark, root, name)
+        export_csv(source, f"{run}/csv/{name}")
+        load_csv(spark, f"{run}/csv/{name}", source.schema).write.parquet(f"{run}/tables/{name}")
+        loaded = spark.read.parquet(f"{run}/tables/{name}")
+        profiles.append(column_profile(loaded).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, profiles)
+
+
 # Check SQL (DuckDB): stored rows per raw table.
 TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in RAW_TABLES

@@ -164,6 +164,17 @@ def review_score_by_category(spark, root):
     )
 
 
+def freight_by_distance(spark, root):
+    """Per 100 km between seller and customer: items, mean freight and mean days to deliver."""
+    names = ("raw_order_items", "raw_orders", "raw_customers", "raw_sellers", "raw_geolocation")
+    return retail.freight_by_distance(*[_t(spark, root, name) for name in names])
+
+
+def customer_cohort_retention(spark, root):
+    """Per month of first purchase: how many of its people bought in each month since."""
+    return retail.customer_cohort_retention(_t(spark, root, "raw_orders"), _t(spark, root, "raw_customers"))
+
+
 # Scheduled jobs ----------------------------------------------------------------------
 
 STAGING = {

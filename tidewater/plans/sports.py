@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import quality, sports
@@ -126,3 +128,11 @@ def standings_vs_results(spark, root):
     """Each team's latest standings row reconciled with its record in the latest match results."""
     latest = sports.latest_snapshots(sports.standing_snapshots(_standings(spark, root)))
     return sports.standings_vs_results(latest, sports.stg_matches_nested(_matches(spark, root)))
+
+
+def season_overview(
+    spark, root, competitions: Sequence[str] | None = None, season: int | None = None,
+    status: str | None = "FINISHED",
+):
+    """Per competition and season: matches, goals, home wins, draws and away wins."""
+    return sports.season_overview(normalize_matches(spark, root), competitions, season, status)

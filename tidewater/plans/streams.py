@@ -9,12 +9,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators import fraud, messages
+from tidewater.operators.decode import ENVELOPE_KEY
 from tidewater.plans import sports as sports_plans
 from tidewater.session import scratch_path
-from tidewater.sources.envelope import land_envelope
-from tidewater.sources.landing import land_documents, load_new_files
+from tidewater.sources.envelope import land_envelope, publish, read_topic_stream, to_envelope
+from tidewater.sources.landing import archive_stream, land_documents, load_new_files, read_archive
 from tidewater.sources.tables import read_table
 from tidewater.streaming.commerce import run_windowed_analytics
+from tidewater.streaming.replays import run_without_replays
 
 
 def watermarked_window_stream(spark: SparkSession, root: str, slice_hours: int = 6) -> DataFrame:
@@ -54,3 +57,35 @@ def landed_file_load(spark: SparkSession, root: str) -> DataFrame:
         )
         out = n if out is None else out.unionByName(n)
     return out
+
+
+def archived_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Archive the commerce log as JSON documents by topic and arrival date, and read the
+    archive back.  A topic holds each offset once, so the log lands without stored copies."""
+    run = scratch_path(spark, "archive")
+    log = read_table(spark, root, "commerce_messages")
+    land_envelope(log.dropDuplicates(ENVELOPE_KEY), f"{run}/landed")
+    archive_stream(read_topic_stream(spark, f"{run}/landed"), f"{run}/archive", f"{run}/_checkpoint")
+    return read_archive(spark, f"{run}/archive")
+
+
+def messages_without_replays(spark: SparkSession, root: str) -> DataFrame:
+    """The commerce log as a stream without messages replayed within an hour."""
+    run = scratch_path(spark, "replays")
+    land_envelope(read_table(spark, root, "commerce_messages"), f"{run}/landed")
+    return run_without_replays(spark, f"{run}/landed", f"{run}/emitted", f"{run}/_checkpoint")
+
+
+def published_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Publish fraud alerts as messages keyed by user and dead letters without a key, and read
+    the alerts back from their topic."""
+    run = scratch_path(spark, "alert-topic")
+    log = read_table(spark, root, "commerce_messages")
+    for name, rows, encode in (
+        ("alerts", fraud.fraud_alerts(log), fraud.encode_alerts),
+        ("dead_letters", messages.dead_letters(log), lambda dead: to_envelope(dead, "shop.dead_letters", None)),
+    ):
+        rows.write.parquet(f"{run}/{name}")
+        stream = spark.readStream.schema(rows.schema).parquet(f"{run}/{name}")
+        publish(encode(stream), f"{run}/_checkpoint_{name}", f"{run}/topic_{name}")
+    return fraud.decode_alerts(spark.read.parquet(f"{run}/topic_alerts"))

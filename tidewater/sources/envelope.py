@@ -77,3 +77,22 @@ def to_envelope(df: DataFrame, topic: str, key: str | None) -> DataFrame:
         F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
     )
+
+
+def publish(
+    messages: DataFrame, checkpoint: str, path: str | None = None, kafka_options: Mapping[str, str] | None = None
+):
+    """Publish a stream of encoded messages (``key, value, topic``) to Kafka, or to a topic
+    kept as Parquet files at ``path``.
+
+    Runs over the available input and ends.  Published input is remembered in ``checkpoint``,
+    so files never repeat a message; Kafka may, if the job dies between sending a batch and
+    noting it down.
+    """
+    if kafka_options:
+        writer = messages.writeStream.format("kafka").options(**kafka_options)
+    else:
+        writer = messages.writeStream.format("parquet").option("path", path)
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query

@@ -4,21 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SEED_SCHEMA = "order_id string, delivery_date string"
 
 
-def load_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+# Quotes are doubled inside quoted text, backslashes and outer spaces are plain text, and
+# times carry microseconds and their offset from UTC.
+_CSV = {
+    "header": "true",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+CSV_ROWS_PER_FILE = 1_000_000
+
+
+def export_csv(df: DataFrame, path: str) -> None:
+    """Write a table as CSV files that ``load_csv`` reads back unchanged.  Text with line
+    breaks keeps a file in one task when read, so files are kept small."""
+    df.write.options(**_CSV).option("maxRecordsPerFile", CSV_ROWS_PER_FILE).csv(path)
+
+
+def load_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Load CSV files as exact raw copies with a declared schema.  Quoted fields may
-    span lines (review texts do)."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    span lines (review texts do); empty text is quoted, null is not."""
+    return spark.read.schema(schema).options(**_CSV).option("multiLine", True).option("mode", "FAILFAST").csv(path)
 
 
 def read_seed_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -76,3 +76,40 @@ def archive_envelope(envelope: DataFrame, root: str) -> None:
         F.date_format("timestamp", "dd").alias("day"),
     )
     out.write.mode("append").partitionBy("kind", "year", "month", "day").text(root)
+
+
+def archive_stream(messages: DataFrame, root: str, checkpoint: str, continuous: bool = False):
+    """Archive a topic stream as JSON lines under ``topic=/year=/month=/day=`` of arrival (UTC).
+
+    Values that aren't valid JSON are skipped.  The file sink commits each micro-batch once
+    and resumes from ``checkpoint``.  ``continuous`` keeps archiving, with a flush every 30
+    seconds, and returns the running query; otherwise the call ends with the available input.
+    """
+    text = F.col("value").cast("string")
+    # In valid JSON a line break can only stand between tokens, where a space does as well.
+    documents = messages.where(F.is_valid_utf8(text) & strict_json(text).isNotNull()).select(
+        F.regexp_replace(text, r"[\r\n]+", " ").alias("value"), "topic",
+        F.date_format("timestamp", "yyyy").alias("year"),
+        F.date_format("timestamp", "MM").alias("month"),
+        F.date_format("timestamp", "dd").alias("day"),
+    )
+    writer = (
+        documents.writeStream.format("text").partitionBy("topic", "year", "month", "day")
+        .option("path", root).option("checkpointLocation", checkpoint)
+    )
+    if continuous:
+        return writer.trigger(processingTime="30 seconds").start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
+
+
+def read_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Archived documents: topic, arrival date as text, event id (if any) and JSON text."""
+    event_id = F.try_variant_get(F.try_parse_json("value"), "$.event_id", "string")
+    return spark.read.text(root).select(
+        "topic",
+        F.format_string("%04d", F.col("year").cast("int")).alias("year"),
+        *[F.format_string("%02d", F.col(part).cast("int")).alias(part) for part in ("month", "day")],
+        event_id.alias("event_id"), F.col("value").alias("payload"),
+    )
