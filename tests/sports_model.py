@@ -108,7 +108,9 @@ def standing_snapshots(root):
         rows = first.get("table")
         if not isinstance(rows, list):
             continue
-        filters = doc.get("filters") or {}
+        filters = doc.get("filters")
+        if filters is None:
+            continue
         season = filters.get("season", 2024)
         season = int(season) if season is not None else 2024
         typ = (first.get("type") or "").upper()

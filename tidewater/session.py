@@ -17,6 +17,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # An object that repeats a key is valid JSON; its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
