@@ -306,7 +306,7 @@ def distance_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Colum
     """Great-circle distance between two places given in degrees."""
     lat1, lng1, lat2, lng2 = (F.radians(c) for c in (lat1, lng1, lat2, lng2))
     h = F.pow(F.sin((lat2 - lat1) / 2), F.lit(2)) + F.cos(lat1) * F.cos(lat2) * F.pow(F.sin((lng2 - lng1) / 2), F.lit(2))
-    return F.asin(F.sqrt(F.least(h, F.lit(1.0)))) * (2 * EARTH_RADIUS_KM)
+    return F.asin(F.sqrt(F.when(h > 1, 1.0).otherwise(h))) * (2 * EARTH_RADIUS_KM)
 
 
 def freight_by_distance(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,7 +33,10 @@ def export_csv(df: DataFrame, path: str) -> None:
 def load_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Load CSV files as exact raw copies with a declared schema.  Quoted fields may
     span lines (review texts do); empty text is quoted, null is not."""
-    return spark.read.schema(schema).options(**_CSV).option("multiLine", True).option("mode", "FAILFAST").csv(path)
+    # The reader puts this text for a missing value, and takes it for null wherever it stands.
+    missing = uuid.uuid4().hex
+    reader = spark.read.schema(schema).options(**_CSV).options(multiLine=True, mode="FAILFAST", nullValue=missing)
+    return reader.csv(path)
 
 
 def read_seed_csv(spark: SparkSession, path: str) -> DataFrame:
