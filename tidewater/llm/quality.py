@@ -127,8 +127,8 @@ def train_quality_model(docs: DataFrame, text: str = "text", training_rows: int
     """Learn the model from all documents.
 
     The rules vote on every document; only the number of documents with each pattern of
-    votes (at most 6,561) reaches the driver.  The scorer is trained on about
-    ``training_rows`` documents.  Without any documents, every text gets the score 0.5.
+    votes (at most 6,561) reaches the driver.  The scorer is trained on at most about
+    ``training_rows`` documents, whose texts all differ.  Without any documents, every text gets the score 0.5.
     """
     vote = F.pandas_udf(lambda texts: pd.Series([votes(t) for t in texts]), ArrayType(IntegerType()))
     seen = docs.select(vote(F.col(text)).alias("votes")).groupBy("votes").count().collect()
@@ -141,7 +141,8 @@ def train_quality_model(docs: DataFrame, text: str = "text", training_rows: int
     features = F.pandas_udf(lambda texts: pd.Series([hashed_features(t) for t in texts]), ArrayType(FloatType()))
     share = min(1.0, training_rows / counts.sum())
     chosen = docs.where(F.pmod(F.xxhash64(F.lit("training"), F.col(text)), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
-    sample = chosen.select(vote(F.col(text)).alias("votes"), features(F.col(text)).alias("features")).toArrow()
+    # Copies are chosen together, however many there are; one of them is enough.
+    sample = chosen.select(text).distinct().select(vote(F.col(text)).alias("votes"), features(F.col(text)).alias("features")).toArrow()
     if not len(sample):
         return QualityModel(np.zeros(FEATURES), 0.0)
     matrix = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
