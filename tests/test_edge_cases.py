@@ -167,13 +167,13 @@ def table(names, drop_points=False, **extra):
 def test_standings_cleaning_and_changes(spark):
     # Made-up league tables, one with a row missing its points.
     def body(rows, typ="TOTAL", season=True):
-        d = {"standings": [{"type": typ, "table": rows}]}
-        if season:
-            d["filters"] = {"season": "2025"}
-        return json.dumps(d)
+        return json.dumps({"standings": [{"type": typ, "table": rows}], "filters": {"season": "2025"} if season else {}})
 
     a, b = table([" A ", "", "  "]), table(["A", "B", "C"])
     bodies = [body(a, "home"), body(a, "x", season=False), body(b), body(a), body(table(["A"], drop_points=True))]
+    # Without filters a table can't be told apart from others, so it is rejected.
+    for filters in ({}, {"filters": None}):
+        bodies.append(json.dumps({"standings": [{"type": "TOTAL", "table": b}], **filters}))
     snaps = sports.standing_snapshots(feed(spark, bodies))
     got = {r.poll_id: r for r in snaps.collect()}
     assert set(got) == {1, 2, 3, 4}

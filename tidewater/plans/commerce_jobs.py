@@ -55,10 +55,11 @@ def run_commerce_streams(
     kafka_options: dict | None = None,
     watermark: str = "30 seconds",
     files_per_batch: int | None = None,
+    starting_offsets: str = "earliest",
 ) -> None:
     """Run the three consumers and the exporter as checkpointed streams over the topic
     stream (Kafka when ``kafka_options`` are given, else what has newly landed at
-    ``landed``; see ``read_topic_stream`` on ``files_per_batch``).
+    ``landed``; see ``read_topic_stream`` on ``files_per_batch`` and ``starting_offsets``).
 
     Consumers write their reports, alerts (as keyed JSON messages) and dead letters to
     Parquet sinks under ``out``; the exporter appends to warehouse tables under
@@ -69,7 +70,8 @@ def run_commerce_streams(
     from tidewater.streaming import commerce as sc
 
     def source():
-        return read_topic_stream(spark, landed, kafka_options=kafka_options, files_per_batch=files_per_batch)
+        return read_topic_stream(spark, landed, kafka_options=kafka_options, files_per_batch=files_per_batch,
+                                 starting_offsets=starting_offsets)
 
     frames = {}
     for prefix, build in (("analytics", sc.analytics_streams), ("inventory", sc.inventory_streams),
