@@ -22,6 +22,18 @@ def test_pages_that_mark_no_article():
     assert main_text("plain &lt; text") == "plain < text"
 
 
+def test_wrappers_that_look_like_furniture():
+    side = f'<nav><a href="/">Home</a></nav><aside><article>{LONG}</article></aside><div class="related"><article><p>Another story.</article></div>'
+    talk = f'<div id="comments"><p>{LONG}<p>{LONG}<p>{LONG}</div>'
+    for wrapper in ('form id="aspnetForm"', 'div class="content-sidebar-wrap"', 'div class="has-sidebar"', 'form><div class="has-sidebar"'):
+        for inner in ("article", "main", "div"):
+            page = f"<body><{wrapper}>{side}<{inner}><h1>Title</h1><p>{LONG}</p><p>{LONG}</p></{inner}>{talk}</div></form><footer>{LONG}</footer>"
+            assert main_text(page) == f"Title {LONG} {LONG}", (wrapper, inner)
+    assert main_text(f"<main class='has-sidebar'><form>{LONG}</form></main>") == LONG
+    assert main_text(f"<div><p>{LONG}</p></div>{talk}") == LONG
+    assert main_text(f'<div class="widget w-1"><h1>Title</h1></div><div class="widget"><p>{LONG}</p></div><div class="widget"><p>{LONG}</p></div>') == f"Title {LONG} {LONG}"
+
+
 def test_odd_pages(spark):
     for page in (None, "", "   ", "<", "<p", "<!--", "<script>x", "</div></div>", "<a href='", "<nav>Home"):
         assert isinstance(main_text(page), str)

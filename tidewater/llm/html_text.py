@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -29,6 +30,8 @@ FURNITURE_WORDS = set(
     " disclaimer discussion footer form masthead menu modal nav navbar navigation newsletter notice notification popup promo promoted reader-comments related"
     " replies reply respond search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
+# What discussions are called; they can be longer than the text that they are about.
+DISCUSSION_WORDS = set("comment comments discussion reader-comments replies reply respond".split())
 # Frequent words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
     "a an and are as at be but by for from had has have he her his i in is it not of on or she that the their they this to was we were which with you"
@@ -40,22 +43,58 @@ STOP_WORDS = frozenset(
 SHORT_CHARS = 70
 LINK_SHARE = 0.4
 STOP_SHARE = 0.15
+# How much a character counts in the search for the region with the main text.
+ARTICLE_WEIGHT = 4
+DISCUSSION_WEIGHT = 0.1
 
 
 @dataclass
 class Block:
     """A stretch of text between tags that break lines."""
 
-    furniture: bool
+    mark: int  # number of the innermost regions around it that look like furniture, or 0
     article: int  # number of the article that it stands in, or 0
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
+    furniture: bool = False
+
+
+@dataclass
+class Mark:
+    """Regions that look like furniture for the same reason, side by side."""
+
+    outer: int  # number of the next such regions around them, or 0
+    weight: float  # of its text in the search for the main text; 0 if it can't hold that
+
+
+def find_furniture(blocks: list[Block], marks: list[Mark], starts: list[int]) -> None:
+    """Say which blocks are furniture: those in marked regions, except wrappers.
+
+    A form or a layout named after its sidebar may hold the whole page, and each paragraph
+    may be a widget.  So the mark with more text of its own than any other, and than there
+    is without a mark, stands for wrappers, and so do those around it.  Text of an article
+    that begins under the mark counts more, that of discussions less.  ``starts`` has the
+    mark under which each article begins.
+    """
+    weights = Counter({0: 0})
+    for b in blocks:
+        if b.linked <= LINK_SHARE * len(b.text):
+            weights[b.mark] += len(b.text) * marks[b.mark].weight * (ARTICLE_WEIGHT if b.article and starts[b.article] == b.mark else 1)
+    mark = max(weights, key=weights.get)
+    wrappers = {0}
+    if sum(len(b.text) for b in blocks if b.mark == mark) >= SHORT_CHARS:
+        while mark:
+            wrappers.add(mark)
+            mark = marks[mark].outer
+    for b in blocks:
+        b.furniture = b.mark not in wrappers
 
 
 def split_blocks(page: str) -> list[Block]:
     """The blocks of a page that have text, in order.  Unclosed tags are tolerated."""
-    blocks, open_regions, articles, in_link, at = [Block(False, 0)], [("", False, 0)], 0, False, 0
+    blocks, open_regions, in_link, at = [Block(0, 0)], [("", 0, 0)], False, 0
+    marks, numbers, starts = [Mark(0, 1)], {}, [0]
 
     def add(piece: str) -> None:
         if piece:
@@ -76,14 +115,23 @@ def split_blocks(page: str) -> list[Block]:
         if name in INLINE or name == "br":
             continue
         if name in REGIONS and not tag[2]:
-            _, furniture, article = open_regions[-1]
+            _, mark, article = open_regions[-1]
             words = {w for values in ATTRIBUTE.findall(tag[4]) for w in re.split(r"[\s_]+|(?<=[a-z])(?=[A-Z])", "".join(values))}
-            words |= {part for w in words for part in w.split("-")}
-            furniture |= name in FURNITURE_TAGS or name == "header" and not article or not FURNITURE_WORDS.isdisjoint(w.lower() for w in words) and name != "body"
-            if name in ("article", "main") and not furniture and not article:
-                articles += 1
-                article = articles
-            open_regions.append((name, furniture, article))
+            words = {part.lower() for w in words for part in (w, *w.split("-"))}
+            by_tag = name in FURNITURE_TAGS or name == "header" and not article
+            if name == "main":
+                mark = 0
+            elif by_tag or name != "body" and not FURNITURE_WORDS.isdisjoint(words):
+                weight = 0 if by_tag and name != "form" else 1 if DISCUSSION_WORDS.isdisjoint(words) else DISCUSSION_WEIGHT
+                reason = (mark, name if by_tag else "", frozenset(words & FURNITURE_WORDS))
+                if reason not in numbers:
+                    numbers[reason] = len(marks)
+                    marks.append(Mark(mark, min(weight, marks[mark].weight)))
+                mark = numbers[reason]
+            if name in ("article", "main") and not article:
+                starts.append(mark)
+                article = len(starts) - 1
+            open_regions.append((name, mark, article))
         elif name in REGIONS and any(name == region[0] for region in open_regions):
             while open_regions.pop()[0] != name:
                 pass
@@ -92,7 +140,9 @@ def split_blocks(page: str) -> list[Block]:
     add(page[at:])
     for block in blocks:
         block.text = " ".join("".join(block.pieces).split())
-    return [block for block in blocks if block.text]
+    blocks = [block for block in blocks if block.text]
+    find_furniture(blocks, marks, starts)
+    return blocks
 
 
 def classify(block: Block, has_article: bool) -> bool | None:
@@ -109,7 +159,7 @@ def main_text(page: str | None) -> str:
     """The main text of a page, its blocks joined by a space; empty if there is none.
 
     Long blocks with many stop words and few links are main text; menus, headers, footers,
-    sidebars, notices, adverts, forms and comments are not.  Where a page marks its
+    sidebars, notices, adverts, forms and comments are not, unless one wraps the main text.  Where a page marks its
     article, nothing else counts.  In the second pass the rest, such as headings and short
     paragraphs, takes the label of the nearest decided block, in the same article if there
     is one, and that of main text in case of a tie or where nothing is decided.
