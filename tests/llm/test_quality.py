@@ -1,6 +1,8 @@
 import numpy as np
+from pyspark.sql import functions as F
 from rows import documents, empty
 
+from tidewater.llm import quality
 from tidewater.llm.quality import UNSURE, label_model, train_quality_model, votes, with_quality
 
 
@@ -25,6 +27,15 @@ def test_held_out_labels(spark, data_root):
     assert kept[1] > 0.98 and kept[0] < 0.2
 
 
+def test_training_sample_does_not_shrink_with_copies(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(quality, "fit_linear", lambda features, target: sizes.append(len(features)) or (np.zeros(features.shape[1]), 0.0))
+    texts = lambda rows, distinct: spark.range(rows).select(F.concat(F.lit("invented text number "), F.col("id") % distinct).alias("text"))
+    for rows, distinct in ((100_000, 10), (20_000, 1000), (3000, 3000)):
+        train_quality_model(texts(rows, distinct), training_rows=200)
+    assert sizes == [10, 200, 200]
+
+
 def test_odd_rows(spark):
     assert votes(None) == votes("") == votes("few words") == [UNSURE] * 8
     docs = documents(spark)

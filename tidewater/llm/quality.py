@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, DoubleType, FloatType, IntegerType
 
 from tidewater.llm.html_text import STOP_WORDS
 
-# Training takes about this many documents, chosen by a hash of the text.
+# Training takes this many distinct texts, those with the smallest hashes.
 TRAINING_ROWS = 4000
 BUCKETS = 2048
 FEATURES = BUCKETS + 5
@@ -127,11 +127,14 @@ def train_quality_model(docs: DataFrame, text: str = "text", training_rows: int
     """Learn the model from all documents.
 
     The rules vote on every document; only the number of documents with each pattern of
-    votes (at most 6,561) reaches the driver.  The scorer is trained on at most about
-    ``training_rows`` documents, whose texts all differ.  Without any documents, every text gets the score 0.5.
+    votes (at most 6,561) reaches the driver.  The scorer is trained on the
+    ``training_rows`` distinct texts with the smallest hashes, or on all if there are fewer,
+    however many rows and copies there are.  Without any documents, every text gets the score 0.5.
     """
     vote = F.pandas_udf(lambda texts: pd.Series([votes(t) for t in texts]), ArrayType(IntegerType()))
-    seen = docs.select(vote(F.col(text)).alias("votes")).groupBy("votes").count().collect()
+    place = F.xxhash64(F.lit("training"), F.col(text))
+    # Equal texts have equal votes, so the distinct texts of all patterns add up.
+    seen = docs.select(vote(F.col(text)).alias("votes"), place.alias("place")).groupBy("votes").agg(F.count(F.lit(1)).alias("count"), F.approx_count_distinct("place", 0.02).alias("texts")).collect()
     if not seen:
         return QualityModel(np.zeros(FEATURES), 0.0)
     counts = np.array([r["count"] for r in seen], float)
@@ -139,12 +142,12 @@ def train_quality_model(docs: DataFrame, text: str = "text", training_rows: int
     label = {tuple(r["votes"]): p for r, p in zip(seen, good, strict=True)}
 
     features = F.pandas_udf(lambda texts: pd.Series([hashed_features(t) for t in texts]), ArrayType(FloatType()))
-    share = min(1.0, training_rows / counts.sum())
-    chosen = docs.where(F.pmod(F.xxhash64(F.lit("training"), F.col(text)), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
+    # A range of hashes with somewhat more texts than needed, since their number is an estimate; the surplus is cut off below.
+    share = (1.25 * training_rows + 100) / max(1, sum(r["texts"] for r in seen))
+    last = min(2**63 - 1, int(share * 2**64) - 2**63)
     # Copies are chosen together, however many there are; one of them is enough.
-    sample = chosen.select(text).distinct().select(vote(F.col(text)).alias("votes"), features(F.col(text)).alias("features")).toArrow()
-    if not len(sample):
-        return QualityModel(np.zeros(FEATURES), 0.0)
+    chosen = docs.where(place <= F.lit(last)).select(text).distinct()
+    sample = chosen.select(place.alias("place"), vote(F.col(text)).alias("votes"), features(F.col(text)).alias("features")).toArrow().sort_by("place").slice(0, training_rows)
     matrix = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
     return QualityModel(*fit_linear(matrix, np.array([label[tuple(v)] for v in sample["votes"].to_pylist()])))
 
