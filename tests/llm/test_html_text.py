@@ -34,6 +34,13 @@ def test_wrappers_that_look_like_furniture():
     assert main_text(f'<div class="widget w-1"><h1>Title</h1></div><div class="widget"><p>{LONG}</p></div><div class="widget"><p>{LONG}</p></div>') == f"Title {LONG} {LONG}"
 
 
+def test_adverts_do_not_drop_the_text_beside_them():
+    ad = '<div class="ad">Buy!</div>'
+    page = f"<article><p>{LONG}<p>First.<p>Second.</p>{ad}<p>{LONG}</p>{ad}<h2>Heading</h2><p>Third.<p>{LONG}</article>"
+    assert main_text(page) == f"{LONG} First. Second. {LONG} Heading Third. {LONG}"
+    assert main_text("<p>Hello.</p><form>Search this site</form>") == "Hello."
+
+
 def test_odd_pages(spark):
     for page in (None, "", "   ", "<", "<p", "<!--", "<script>x", "</div></div>", "<a href='", "<nav>Home"):
         assert isinstance(main_text(page), str)

@@ -147,7 +147,7 @@ def split_blocks(page: str) -> list[Block]:
 
 def classify(block: Block, has_article: bool) -> bool | None:
     """First pass: whether a block is main text on its own evidence; None if it can't tell."""
-    if block.furniture or has_article and not block.article or block.linked > LINK_SHARE * len(block.text):
+    if has_article and not block.article or block.linked > LINK_SHARE * len(block.text):
         return False
     words = block.text.lower().split()
     if len(block.text) < SHORT_CHARS or sum(w.strip(".,;:!?") in STOP_WORDS for w in words) < STOP_SHARE * len(words):
@@ -162,10 +162,11 @@ def main_text(page: str | None) -> str:
     sidebars, notices, adverts, forms and comments are not, unless one wraps the main text.  Where a page marks its
     article, nothing else counts.  In the second pass the rest, such as headings and short
     paragraphs, takes the label of the nearest decided block, in the same article if there
-    is one, and that of main text in case of a tie or where nothing is decided.
+    is one, and that of main text in case of a tie or where nothing is decided.  Furniture
+    says nothing about the text beside it.
     """
-    blocks = split_blocks(page or "")
-    has_article = any(b.article and not b.furniture for b in blocks)
+    blocks = [b for b in split_blocks(page or "") if not b.furniture]
+    has_article = any(b.article for b in blocks)
     first = [classify(b, has_article) for b in blocks]
     far = len(blocks) + 1
     distance = {True: [far] * len(blocks), False: [far] * len(blocks)}
