@@ -41,6 +41,21 @@ def test_adverts_do_not_drop_the_text_beside_them():
     assert main_text("<p>Hello.</p><form>Search this site</form>") == "Hello."
 
 
+def test_languages_without_stop_words():
+    texts = (
+        "Комиссия сообщила, что причину задержки установить не удалось и что подробный доклад будет представлен до конца месяца.",
+        "Komisja poinformowała, że nie udało się ustalić przyczyny opóźnienia, a do końca miesiąca zostanie przedstawiony szczegółowy raport.",
+        "委员会表示，目前还无法查明延误的原因，并将在本月底之前提交一份详细的报告，供各方参考。",
+    )
+    menu = "".join(f'<li><a href="/{i}">Entry number {i}</a></li>' for i in range(5))
+    for text in texts:
+        assert main_text(f"<ul>{menu}</ul><p>{text}</p><ul>{menu}</ul>") == text
+        assert main_text(f'<article><p>{text}</p><div class="ad">Buy!</div><p>{text}</p></article>') == f"{text} {text}"
+    assert main_text(f"<p>{LONG}</p><p>{LONG}</p><ul>{menu}</ul><p>{texts[0]}</p><ul>{menu}</ul>") == f"{LONG} {LONG} {texts[0]}"
+    tags = "holiday beach flight hotel cheap deals summer island booking travel luggage passport"
+    assert main_text(f"<p>{LONG}</p><p>{LONG}</p><ul>{menu}</ul><p>{tags}</p><ul>{menu}</ul>") == f"{LONG} {LONG}"
+
+
 def test_odd_pages(spark):
     for page in (None, "", "   ", "<", "<p", "<!--", "<script>x", "</div></div>", "<a href='", "<nav>Home"):
         assert isinstance(main_text(page), str)

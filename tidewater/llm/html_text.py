@@ -40,9 +40,15 @@ STOP_WORDS = frozenset(
     " al como con del el ella esta este fue ha las lo los más me muy no o para pero por si sin su sus una y ya".split()
 )
 
+# Letters of scripts in which none of these languages is written, and those that stand for whole syllables or words.
+OTHER_SCRIPT = re.compile("[\u0370-\u1dff\u2e80-\ud7ff\uf900-\ufaff\U00020000-\U0003ffff]")
+IDEOGRAPH = re.compile("[\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
 SHORT_CHARS = 70
 LINK_SHARE = 0.4
 STOP_SHARE = 0.15
+# Stop words among the long blocks of a page whose language has a list.
+KNOWN_LANGUAGE_SHARE = 0.25
 # How much a character counts in the search for the region with the main text.
 ARTICLE_WEIGHT = 4
 DISCUSSION_WEIGHT = 0.1
@@ -83,7 +89,7 @@ def find_furniture(blocks: list[Block], marks: list[Mark], starts: list[int]) ->
             weights[b.mark] += len(b.text) * marks[b.mark].weight * (ARTICLE_WEIGHT if b.article and starts[b.article] == b.mark else 1)
     mark = max(weights, key=weights.get)
     wrappers = {0}
-    if sum(len(b.text) for b in blocks if b.mark == mark) >= SHORT_CHARS:
+    if is_long(" ".join(b.text for b in blocks if b.mark == mark)):
         while mark:
             wrappers.add(mark)
             mark = marks[mark].outer
@@ -145,20 +151,34 @@ def split_blocks(page: str) -> list[Block]:
     return blocks
 
 
-def classify(block: Block, has_article: bool) -> bool | None:
-    """First pass: whether a block is main text on its own evidence; None if it can't tell."""
-    if has_article and not block.article or block.linked > LINK_SHARE * len(block.text):
-        return False
-    words = block.text.lower().split()
-    if len(block.text) < SHORT_CHARS or sum(w.strip(".,;:!?") in STOP_WORDS for w in words) < STOP_SHARE * len(words):
-        return None
-    return True
+def is_long(text: str) -> bool:
+    """Whether a text is longer than most headings; an ideograph counts as three letters."""
+    return len(text) + (0 if text.isascii() else 2 * len(IDEOGRAPH.findall(text))) >= SHORT_CHARS
+
+
+def classify(blocks: list[Block], has_article: bool) -> list[bool | None]:
+    """First pass: whether each block is main text on its own evidence; None if it can't tell.
+
+    Stop words tell sentences from lists of words, but only in languages that have a list.
+    On pages in others, and in blocks in other scripts, length and links decide.
+    """
+    labels = [False if has_article and not b.article or b.linked > LINK_SHARE * len(b.text) else None for b in blocks]
+    shares = {}
+    for i, block in enumerate(blocks):
+        if labels[i] is None and is_long(block.text):
+            words = block.text.lower().split()
+            shares[i] = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
+    known = sum(share * len(blocks[i].text) for i, share in shares.items()) >= KNOWN_LANGUAGE_SHARE * sum(len(blocks[i].text) for i in shares)
+    for i, share in shares.items():
+        if not known or share >= STOP_SHARE or 2 * len(OTHER_SCRIPT.findall(blocks[i].text)) > len(blocks[i].text):
+            labels[i] = True
+    return labels
 
 
 def main_text(page: str | None) -> str:
     """The main text of a page, its blocks joined by a space; empty if there is none.
 
-    Long blocks with many stop words and few links are main text; menus, headers, footers,
+    Long blocks with few links and, in languages with a list of them, many stop words are main text; menus, headers, footers,
     sidebars, notices, adverts, forms and comments are not, unless one wraps the main text.  Where a page marks its
     article, nothing else counts.  In the second pass the rest, such as headings and short
     paragraphs, takes the label of the nearest decided block, in the same article if there
@@ -167,7 +187,7 @@ def main_text(page: str | None) -> str:
     """
     blocks = [b for b in split_blocks(page or "") if not b.furniture]
     has_article = any(b.article for b in blocks)
-    first = [classify(b, has_article) for b in blocks]
+    first = classify(blocks, has_article)
     far = len(blocks) + 1
     distance = {True: [far] * len(blocks), False: [far] * len(blocks)}
     for step in (1, -1):
