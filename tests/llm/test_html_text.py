@@ -56,6 +56,12 @@ def test_languages_without_stop_words():
     assert main_text(f"<p>{LONG}</p><p>{LONG}</p><ul>{menu}</ul><p>{tags}</p><ul>{menu}</ul>") == f"{LONG} {LONG}"
 
 
+def test_self_closed_svg_hides_nothing():
+    page = f"""<p>{LONG} An <svg class="icon" aria-label="a > b" />icon.</p><p>{LONG}</p><p><svg viewBox="0 0 1 1"><text>Drawn</text><path d="M0"/></svg>End.</p>"""
+    assert main_text(page) == f"{LONG} An icon. {LONG} End."
+    assert main_text(f"<svg/><p>{LONG}</p>") == LONG
+
+
 def test_odd_pages(spark):
     for page in (None, "", "   ", "<", "<p", "<!--", "<script>x", "</div></div>", "<a href='", "<nav>Home"):
         assert isinstance(main_text(page), str)
