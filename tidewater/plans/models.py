@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.retail import current_customers, first_load_items
+from tidewater.operators.retail import first_load_items
 from tidewater.sources.tables import read_table
 
 DAY_MICROS = 86_400_000_000.0
@@ -46,8 +46,9 @@ def order_features(spark: SparkSession, root: str) -> DataFrame:
         F.min(F.struct(F.col("order_item_id"), F.col("seller_state"))).getField("seller_state").alias("seller_state"),
         F.max("shipping_limit_date").alias("shipping_limit"),
     )
-    customers = current_customers(read_table(spark, root, "raw_customers")).groupBy("customer_id").agg(
-        F.min("customer_state").alias("customer_state")
+    # An extract may lack customers that an earlier one has; each has the state of the latest that knows it.
+    customers = read_table(spark, root, "raw_customers").where(F.col("customer_state").isNotNull()).groupBy("customer_id").agg(
+        F.max(F.struct("_loaded_at", "customer_state")).getField("customer_state").alias("customer_state")
     )
     status = F.lower(F.trim("order_status"))
     o = orders.join(per_order, "order_id", "left").join(customers, "customer_id", "left")
