@@ -1,4 +1,4 @@
-"""The operators over the tables ``documents`` and ``pages``, with production settings.
+"""The operators over the tables ``documents``, ``pages`` and ``embeddings``, with production settings.
 
 Each function takes the session and the folder that holds the tables, works on every row
 and every whole text, and returns one row per document or page unless it says otherwise.
@@ -7,20 +7,24 @@ and every whole text, and returns one row per document or page unless it says ot
 from __future__ import annotations
 
 import os
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.bpe import with_tokens
+from tidewater.llm.collocations import collocations
 from tidewater.llm.exact_dedup import exact_duplicates
 from tidewater.llm.fingerprints import compare_with_next
 from tidewater.llm.frames import saved
+from tidewater.llm.hard_negatives import hard_negatives
 from tidewater.llm.html_text import with_main_text
 from tidewater.llm.mixing import mix_sources
 from tidewater.llm.quality import with_quality
 from tidewater.llm.sharding import number_slots, rendezvous_shard
 from tidewater.llm.simhash import near_duplicate_groups
 from tidewater.llm.token_counts import with_token_count
+from tidewater.llm.top_k import exact_top_k
 from tidewater.llm.warc import assemble_captures, read_records, write_archives
 from tidewater.session import scratch_path
 from tidewater.sources.tables import read_table
@@ -114,3 +118,26 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """For every document, the equal text that stays and how many there are."""
     return exact_duplicates(read_table(spark, root, "documents")).select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", "text_sha256")
+
+
+def mined_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every hundredth vector: for each of its five nearest rows of the same
+    label, ten rows of other labels that score 30 to 90 % as high.
+
+    The labels of every seventh row are off by one, as a labelling error that makes close
+    rows of other labels certain to exist.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(read_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0, label, 5, 10, Fraction(3, 10), Fraction(9, 10), scale=256)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 rows with the highest inner products for every twentieth vector."""
+    found = exact_top_k(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, 20, scale=64)
+    return found.withColumnRenamed("row_id", "vec_id")
+
+
+def collocated_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of two or three words in each language that belong together most."""
+    found = collocations(read_table(spark, root, "documents").select("lang", "text"), top=2000)
+    return found.select("lang", "rank", "phrase", F.col("count").alias("a"), F.col("left_count").alias("l"), F.col("right_count").alias("r"), F.col("total").alias("n"), "score")
