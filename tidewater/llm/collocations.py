@@ -21,15 +21,16 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.frames import saved
+from tidewater.llm.frames import saved, small_letters
 
-CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PIECE_END = "[.,;:!?\\n-\\r]"
 # Text that is counted at a time, in bytes.
 CHUNK = 4 << 20
 # Bits of the table that screens phrases by their parts (8 MB).  If there are very many
 # frequent phrases it lets more rare ones through to the exact count, and nothing is lost.
 SCREEN_BITS = 1 << 26
+# Parts of a language's phrases that are ranked apart before the best of all are ranked.
+PARTS = 64
 
 
 def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -127,7 +128,7 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int, text: str = "tex
     Capital letters A-Z count as small.  A phrase doesn't reach over punctuation or line
     ends.  A null language is ``und``, and a null text is empty.
     """
-    pieces = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.explode(F.split(F.translate(text, CAPITALS, SMALL), PIECE_END, -1)).alias("piece"))
+    pieces = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.explode(F.split(small_letters(F.col(text)), PIECE_END, -1)).alias("piece"))
     levels = []
     for length in range(1, longest + 1):
         found = _counted(pieces, length, levels[-1].where("phrase IS NOT NULL") if levels else None)
@@ -162,8 +163,11 @@ def scored_phrases(counted: DataFrame, top: int, absorbed: int) -> DataFrame:
     lowest = F.min(F.struct(F.expr("over div under").alias("score"), "cut", "left_count", "right_count")).alias("lowest")
     scored = cuts.groupBy("lang", "phrase", "count").agg(lowest).select("lang", "phrase", "count", "lowest.left_count", "lowest.right_count", "lowest.score")
 
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("count"), "phrase"))
-    best = scored.withColumn("rank", rank).where(F.col("rank") <= top)
+    # The best of each part of a language first, so that no task ranks a whole language.
+    best = scored.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(PARTS)))
+    for group in (["lang", "part"], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("count"), "phrase"))
+        best = best.withColumn("rank", rank).where(F.col("rank") <= top)
     return best.join(totals, "lang").select("lang", "rank", "phrase", "count", "left_count", "right_count", "total", "score")
 
 

@@ -7,7 +7,6 @@ those that may be known are joined with the snapshot's texts, byte for byte.
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.frames import only_rows, row_digest, saved, small_side
+from tidewater.llm.frames import only_rows, row_digest, saved, small_letters, small_side
 from tidewater.llm.fuse_filter import build_filter, may_contain
 from tidewater.session import scratch_path
 
@@ -24,14 +23,13 @@ FILTER_KEYS = 1 << 14
 
 
 def normalised(text: Column) -> Column:
-    """A text with A-Z in lower case and its SHA-256; a null text counts as empty."""
+    """A text with A-Z in lower case; a null text counts as empty."""
+    return small_letters(F.coalesce(text, F.lit("")))
 
-    @F.pandas_udf("text string, sha256 binary")
-    def lowered(texts: pd.Series) -> pd.DataFrame:
-        found = [(t or "").encode().lower() for t in texts]
-        return pd.DataFrame({"text": [t.decode() for t in found], "sha256": [hashlib.sha256(t).digest() for t in found]})
 
-    return lowered(text)
+def sha256(text: Column) -> Column:
+    """The digest of a text.  It is never null, which saves joins a second computation."""
+    return F.coalesce(F.unhex(F.sha2(text, 256)), F.lit(b""))
 
 
 @dataclass(frozen=True)
@@ -58,11 +56,11 @@ def take_snapshot(rows: DataFrame, path: str) -> Snapshot:
     Copies are counted before the shuffle, so that a text with very many costs one row for
     each task.  Texts are compared as a whole: digests that collide stay apart.
     """
-    (
-        rows.select("id", "digest", normalised(F.col("text")).alias("n"))
-        .groupBy("n.sha256", "n.text").agg(F.count("*").alias("rows"), F.max(F.struct("id", "digest")).alias("last"))
-        .write.parquet(path)
+    # Numbers of fixed size are summed up in place, so the texts needn't be sorted.
+    found = rows.select("id", "digest", normalised(F.col("text")).alias("text")).groupBy("text").agg(
+        F.count("*").alias("rows"), F.max("id").alias("id"), F.coalesce(F.max_by("digest", "id"), F.max("digest")).alias("digest")
     )
+    found.select(sha256(F.col("text")).alias("sha256"), "text", "rows", F.struct("id", "digest").alias("last")).write.parquet(path)
     texts = rows.sparkSession.read.parquet(path)
     buckets = max(1, -(-texts.count() // FILTER_KEYS))
 
@@ -124,7 +122,8 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     marked alike.  ``key`` is a whole number.
     """
     rows, groups = _in_two_batches(docs, key, text)
-    own = rows.select("id", "digest", "is_new", normalised(F.col("text")).alias("n")).select("id", "digest", "is_new", "n.sha256", F.xxhash64("n.text").alias("check"))
+    text_ = normalised(F.col("text"))
+    own = rows.select("id", "digest", "is_new", sha256(text_).alias("sha256"), F.xxhash64(text_).alias("check"))
     return own.join(groups, ["is_new", "sha256", "check"]).select(
         "id", F.col("last.id").alias("keep_id"), F.col("rows").alias("group_size"),
         F.struct("id", own["digest"]).eqNullSafe(F.struct("last.id", "last.digest")).alias("kept"), F.lower(F.hex("sha256")).alias("text_sha256"),

@@ -11,6 +11,12 @@ from tidewater.session import checkpoint_root
 BROADCAST_ROWS = 1_000_000
 
 
+def small_letters(text: Column) -> Column:
+    """A text with the letters A-Z made small and all others left as they are."""
+    ascii_only = F.octet_length(text) == F.char_length(text)
+    return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
+
+
 def saved(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it from there.
 
