@@ -1,3 +1,5 @@
+import time
+
 from pyspark.sql import functions as F
 
 from tidewater.llm.html_text import main_text, with_main_text
@@ -62,6 +64,24 @@ def test_self_closed_svg_hides_nothing():
     assert main_text(f"<svg/><p>{LONG}</p>") == LONG
 
 
+def test_teasers_beside_the_main_text():
+    teaser = '<a href="/x"><div><h3>Another story</h3><p>Read on about the other thing that was in the news of the day, and what it is for.</p></div></a>'
+    text = f"<div><h1>Title</h1><p>{LONG}</p><p>{LONG}</p></div>"
+    assert main_text(f"<body>{text}<article><p>{LONG[:90]}</p></article></body>").startswith(f"Title {LONG} {LONG}")
+    assert main_text(f"<body>{text}<section>{teaser}{teaser}</section></body>") == f"Title {LONG} {LONG}"
+    # A link without an end, or without an address, doesn't take the text with it.
+    assert main_text(f'<ul><li><a href="/">Home</ul>{text}') == main_text(f'<a name="top">{text}') == f"Title {LONG} {LONG}"
+
+
+def test_broken_tags():
+    assert main_text(f"<p data-x=it's>{LONG}</p><p title='a > b'>{LONG}</p>") == f"{LONG} {LONG}"
+    assert main_text(f'<p title="open>{LONG}</p><p>{LONG}</p>') == f"{LONG} {LONG}"
+    for junk in ("<div ", '<div a="', "<div a='x\" ", "<svg ", "<script ", "<!-- ", "<a href=x><div>", "<div>"):
+        start = time.process_time()
+        assert isinstance(main_text(junk * (1_000_000 // len(junk))), str)
+        assert time.process_time() - start < 10, junk
+
+
 def test_odd_pages(spark):
     for page in (None, "", "   ", "<", "<p", "<!--", "<script>x", "</div></div>", "<a href='", "<nav>Home"):
         assert isinstance(main_text(page), str)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -12,12 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-# Comments, elements whose content is no text, and tags.  A self-closed svg has no content.
-MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?!svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>)(script|style|title|template|noscript|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
-    re.I | re.S,
-)
+# A tag from its name on.  Quotes only count where they open the value of an attribute.
+TAG = re.compile(r"(/?)([a-z][a-z0-9:-]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>", re.I)
+# Elements whose content is no text.
+HIDDEN = set("script style title template noscript textarea svg iframe".split())
+HIDDEN_END = {name: re.compile(rf"</{name}\s*>", re.I) for name in HIDDEN}
+PLAIN_TAG = re.compile(r"(/?)([a-z][a-z0-9:-]*+)([^>]*+)>", re.I)
+HREF = re.compile(r"\bhref\s*=", re.I)
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 # Tags within a block; any other tag ends it.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup svg time tt u var wbr".split())
@@ -97,32 +99,63 @@ def find_furniture(blocks: list[Block], marks: list[Mark], starts: list[int]) ->
         b.furniture = b.mark not in wrappers
 
 
+def find_tags(page: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """The markup of a page in order: where it begins and ends, a slash for an end tag, the
+    tag's name in small letters, and its attributes.
+
+    Comments and elements without text have no name and end with their content.  The page is
+    read once from front to back: if quotes leave a tag open to the end of the page, quotes
+    don't count from there on.
+    """
+    quotes, at = True, page.find("<")
+    while at >= 0:
+        end, slash, name, attributes = 0, "", "", ""
+        if page.startswith("<!--", at):
+            end = page.find("-->", at + 4) + 3 if page.find("-->", at + 4) >= 0 else len(page)
+        elif page[at + 1 : at + 2] in ("!", "?"):
+            end = page.find(">", at) + 1
+        elif (page[at + 2 : at + 3] if page[at + 1 : at + 2] == "/" else page[at + 1 : at + 2]).isalpha():
+            tag = TAG.match(page, at + 1) if quotes else None
+            if not tag and (close := page.find(">", at)) >= 0:
+                quotes, tag = False, PLAIN_TAG.match(page, at + 1, close + 1)
+            elif not tag:
+                return
+            if tag:
+                end, slash, name, attributes = tag.end(), tag[1], tag[2].lower(), tag[3]
+                if name in HIDDEN and not slash and not (name == "svg" and attributes.endswith("/")):
+                    close = HIDDEN_END[name].search(page, end)
+                    end, name = close.end() if close else len(page), ""
+        if end:
+            yield at, end, slash, name, attributes
+        at = page.find("<", end or at + 1)
+
+
 def split_blocks(page: str) -> list[Block]:
     """The blocks of a page that have text, in order.  Unclosed tags are tolerated."""
-    blocks, open_regions, in_link, at = [Block(0, 0)], [("", 0, 0)], False, 0
-    marks, numbers, starts = [Mark(0, 1)], {}, [0]
+    blocks, open_regions, link, at = [Block(0, 0)], [("", 0, 0)], 0, 0
+    marks, numbers, starts, open_names = [Mark(0, 1)], {}, [0], Counter()
 
     def add(piece: str) -> None:
         if piece:
             piece = html.unescape(piece)
             blocks[-1].pieces.append(piece)
-            blocks[-1].linked += in_link * len(piece.strip())
+            blocks[-1].linked += len(piece.strip()) if link else 0
 
-    for tag in MARKUP.finditer(page):
-        add(page[at : tag.start()])
-        at = tag.end()
-        name = (tag[3] or "").lower()
+    for start, end, slash, name, attributes in find_tags(page):
+        add(page[at:start])
+        at = end
         if not name:
             continue
         if name == "a":
-            in_link = not tag[2]
+            # A link goes on over blocks, but not beyond the region in which it began.
+            link = len(open_regions) if not slash and HREF.search(attributes) else 0
         if name == "br":
             add(" ")
         if name in INLINE or name == "br":
             continue
-        if name in REGIONS and not tag[2]:
+        if name in REGIONS and not slash:
             _, mark, article = open_regions[-1]
-            words = {w for values in ATTRIBUTE.findall(tag[4]) for w in re.split(r"[\s_]+|(?<=[a-z])(?=[A-Z])", "".join(values))}
+            words = {w for values in ATTRIBUTE.findall(attributes) for w in re.split(r"[\s_]+|(?<=[a-z])(?=[A-Z])", "".join(values))}
             words = {part.lower() for w in words for part in (w, *w.split("-"))}
             by_tag = name in FURNITURE_TAGS or name == "header" and not article
             if name == "main":
@@ -138,10 +171,13 @@ def split_blocks(page: str) -> list[Block]:
                 starts.append(mark)
                 article = len(starts) - 1
             open_regions.append((name, mark, article))
-        elif name in REGIONS and any(name == region[0] for region in open_regions):
-            while open_regions.pop()[0] != name:
-                pass
-        in_link = False if name != "a" else in_link
+            open_names[name] += 1
+        elif open_names[name]:
+            closed = ""
+            while closed != name:
+                closed = open_regions.pop()[0]
+                open_names[closed] -= 1
+            link = link if link <= len(open_regions) else 0
         blocks.append(Block(*open_regions[-1][1:]))
     add(page[at:])
     for block in blocks:
@@ -179,15 +215,16 @@ def main_text(page: str | None) -> str:
     """The main text of a page, its blocks joined by a space; empty if there is none.
 
     Long blocks with few links and, in languages with a list of them, many stop words are main text; menus, headers, footers,
-    sidebars, notices, adverts, forms and comments are not, unless one wraps the main text.  Where a page marks its
-    article, nothing else counts.  In the second pass the rest, such as headings and short
+    sidebars, notices, adverts, forms and comments are not, unless one wraps the main text.  Where a page marks an
+    article that holds most of its good text, nothing else counts.  In the second pass the rest, such as headings and short
     paragraphs, takes the label of the nearest decided block, in the same article if there
     is one, and that of main text in case of a tie or where nothing is decided.  Furniture
     says nothing about the text beside it.
     """
     blocks = [b for b in split_blocks(page or "") if not b.furniture]
-    has_article = any(b.article for b in blocks)
-    first = classify(blocks, has_article)
+    # A page's article may also be a teaser below text that isn't marked as one.
+    good = [b for b, label in zip(blocks, classify(blocks, False), strict=True) if label] or blocks
+    first = classify(blocks, 2 * sum(len(b.text) for b in good if b.article) > sum(len(b.text) for b in good))
     far = len(blocks) + 1
     distance = {True: [far] * len(blocks), False: [far] * len(blocks)}
     for step in (1, -1):
