@@ -2,7 +2,7 @@
 
 Some simple rules each call a text good, bad or neither.  How far each can be trusted
 follows from how they agree over the whole corpus; the labels they give together train a
-linear scorer on hashed character triples, which scores every document.
+linear scorer on hashed shapes of characters, which scores every document in any language.
 """
 
 from __future__ import annotations
@@ -30,6 +30,16 @@ _UPPER = (_BYTES >= ord("A")) & (_BYTES <= ord("Z"))
 _LOWER = (_BYTES >= ord("a")) & (_BYTES <= ord("z")) | (_BYTES >= 0xC0)
 _SYMBOL = np.isin(_BYTES, list(b"#$%&*+/<=>@\\^_`{|}~!"))
 
+# Characters in a shape, and the kind of each character by its code point: letters are 1,
+# symbols 15, and the groups below from 2 on.
+SHAPE = 6
+_GROUPS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t\n\v\f\r\u00a0\u3000", ".।。؟۔", ",،、，", ";:；：", "!?！？", "-'’", "\"()[]«»“”", "/", "<>{}=&")
+_KIND = np.ones(0x20000, np.uint32)
+for _first, _last in ((0, 0x40), (0x5B, 0x60), (0x7B, 0xBF), (0x2000, 0x2E7F), (0x1F000, 0x1FFFF)):
+    _KIND[_first : _last + 1] = 15
+for _number, _group in enumerate(_GROUPS, 2):
+    _KIND[[ord(c) for c in _group]] = _number
+
 
 def votes(text: str | None) -> list[int]:
     """What each rule says of a text: 2 good, 1 unsure, 0 bad.
@@ -55,26 +65,34 @@ def votes(text: str | None) -> list[int]:
         rule(repeats, 0.03, 0.15),
         GOOD if repeats <= 0.03 else rule(max(len(list(run)) for _, run in groupby(words)), 3, 8),
         rule(Counter(words).most_common(1)[0][1] / n, 0.15, 0.3),
-        rule(abs(stops - 0.4), 0.3, 0.4),
+        # A text without any may be in a language that has no list.
+        UNSURE if not stops and not text.isascii() else rule(abs(stops - 0.4), 0.3, 0.4),
         rule(abs(ends - 0.15), 0.12, 0.35),
         rule(abs((upper + lower) / n - 5.5), 2.5, 6),
     ]
 
 
 def hashed_features(text: str | None) -> np.ndarray:
-    """The share of each bucket among the hashed triples of bytes of a text, and how much
-    falls to the fullest 4, 8, 16 and 32 buckets, which is more where a text repeats itself.
+    """The share of each bucket among the hashed shapes of six characters of a text, and how
+    much falls to the fullest 4, 8, 16 and 32 buckets of its triples of characters, which is
+    more where a text repeats itself.
 
-    Shares of a short text say little: all are scaled down for it, and the scale is the last
-    feature."""
-    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8).astype(np.uint32)
-    if len(data) < 3:
+    A shape says of each character only whether it is a letter, a capital, a digit and so
+    on, so that what is learnt in one language holds in others.  Shares of a short text say
+    little: all are scaled down for it, and the scale is the last feature."""
+    text = text or ""
+    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    kinds = _KIND[np.minimum(points, len(_KIND) - 1)]
+    if len(kinds) < SHAPE:
         return np.zeros(FEATURES, np.float32)
-    triples = (data[:-2] << np.uint32(16)) | (data[1:-1] << np.uint32(8)) | data[2:]
-    found = np.bincount((triples * np.uint32(2654435761)) >> np.uint32(21), minlength=BUCKETS) / len(triples)
-    fullest = np.sort(np.partition(found, -32)[-32:])[::-1].cumsum()[[3, 7, 15, 31]]
-    trust = len(triples) / (len(triples) + 300)
-    return (np.concatenate((np.sqrt(found), fullest * 10, [1])) * trust).astype(np.float32)
+    buckets = lambda codes: np.bincount((codes * np.uint32(2654435761)) >> np.uint32(21), minlength=BUCKETS) / len(codes)
+    repeats = buckets((points[:-2] * np.uint32(0x10DCD) + points[1:-1]) * np.uint32(0x10DCD) + points[2:])
+    fullest = np.sort(np.partition(repeats, -32)[-32:])[::-1].cumsum()[[3, 7, 15, 31]]
+    shapes = np.zeros(len(kinds) - SHAPE + 1, np.uint32)
+    for at in range(SHAPE):
+        shapes = shapes << np.uint32(4) | kinds[at : at + len(shapes)]
+    trust = len(points) / (len(points) + 300)
+    return (np.concatenate((np.sqrt(buckets(shapes)), fullest * 10, [1])) * trust).astype(np.float32)
 
 
 def label_model(patterns: np.ndarray, counts: np.ndarray, steps: int = 100) -> np.ndarray:
