@@ -17,6 +17,7 @@ def test_only_whole_json_values_are_objects(spark):
     # Deliberately broken messages, made up for this test.
     cases = {
         EVENT: dc.OBJECT, f" {EVENT}\n": dc.OBJECT, EVENT.replace('"', "'"): dc.BAD_JSON, EVENT + EVENT: dc.BAD_JSON, EVENT + " junk}": dc.BAD_JSON, EVENT + "]": dc.BAD_JSON,
+        EVENT + ",0] junk": dc.BAD_JSON, EVENT + ",0] junk}": dc.BAD_JSON, EVENT + "] junk}": dc.BAD_JSON, EVENT[:-1] + ', "x": [{"y": "]}"}]}': dc.OBJECT,
         f"{EVENT},{EVENT}": dc.BAD_JSON, f"[{EVENT}]": dc.NOT_OBJECT, "3": dc.NOT_OBJECT, EVENT[:-1]: dc.BAD_JSON, "": dc.EMPTY,
     }
     rows = [(bytearray(text.encode()), dc.BEHAVIOR, 0, i, dt.datetime(2026, 3, 2)) for i, text in enumerate(cases)]

@@ -19,10 +19,13 @@ def iso_timestamp(text: Column) -> Column:
 def is_one_json_value(text: Column) -> Column:
     """Whether a text holds one JSON value and nothing after it.
 
-    Spark's parsers stop at the end of the first value.  With another value behind it, in
-    an array, text that trails the first one shows in the array's length.
+    Spark's parsers stop at the end of the first value.  In an array, text that trails the
+    value shows in the array's length, unless it closes the array itself.  No text can do
+    that both where the array ends and where another value follows.
     """
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(alone & (~F.contains(text, F.lit("]")) | followed), F.lit(False))
 
 
 def strict_json(text: Column) -> Column:

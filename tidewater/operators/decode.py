@@ -139,7 +139,8 @@ def decode_messages(
         & F.col("_j._corrupt").isNull()
         & F.rtrim(F.col("_text")).endswith("}")
         & F.ltrim(F.col("_text")).startswith("{")
-        & is_one_json_value(F.col("_text"))
+        # An object whose only closing brace is the last character has nothing behind it.
+        & ((F.locate("}", "_text") == F.length(F.rtrim("_text"))) | is_one_json_value(F.col("_text")))
     )
     m = m.withColumn("_fast", fast)
     m = m.withColumn("_doc", F.when(F.col("_readable") & ~F.col("_fast"), strict_json(F.col("_text"))))
