@@ -56,17 +56,14 @@ def order_metrics(messages: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFra
         F.count_if(is_order).alias("order_events"),
     ]
     aggs += [F.count_if(is_order & (F.col("status") == s)).alias(f"orders_{s}") for s in ORDER_STATUSES]
-    aggs.append(F.sum(F.when(is_order, F.col("order_total"))).alias("_revenue"))
-    out = ev.groupBy("window_start", "window_end").agg(*aggs)
-    return out.select(
-        "window_start",
-        "window_end",
-        "behavior_events",
-        "order_events",
-        *[f"orders_{s}" for s in ORDER_STATUSES],
-        F.coalesce(F.col("_revenue"), F.lit(0)).cast(MONEY).alias("total_revenue"),
-        div_or_null(F.col("_revenue"), F.col("order_events")).alias("avg_order_value"),
-    )
+    revenue = F.sum(F.when(is_order, F.col("order_total")))
+    aggs.append(F.coalesce(revenue, F.lit(0)).cast(MONEY).alias("total_revenue"))
+    return with_order_value(ev.groupBy("window_start", "window_end").agg(*aggs))
+
+
+def with_order_value(windows: DataFrame) -> DataFrame:
+    """Add the average value of a window's order events, null without any."""
+    return windows.withColumn("avg_order_value", div_or_null(F.col("total_revenue"), F.col("order_events")))
 
 
 def behavior_breakdown(messages: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
@@ -149,16 +146,18 @@ def stock_movement(messages: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFr
     def units(status: str):
         return F.coalesce(F.sum(F.when(F.col("status") == status, F.col("quantity"))), F.lit(0)).cast("bigint")
 
-    out = ev.groupBy("window_start", "window_end").agg(
+    return with_fulfillment_rate(ev.groupBy("window_start", "window_end").agg(
         F.count(F.lit(1)).alias("order_events"),
         units("placed").alias("units_ordered"),
         units("delivered").alias("units_delivered"),
         units("cancelled").alias("units_cancelled"),
-    )
+    ))
+
+
+def with_fulfillment_rate(windows: DataFrame) -> DataFrame:
+    """Add the units delivered as a percentage of those ordered, null without any ordered."""
     rate = F.round(div_or_null(F.col("units_delivered"), F.col("units_ordered")) * 100, 1)
-    return out.withColumn(
-        "fulfillment_rate", F.when(F.col("units_ordered") != 0, rate).cast("double")
-    )
+    return windows.withColumn("fulfillment_rate", F.when(F.col("units_ordered") != 0, rate).cast("double"))
 
 
 def inventory_breakdown(messages: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:

@@ -93,6 +93,12 @@ def order_ledger(messages: DataFrame) -> DataFrame:
     The latest event of an order or payment is the one with the greatest event time, then
     event id.  A payment counts as paid when its latest event is a success.
     """
+    return _ledger(order_parts(messages))
+
+
+def order_parts(messages: DataFrame) -> DataFrame:
+    """One row for each order (without a payment id) and one for each of its payments: the
+    latest event, and the first times of being placed and delivered."""
     fields = ("order_id", "payment_id", "status", "order_total", "amount")
     is_order = F.col("topic") == dc.ORDERS
     events = (
@@ -101,12 +107,21 @@ def order_ledger(messages: DataFrame) -> DataFrame:
         .withColumn("amount", F.when(is_order, F.col("order_total")).otherwise(F.col("amount")))
         .where(dc.all_present(("order_id", "status", "amount")) & (is_order | F.col("payment_id").isNotNull()))
     )
-    # One row for the order itself (no payment id) and one for each of its payments.
-    parts = events.groupBy("order_id", "payment_id").agg(
+    return events.groupBy("order_id", "payment_id").agg(
         F.max(F.struct("event_time", "event_id", "status", "amount")).alias("latest"),
         F.min(F.when(F.col("status") == "placed", F.col("event_time"))).alias("placed_at"),
         F.min(F.when(F.col("status") == "delivered", F.col("event_time"))).alias("delivered_at"),
     )
+
+
+def ledger_of_parts(parts: DataFrame) -> DataFrame:
+    """The ledger from the ``order_parts`` of several loads.  An event in two loads counts once."""
+    return _ledger(parts.groupBy("order_id", "payment_id").agg(
+        F.max("latest").alias("latest"), F.min("placed_at").alias("placed_at"), F.min("delivered_at").alias("delivered_at")
+    ))
+
+
+def _ledger(parts: DataFrame) -> DataFrame:
     order = F.col("payment_id").isNull()
     paid = ~order & (F.col("latest.status") == "success")
     ledger = parts.groupBy("order_id").agg(

@@ -27,6 +27,7 @@ def lenient_events(messages: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFr
     d = d.where(dc.parseable())
     d = d.select(
         "event_time",
+        "arrival",
         (F.col("topic") == dc.BEHAVIOR).alias("is_behavior"),
         F.coalesce("order_total", F.lit(0).cast(MONEY)).alias("order_total"),
         F.coalesce("quantity", F.lit(1)).alias("quantity"),

@@ -92,10 +92,17 @@ def alert_events(
             detail.alias("detail"),
             "partition",
             "offset",
+            "arrival",
         )
     )
 
 
+def first_alerts(events: DataFrame) -> DataFrame:
+    """The earliest event of each alert id, in the columns of ``alert_events``."""
+    rest = ["raised_at", "partition", "offset", *[c for c in ALERT_COLUMNS if c not in ("alert_id", "raised_at")]]
+    return events.groupBy("alert_id").agg(F.min(F.struct(*rest)).alias("_a")).select("alert_id", "_a.*")
+
+
 def fraud_alerts(
     messages: DataFrame,
     large: float = LARGE,
@@ -106,11 +113,7 @@ def fraud_alerts(
     """The alert table: one row per alert id, from its earliest payment event
     (ties broken by partition, then offset)."""
     ev = alert_events(payment_events(messages), large, very_large, new_days, include_failed)
-    payload = [c for c in ALERT_COLUMNS if c not in ("alert_id", "raised_at")]
-    first = F.min(F.struct("raised_at", "partition", "offset", *payload))
-    return ev.groupBy("alert_id").agg(first.alias("_a")).select(
-        "alert_id", *[F.col(f"_a.{c}").alias(c) for c in ALERT_COLUMNS[1:]]
-    )
+    return first_alerts(ev).select(*ALERT_COLUMNS)
 
 
 def fraud_report(messages: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:

@@ -83,3 +83,9 @@ def measure_of(dimension: str, measure: str = "n", key: str | None = None) -> Co
     if key is not None:
         on = on & (F.col("key") == key)
     return F.sum(F.when(on, F.col(measure)))
+
+
+def merge_windows(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up counts and sums of the same window that come from different loads."""
+    kinds = dict(parts.dtypes)
+    return parts.groupBy(*keys).agg(*[F.sum(c).cast(kinds[c]).alias(c) for c in parts.columns if c not in keys])

@@ -14,10 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import exports, fraud, messages
+from tidewater.operators import exports, fraud, messages, restatement
 from tidewater.operators.decode import decode_log
 from tidewater.sources.envelope import to_envelope
-from tidewater.sources.sinks import append_batch, overwrite_table
+from tidewater.session import scratch_path
+from tidewater.sources.sinks import append_batch, overwrite_table, path_exists, store_once
 from tidewater.sources.tables import read_table
 
 
@@ -47,6 +48,41 @@ def run_commerce_daily_health(spark: SparkSession, root: str, out: str, load: in
     return spark.read.parquet(f"{out}/mart_business_health")
 
 
+def run_daily_restatement(messages_: DataFrame, out: str, load: int) -> DataFrame:
+    """Add one load of messages to the daily figures kept under ``out``, and return the table
+    of all figures ever stated.
+
+    A load may hold several hours; each is stated on its own.  Only days that it touches are
+    worked out, from their last figures.  ``load`` numbers the loads in order of arrival; one
+    that was completed before changes nothing.
+    """
+    spark = messages_.sparkSession
+
+    def before(name: str, empty: DataFrame) -> DataFrame:
+        """What earlier loads have stored."""
+        if not path_exists(spark, f"{out}/{name}"):
+            return empty.limit(0)
+        return spark.read.parquet(f"{out}/{name}").where(F.col("load") < load).drop("load")
+
+    alerts = restatement.hourly_alerts(messages_)
+    store_once(spark, f"{out}/alerts/load={load}", lambda: restatement.new_first_alerts(alerts, before("alerts", alerts)))
+    own = spark.read.parquet(f"{out}/alerts/load={load}")
+    changes = restatement.daily_changes(messages_, own, before("alerts", alerts))
+    store_once(spark, f"{out}/days/load={load}", lambda: restatement.restated_days(changes, before("days", restatement.restated_days(changes, None))))
+    return restatement.stated_figures(spark.read.parquet(f"{out}/days"))
+
+
+def daily_restatements(spark: SparkSession, root: str, load_hours: int = 12) -> DataFrame:
+    """Bring the daily figures up to date load by load, and return every figure stated: one
+    row per day and hour of arrival that changed it."""
+    from tidewater.plans.streams import arrival_slices
+
+    out = scratch_path(spark, "daily-figures")
+    for number, part in enumerate(arrival_slices(read_table(spark, root, "commerce_messages"), load_hours)):
+        stated = run_daily_restatement(part, out, number)
+    return stated
+
+
 def run_commerce_streams(
     spark: SparkSession,
     out: str,

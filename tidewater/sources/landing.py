@@ -9,7 +9,7 @@ failing the load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import strict_json
@@ -78,6 +78,17 @@ def archive_envelope(envelope: DataFrame, root: str) -> None:
     out.write.mode("append").partitionBy("kind", "year", "month", "day").text(root)
 
 
+def archive_rows(messages: DataFrame, text: Column, arrival: str) -> DataFrame:
+    """JSON texts on one line, with the topic and UTC date of arrival that they are kept under."""
+    # In valid JSON a line break can only stand between tokens, where a space does as well.
+    return messages.select(
+        F.regexp_replace(text, r"[\r\n]+", " ").alias("value"), "topic",
+        F.date_format(arrival, "yyyy").alias("year"),
+        F.date_format(arrival, "MM").alias("month"),
+        F.date_format(arrival, "dd").alias("day"),
+    )
+
+
 def archive_stream(messages: DataFrame, root: str, checkpoint: str, continuous: bool = False):
     """Archive a topic stream as JSON lines under ``topic=/year=/month=/day=`` of arrival (UTC).
 
@@ -86,13 +97,7 @@ def archive_stream(messages: DataFrame, root: str, checkpoint: str, continuous:
     seconds, and returns the running query; otherwise the call ends with the available input.
     """
     text = F.col("value").cast("string")
-    # In valid JSON a line break can only stand between tokens, where a space does as well.
-    documents = messages.where(F.is_valid_utf8(text) & strict_json(text).isNotNull()).select(
-        F.regexp_replace(text, r"[\r\n]+", " ").alias("value"), "topic",
-        F.date_format("timestamp", "yyyy").alias("year"),
-        F.date_format("timestamp", "MM").alias("month"),
-        F.date_format("timestamp", "dd").alias("day"),
-    )
+    documents = archive_rows(messages.where(F.is_valid_utf8(text) & strict_json(text).isNotNull()), text, "timestamp")
     writer = (
         documents.writeStream.format("text").partitionBy("topic", "year", "month", "day")
         .option("path", root).option("checkpointLocation", checkpoint)
@@ -107,7 +112,11 @@ def archive_stream(messages: DataFrame, root: str, checkpoint: str, continuous:
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
     """Archived documents: topic, arrival date as text, event id (if any) and JSON text."""
     event_id = F.try_variant_get(F.try_parse_json("value"), "$.event_id", "string")
-    return spark.read.text(root).select(
+    documents = spark.read.text(root)
+    if "topic" not in documents.columns:
+        # An archive without documents has no folders to name the columns.
+        documents = documents.select("value", *[F.col("value").alias(c) for c in ("topic", "year", "month", "day")])
+    return documents.select(
         "topic",
         F.format_string("%04d", F.col("year").cast("int")).alias("year"),
         *[F.format_string("%02d", F.col(part).cast("int")).alias(part) for part in ("month", "day")],

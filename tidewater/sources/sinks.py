@@ -6,6 +6,8 @@ session's Hadoop configuration rather than the local disk.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,14 @@ def overwrite_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def store_once(
+    spark: SparkSession, path: str, rows: Callable[[], DataFrame], folders: tuple[str, ...] = (), text: bool = False
+) -> None:
+    """Store the result of ``rows`` at ``path``, unless that was completed before."""
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        rows().write.mode("overwrite").partitionBy(*folders).format("text" if text else "parquet").save(path)
+
+
 def append_checked(df: DataFrame, path: str) -> None:
     """Append to an existing table, refusing rows whose columns changed."""
     target = df.sparkSession.read.parquet(path)
