@@ -7,9 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.columns import strict_json
 from tidewater.operators.quality import column_profile
 from tidewater.session import scratch_path
-from tidewater.sources.files import export_csv, load_csv
+from tidewater.sources.files import export_csv, load_csv, read_document_files, write_document_files
 from tidewater.sources.tables import RAW_TABLES, read_table
 
 
@@ -49,3 +50,25 @@ def csv_load_profile(spark: SparkSession, root: str) -> DataFrame:
 TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in RAW_TABLES
 )
+
+
+def landed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Land the list of matches or league tables in every polled response as a JSON file, and
+    load all files into one table of raw documents.
+
+    A response that can't be parsed or has no such list lands as it is; the load passes over
+    files that aren't JSON.
+    """
+    landed = f"{scratch_path(spark, 'documents')}/landed"
+    for kind in ("matches", "standings"):
+        feed = read_table(spark, root, "match_feed" if kind == "matches" else "standings_feed")
+        listed = F.try_variant_get(strict_json(F.col("body")), f"$.{kind}", "array<variant>")
+        lines = F.concat(F.lit("[\n"), F.array_join(F.transform(listed, lambda d: F.coalesce(F.to_json(d), F.lit("null"))), ",\n"), F.lit("\n]"))
+        texts = feed.where("body IS NOT NULL").dropDuplicates(["poll_id"]).select(F.lit(kind).alias("kind"), "poll_id", F.coalesce(lines, "body").alias("value"))
+        write_document_files(texts, f"{landed}/kind={kind}", ["poll_id"])
+    documents = read_document_files(spark, landed)
+    own_id = F.try_variant_get("document", "$.id", "variant")
+    return documents.select(
+        "kind", F.col("poll_id").cast("bigint").alias("poll_id"), "position",
+        F.when(F.schema_of_variant(own_id) == "BIGINT", F.try_variant_get(own_id, "$", "bigint")).alias("document_id"), F.coalesce(F.to_json("document"), F.lit("null")).alias("raw_data"),
+    )

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidewater.functions.columns import strict_json
+
 SEED_SCHEMA = "order_id string, delivery_date string"
 
 
@@ -51,7 +53,7 @@ def load_json_documents(spark: SparkSession, path: str) -> DataFrame:
     (landed files are small batches), parsed as an array when it is one, else split
     into lines; a line that does not parse is skipped rather than failing the load.
     """
-    files = spark.read.option("wholetext", True).text(path)
+    files = spark.read.text(path, wholetext=True)
     whole = F.try_parse_json(F.col("value"))
     is_array = F.ltrim(F.col("value")).startswith("[")
     as_array = F.try_variant_get(whole, "$", "array<variant>")
@@ -61,3 +63,21 @@ def load_json_documents(spark: SparkSession, path: str) -> DataFrame:
     )
     docs = files.select(F.explode(F.when(is_array & as_array.isNotNull(), as_array).otherwise(lines)).alias("raw_data"))
     return docs.where(F.col("raw_data").isNotNull() & ~F.is_variant_null("raw_data"))
+
+
+def write_document_files(documents: DataFrame, path: str, folders: list[str]) -> None:
+    """Write each text to a file of its own, in the folder named by its ``folders`` columns,
+    which tell the texts apart."""
+    documents.select("value", *folders).repartition(*folders).write.partitionBy(*folders).text(path)
+
+
+def read_document_files(spark: SparkSession, path: str) -> DataFrame:
+    """The documents in landed JSON files: the columns that their folders name, ``position``
+    from 0 and ``document`` as a variant.
+
+    A file that holds an array gives each element as a document, and one with any other value
+    gives that.  Empty and malformed files give none.
+    """
+    files = spark.read.text(path, wholetext=True).withColumn("_whole", strict_json(F.col("value")))
+    elements = F.when(F.col("value").rlike(r"^\s*\["), F.try_variant_get("_whole", "$", "array<variant>")).otherwise(F.array("_whole"))
+    return files.where(F.col("_whole").isNotNull()).select(*[c for c in files.columns if c not in ("value", "_whole")], F.posexplode(elements).alias("position", "document"))

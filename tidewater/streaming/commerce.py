@@ -18,6 +18,8 @@ from tidewater.functions.columns import window_bounds
 from tidewater.operators.windows import WINDOW_SECONDS
 
 WATERMARK = "30 seconds"
+# Parts of a window's keys that are ranked apart.
+KEY_PARTS = 64
 
 
 def decoded_stream(stream: DataFrame, fields, watermark: str = WATERMARK) -> DataFrame:
@@ -172,13 +174,17 @@ def breakdown_stream(
 
 
 def top_k_stream(counts: DataFrame, measure: str, limits: dict[str, int]) -> DataFrame:
-    """Chained window aggregate: the top keys of each closed window and dimension, by
-    ``measure`` descending then key.  The list kept per window is bounded by k."""
+    """Chained window aggregates: the top keys of each closed window and dimension, by
+    ``measure`` descending then key.
+
+    Each part of a window's keys is cut to its own top first, so that no task holds all keys
+    of a window: the last step gets k keys of each part at most.
+    """
     k = max(limits.values())
-    ranked = counts.where(F.col("dimension").isin(list(limits))).groupBy("window", "dimension").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct((-F.col(measure)).alias("neg"), F.col("key")))), 1, k)
-        .alias("top")
-    )
+    best = lambda rows: F.slice(F.sort_array(rows), 1, k)
+    kept = counts.where(F.col("dimension").isin(list(limits))).withColumn("part", F.pmod(F.xxhash64("key"), F.lit(KEY_PARTS)))
+    parts = kept.groupBy("window", "dimension", "part").agg(best(F.collect_list(F.struct((-F.col(measure)).alias("neg"), F.col("key")))).alias("top"))
+    ranked = parts.groupBy("window", "dimension").agg(best(F.flatten(F.collect_list("top"))).alias("top"))
     limit = F.lit(None).cast("int")
     for dim, n in limits.items():
         limit = F.when(F.col("dimension") == dim, F.lit(n)).otherwise(limit)
