@@ -4,6 +4,7 @@ import random
 import pytest
 from rows import documents, empty
 
+from tidewater.llm import tokenizing
 from tidewater.llm.bpe import encode_texts, with_tokens
 from tidewater.llm.token_counts import count_tokens, with_token_count
 from tidewater.llm.tokenizing import batches_by_bytes, load_tokenizer, read_definition, remembered
@@ -50,3 +51,15 @@ def test_odd_rows(spark):
     counts = with_token_count(docs, path(FILES[1]))
     assert counts.columns == docs.columns and counts.where("text IS NULL OR text = ''").agg({"n_tokens": "max"}).first()[0] == 0
     assert with_tokens(empty(spark), path(FILES[0])).count() == with_token_count(empty(spark), path(FILES[1])).count() == 0
+
+
+def test_memory_is_bounded(monkeypatch):
+    """Units are forgotten beyond a number of bytes, and long ones aren't kept."""
+    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 10_000)
+    definition = read_definition(path("byte_bpe_50k.json"))
+    texts = [f"unit{i} other{i} " + "x" * 300 + str(i) for i in range(500)]
+    monkeypatch.setattr(tokenizing, "BATCH_BYTES", 1000)
+    known = tokenizing.remembered("counts", definition)
+    for text in texts:
+        assert count_tokens([text], definition) == [len(tokenizing.load_tokenizer(definition).encode(text, add_special_tokens=False).ids)]
+        assert known.size < 12_000 and max(map(len, known)) < 300

@@ -16,10 +16,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.tokenizing import REMEMBERED, UNITS, batches_by_bytes, library_threads, load_tokenizer, read_definition, remembered
+from tidewater.llm.tokenizing import REMEMBERED_CHARS, UNITS, batches_by_bytes, library_threads, load_tokenizer, read_definition, remembered
 
 # An unsplit run with more characters than this is halved.
-LEAF_CHARS = 256
+LEAF_CHARS = REMEMBERED_CHARS
 # A window starts with this many tokens on either side of a join (more than a special token
 # has characters), and its ends must agree in so many.
 WINDOW_TOKENS = 32
@@ -86,14 +86,13 @@ def encode_texts(texts: Iterable[str | None], definition: str, leaf: int = LEAF_
     """The token ids of each text, as the tokenizer gives them for the whole text."""
     tokenizer, known = load_tokenizer(definition), remembered("ids", definition)
     for batch in batches_by_bytes(texts):
-        if len(known) > REMEMBERED:
-            known.clear()
+        known.make_room()
         units = [UNITS.findall(text) for text in batch]
         new = set().union(*units).difference(known)
         short, long = [u for u in new if len(u) <= leaf], [u for u in new if len(u) > leaf]
         # Tokens are kept as bytes, which take little room and are joined fast.
         packed = lambda ids: np.array(ids, np.int32).tobytes()
-        known.update((unit, packed(e.ids)) for unit, e in zip(short, tokenizer.encode_batch_fast(short, add_special_tokens=False), strict=True))
+        known.add(short, (packed(e.ids) for e in tokenizer.encode_batch_fast(short, add_special_tokens=False)))
         rare = {unit: packed(ids) for unit, ids in zip(long, encode_long(tokenizer, long, leaf), strict=True)} if long else {}
         find = (lambda unit, rare=rare: rare[unit] if unit in rare else known[unit]) if rare else known.__getitem__
         for own in units:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tidewater.llm.tokenizing import REMEMBERED, UNITS, batches_by_bytes, load_tokenizer, read_definition, remembered
+from tidewater.llm.tokenizing import REMEMBERED_CHARS, UNITS, batches_by_bytes, load_tokenizer, read_definition, remembered
 
 
 def count_tokens(texts: Iterable[str | None], definition: str) -> np.ndarray:
@@ -21,12 +21,13 @@ def count_tokens(texts: Iterable[str | None], definition: str) -> np.ndarray:
     """
     known, tokenizer, counts = remembered("counts", definition), load_tokenizer(definition), []
     for batch in batches_by_bytes(texts):
-        if len(known) > REMEMBERED:
-            known.clear()
+        known.make_room()
         units = [UNITS.findall(text) for text in batch]
         new = list(set().union(*units).difference(known))
-        known.update(zip(new, map(len, tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
-        counts += [sum(map(known.__getitem__, own)) for own in units]
+        found = dict(zip(new, map(len, tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
+        rare = {unit: found.pop(unit) for unit in new if len(unit) > REMEMBERED_CHARS}
+        known.add(found.keys(), found.values())
+        counts += [sum(rare[unit] if unit in rare else known[unit] for unit in own) if rare else sum(map(known.__getitem__, own)) for own in units]
     return np.array(counts, dtype=np.int64)
 
 

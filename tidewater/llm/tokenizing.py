@@ -17,8 +17,12 @@ SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 # whatever stands around it, so these units can be encoded on their own.
 UNITS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
-# Units whose tokens a worker remembers; it starts afresh beyond that.
-REMEMBERED = 1 << 20
+# Bytes of units and tokens that a worker remembers; it starts afresh beyond that.  Longer
+# units are too rare to be worth it.
+REMEMBERED_BYTES = 64 << 20
+REMEMBERED_CHARS = 256
+# What a remembered unit takes besides its own characters.
+UNIT_BYTES = 200
 
 # Texts are worked through in batches of about this many bytes.
 BATCH_BYTES = 1 << 21
@@ -55,10 +59,27 @@ def library_threads() -> Iterator[None]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
 
 
+class Memory(dict):
+    """What a worker knows about units, within ``REMEMBERED_BYTES``."""
+
+    size = 0
+
+    def make_room(self) -> None:
+        """Forget everything if there is too much of it."""
+        if self.size > REMEMBERED_BYTES:
+            self.clear()
+            self.size = 0
+
+    def add(self, units: Iterable[str], found: Iterable) -> None:
+        new = dict(zip(units, found, strict=True))
+        self.size += sum(map(len, new)) + UNIT_BYTES * len(new)
+        self.update(new)
+
+
 @lru_cache(maxsize=8)
-def remembered(use: str, definition: str) -> dict:
+def remembered(use: str, definition: str) -> Memory:
     """What this worker already knows about units under a tokenizer."""
-    return {}
+    return Memory()
 
 
 def batches_by_bytes(texts: Iterable[str | None], limit: int = BATCH_BYTES) -> Iterator[list[str]]:
