@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -260,3 +261,13 @@ def test_decode_states(spark):
     log = envelope(spark, [("shop.behavior", b'  {"timestamp": "2026-03-02T00:00:00Z"}'), ("shop.behavior", b"null")])
     got = sorted((r.offset, r.state) for r in dc.decode_messages(log).collect())
     assert got == [(0, "object"), (1, "not_object")]
+
+
+def test_changes_are_found_across_segments(spark):
+    rng = random.Random(5)
+    rows = [(k, t, rng.choice("AAB") if rng.random() > 0.1 else None) for k in "xyz" for t in range(60)] + [("one", 3, None), (None, 1, "A"), (None, 2, "A")]
+    records = spark.createDataFrame(rows, "k string, t int, v string")
+    expected = sorted(sports.changes_only(records, "k", ["v"], ["t"]).collect(), key=str)
+    for width in (1, 2, 7, 100):
+        got = sports.changes_by_segment(records, "k", ["v"], ["t"], F.floor(F.col("t") / width))
+        assert sorted(got.collect(), key=str) == expected

@@ -132,7 +132,7 @@ def scd2_replay(
         extracts.select(*keys, *check, F.col(loaded_at).alias("_at")),
         [*keys, "_at"],
         check,
-    ).join(F.broadcast(runs), "_at")
+    ).join(runs, "_at")
     w = Window.partitionBy(*keys).orderBy("_run")
     prev_run = F.lag("_run").over(w)
     changed = None
@@ -145,7 +145,7 @@ def scd2_replay(
         F.min(F.struct("_run", *check, "_at")).alias("_first"),
         F.max("_run").alias("_last_run"),
     )
-    closed = versions.join(F.broadcast(nxt), versions["_last_run"] == nxt["_run"], "left")
+    closed = versions.join(nxt, versions["_last_run"] == nxt["_run"], "left")
     return closed.select(
         *keys,
         *[F.col(f"_first.{c}").alias(c) for c in check],

@@ -42,15 +42,31 @@ def _json_null(v: Column) -> Column:
 
 
 def good_polls(feed: DataFrame) -> DataFrame:
-    """Successful polls whose body parses, one row per poll id, with the parsed body."""
+    """Successful polls whose body parses, with the parsed body.
+
+    A poll that was stored twice is still there twice.  Callers remove copies after they
+    have taken what they need from the body, so that no body is ever shuffled.
+    """
     return (
         feed.where(F.col("http_status") == 200)
-        .dropDuplicates(["poll_id"])
         .select("poll_id", "competition_code", "requested_at", strict_json(F.col("body")).alias("doc"))
         .where(F.col("doc").isNotNull())
     )
 
 
+def polled_matches(feed: DataFrame) -> DataFrame:
+    """The matches of every good poll as variants, with their places in the response."""
+    return good_polls(feed).select(
+        "poll_id", "competition_code", "requested_at",
+        _get(F.col("doc"), "$.filters.season", "int").alias("season_year"),
+        F.posexplode(_get(F.col("doc"), "$.matches", "array<variant>")).alias("place", "m"),
+    )
+
+
+def _each_once(polled: DataFrame) -> DataFrame:
+    return polled.dropDuplicates(["poll_id", "place"]).drop("place")
+
+
 def _score(full_time: Column, side: str) -> Column:
     """A side's score: null or absent gives 0, numbers truncate toward zero, integer
     text parses, other text gives 0."""
@@ -74,11 +90,7 @@ def match_records(feed: DataFrame) -> DataFrame:
     team name is null, or its score (or full-time score) is null.  Status is upper-cased
     (empty becomes UNKNOWN).
     """
-    polls = good_polls(feed).select(
-        "poll_id", "competition_code", "requested_at",
-        _get(F.col("doc"), "$.filters.season", "int").alias("season_year"),
-        F.explode(_get(F.col("doc"), "$.matches", "array<variant>")).alias("m"),
-    )
+    polls = polled_matches(feed)
     m = F.col("m")
     home = _get(m, "$.homeTeam", "variant")
     away = _get(m, "$.awayTeam", "variant")
@@ -90,8 +102,9 @@ def match_records(feed: DataFrame) -> DataFrame:
         mid.isNull() | (mid == 0) | status.isNull() | _team_bad(home) | _team_bad(away)
         | _json_null(score) | _json_null(full_time) | _json_null(m)
     )
-    return polls.where(~bad).select(
+    return _each_once(polls.where(~bad).select(
         "poll_id",
+        "place",
         mid.alias("id"),
         "competition_code",
         "season_year",
@@ -103,7 +116,7 @@ def match_records(feed: DataFrame) -> DataFrame:
         _score(full_time, "home").alias("home_score"),
         _score(full_time, "away").alias("away_score"),
         F.col("requested_at").alias("ingestion_timestamp"),
-    )
+    ))
 
 
 def only_status(records: DataFrame, status: str | None = "FINISHED") -> DataFrame:
@@ -232,22 +245,51 @@ def standing_snapshots(feed: DataFrame) -> DataFrame:
         F.when(F.col("_type").isin(*STANDING_TYPES), F.col("_type")).otherwise(F.lit("TOTAL")).alias("type"),
         F.transform("_rows", row_struct).cast(TABLE_TYPE).alias("table"),
         F.col("requested_at").alias("ingestion_timestamp"),
-    )
+    ).dropDuplicates(["poll_id"])
+
+
+def changes_by_segment(
+    records: DataFrame, key: str, compare: list[str], order: list[str], segment: Column
+) -> DataFrame:
+    """``changes_only`` for keys whose whole history is too long to sort in one task.
+
+    ``segment`` cuts a history into stretches and must grow with ``order``.  Stretches are
+    sorted on their own; then the first and last records of all of a key's stretches are
+    put in order, which tells whether a stretch begins with a change.
+    """
+    within = Window.partitionBy(key, "_segment").orderBy(*order)
+    # The borders of all stretches share one partition per key, everything else stays where it is.
+    across = Window.partitionBy(key, "_border", F.when(~F.col("_border"), F.col("_segment"))).orderBy(*order)
+
+    def differs(w):
+        before = F.lag(F.struct(*compare)).over(w)
+        return before.isNull() | ~before.eqNullSafe(F.struct(*compare))
+
+    present = F.lit(1)
+    marked = records.withColumn("_segment", segment).select(
+        "*",
+        differs(within).alias("_changed"),
+        F.lag(present).over(within).isNull().alias("_first"),
+        F.lead(present).over(within).isNull().alias("_last"),
+    ).withColumn("_border", F.col("_first") | F.col("_last"))
+    kept = marked.where(F.col("_changed") | F.col("_border")).withColumn("_new", differs(across))
+    return kept.where(F.when(F.col("_first"), F.col("_new")).otherwise(F.col("_changed"))).select(*records.columns)
 
 
 def standings_changes(snapshots: DataFrame) -> DataFrame:
     """Keep a snapshot only when its table differs from the competition's previous one.
 
-    Tables are fingerprinted row-locally first, so the per-competition ordering sorts
-    narrow rows (ids, times, fingerprints) rather than whole tables; the kept poll ids
-    are joined back to their snapshots.
+    Tables are fingerprinted row-locally first, so that narrow rows (ids, times,
+    fingerprints) are sorted rather than whole tables, a day of a competition at a time;
+    the kept poll ids are joined back to their snapshots.
     """
     fp = snapshots.select(
         "poll_id", "competition_code", "ingestion_timestamp",
         F.sha2(F.to_json("table"), 256).alias("_fp"),
     )
-    kept = changes_only(fp, "competition_code", ["_fp"], ["ingestion_timestamp", "poll_id"]).select("poll_id")
-    return snapshots.join(kept, "poll_id", "left_semi").select(*SNAPSHOT_COLUMNS)
+    day = F.to_date("ingestion_timestamp")
+    kept = changes_by_segment(fp, "competition_code", ["_fp"], ["ingestion_timestamp", "poll_id"], day)
+    return snapshots.join(kept.select("poll_id"), "poll_id", "left_semi").select(*SNAPSHOT_COLUMNS)
 
 
 def latest_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -387,16 +429,13 @@ def _nested_score(full_time: Column, side: str) -> Column:
 def stg_matches_nested(feed: DataFrame) -> DataFrame:
     """Nested match documents read directly: one row per non-null match per poll with
     team ids, scores, score difference, result and load time."""
-    polls = good_polls(feed).select(
-        "poll_id", "competition_code", "requested_at",
-        _get(F.col("doc"), "$.filters.season", "int").alias("season_year"),
-        F.explode(_get(F.col("doc"), "$.matches", "array<variant>")).alias("m"),
-    ).where(F.col("m").isNotNull() & ~F.is_variant_null(F.col("m")))
+    polls = polled_matches(feed).where(F.col("m").isNotNull() & ~F.is_variant_null(F.col("m")))
     m = F.col("m")
     ft = _get(m, "$.score.fullTime", "variant")
     h, a = _nested_score(ft, "home"), _nested_score(ft, "away")
-    out = polls.select(
+    out = _each_once(polls.select(
         "poll_id",
+        "place",
         _get(m, "$.id", "bigint").alias("match_id"),
         F.col("competition_code").alias("league_code"),
         "season_year",
@@ -409,7 +448,7 @@ def stg_matches_nested(feed: DataFrame) -> DataFrame:
         h.alias("home_score"),
         a.alias("away_score"),
         F.col("requested_at").alias("loaded_at"),
-    )
+    ))
     return out.select(
         "*",
         (F.col("home_score") - F.col("away_score")).alias("score_diff"),

@@ -13,10 +13,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import HashingTF, IDF, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.retail import first_load_items
+from tidewater.session import checkpoint_root
 from tidewater.sources.tables import read_table
 
 DAY_MICROS = 86_400_000_000.0
@@ -33,6 +34,18 @@ def _time_split(df: DataFrame, ts: str) -> tuple[DataFrame, DataFrame]:
     return df.where(F.unix_micros(ts) <= cut), df.where(F.unix_micros(ts) > cut)
 
 
+def _state_at(states: str, moment: str) -> Column:
+    """The state of the last extract up to ``moment``, or of the first one if all are later."""
+    known = F.filter(states, lambda s: s["_loaded_at"] <= F.col(moment))
+    return F.coalesce(F.try_element_at(known, F.lit(-1)), F.try_element_at(states, F.lit(1)))["state"]
+
+
+def _stored(features: DataFrame) -> DataFrame:
+    """Write features to the checkpoint folder: every pass of the training reads them again."""
+    checkpoint_root(features.sparkSession)
+    return features.checkpoint()
+
+
 def order_features(spark: SparkSession, root: str) -> DataFrame:
     """One row per order with what is known at approval time, plus the outcome."""
     orders = read_table(spark, root, "raw_orders")
@@ -46,9 +59,10 @@ def order_features(spark: SparkSession, root: str) -> DataFrame:
         F.min(F.struct(F.col("order_item_id"), F.col("seller_state"))).getField("seller_state").alias("seller_state"),
         F.max("shipping_limit_date").alias("shipping_limit"),
     )
-    # An extract may lack customers that an earlier one has; each has the state of the latest that knows it.
-    customers = read_table(spark, root, "raw_customers").where(F.col("customer_state").isNotNull()).groupBy("customer_id").agg(
-        F.max(F.struct("_loaded_at", "customer_state")).getField("customer_state").alias("customer_state")
+    # The states of each customer by extract; an extract may lack customers that others have.
+    customers = read_table(spark, root, "raw_customers").where(F.col("customer_state").isNotNull())
+    customers = customers.groupBy("customer_id", "_loaded_at").agg(F.max("customer_state").alias("state")).groupBy("customer_id").agg(
+        F.sort_array(F.collect_list(F.struct("_loaded_at", "state"))).alias("states")
     )
     status = F.lower(F.trim("order_status"))
     o = orders.join(per_order, "order_id", "left").join(customers, "customer_id", "left")
@@ -56,7 +70,7 @@ def order_features(spark: SparkSession, root: str) -> DataFrame:
         "order_id",
         "order_purchase_timestamp",
         status.alias("status"),
-        F.coalesce("customer_state", F.lit("unknown")).alias("customer_state"),
+        F.coalesce(_state_at("states", "order_approved_at"), F.lit("unknown")).alias("customer_state"),
         F.coalesce("seller_state", F.lit("unknown")).alias("seller_state"),
         F.coalesce("items", F.lit(0)).cast("double").alias("items"),
         F.coalesce("price_total", F.lit(0.0)).alias("price_total"),
@@ -78,7 +92,7 @@ def order_features(spark: SparkSession, root: str) -> DataFrame:
 def late_delivery_model(spark: SparkSession, root: str) -> DataFrame:
     """Probability that each open order (approved, not delivered, not cancelled) arrives
     after its estimated date, from a logistic regression over approval-time features."""
-    feats = order_features(spark, root)
+    feats = _stored(order_features(spark, root))
     labelled = feats.where(F.col("label").isNotNull())
     train, test = _time_split(labelled, "order_purchase_timestamp")
     stages = [
@@ -118,11 +132,11 @@ def review_features(spark: SparkSession, root: str) -> DataFrame:
         F.sum("freight_value").cast("double").alias("freight_total"),
     )
     r = reviews.join(orders, "order_id", "left").join(items, "order_id", "left")
-    text = F.concat_ws(" ", F.coalesce("review_comment_title", F.lit("")),
-                       F.coalesce("review_comment_message", F.lit("")))
+    title, text = F.coalesce("review_comment_title", F.lit("")), F.coalesce("review_comment_message", F.lit(""))
     delay = _days("order_delivered_customer_date", "order_estimated_delivery_date")
     return r.select(
         "review_id", "order_id", "review_creation_date",
+        title.alias("title"),
         text.alias("text"),
         F.length(text).cast("double").alias("text_length"),
         F.coalesce(delay, F.lit(0.0)).alias("delay_days"),
@@ -138,15 +152,18 @@ def review_features(spark: SparkSession, root: str) -> DataFrame:
 def review_score_model(spark: SparkSession, root: str) -> DataFrame:
     """Predicted score (1-5) for every review whose score is missing, from a multinomial
     logistic regression over hashed review words and order facts."""
-    feats = review_features(spark, root)
+    feats = _stored(review_features(spark, root))
     labelled = feats.where(F.col("label").isNotNull())
     train, test = _time_split(labelled, "review_creation_date")
     stages = [
+        # A title sums a review up in a word or two, so its words count apart from those of the message.
+        RegexTokenizer(inputCol="title", outputCol="title_words", pattern=r"[^\p{L}\p{N}]+", minTokenLength=2),
+        HashingTF(inputCol="title_words", outputCol="title_tf", numFeatures=1 << 10),
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+", minTokenLength=2),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 14),
         IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
         VectorAssembler(
-            inputCols=["tfidf", "text_length", "delay_days", "late", "undelivered", "items", "price_total",
+            inputCols=["title_tf", "tfidf", "text_length", "delay_days", "late", "undelivered", "items", "price_total",
                        "freight_total"],
             outputCol="features",
         ),
