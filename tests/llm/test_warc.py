@@ -39,6 +39,15 @@ def test_archives_are_well_formed(spark, tmp_dir):
         list(parse_archive(io.BytesIO(gzip.open(path).read()[:-200])))
 
 
+def test_large_pages_get_archives_of_their_own(spark, tmp_dir):
+    pages = [(i, f"http://a/{i}", f"{i} " * size) for i, size in enumerate([10, 20, 30_000, 40_000, 600_000, 700_000])]
+    write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), f"{tmp_dir}/sizes")
+    archives = [list(parse_archive(io.BytesIO(gzip.open(path).read()))) for path in glob.glob(f"{tmp_dir}/sizes/*.gz")]
+    assert sorted(len(records) for records in archives) == [3, 3, 6, 6]
+    found = {r.response.payload_digest for r in assemble_captures(read_records(spark, f"{tmp_dir}/sizes")).collect()}
+    assert found == {hashlib.sha256(html.encode()).hexdigest() for _, _, html in pages}
+
+
 def test_empty_table_and_links_from_the_capture(spark, tmp_dir):
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{tmp_dir}/none")
     assert assemble_captures(read_records(spark, f"{tmp_dir}/none")).count() == 0

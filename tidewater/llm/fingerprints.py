@@ -164,7 +164,7 @@ def compare_with_next(docs: DataFrame, key: str = "doc_id", text: str = "text")
         docs.select(F.col(key).alias("id"), F.coalesce(text, F.lit("")).alias("text"), F.when(F.col(key).isNull(), 0).otherwise(own).alias("own"), after.alias("after"))
         .withColumn("at", F.explode(F.array_compact(F.array(F.struct(F.col("own").alias("range"), F.lit(False).alias("borrowed")), F.when(F.col("after").isNotNull(), F.struct(F.col("after").alias("range"), F.lit(True).alias("borrowed")))))))
         .select("at.range", "at.borrowed", "id", "text")
-        .repartition(max(1, len(cuts)), "range")
+        .repartitionById(max(1, len(cuts)), F.col("range"))
         .sortWithinPartitions("range", "borrowed", F.desc_nulls_last("id"), "text")
     )
 

@@ -49,3 +49,11 @@ def only_rows(docs: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
     tagged = docs.select(F.struct("*").alias("kept_row"), F.coalesce(F.xxhash64(F.col(key)), F.lit(0)).alias("id_hash"), row_digest(docs).alias("digest"))
     wanted = chosen.select(F.coalesce(F.xxhash64("id"), F.lit(0)).alias("id_hash"), "digest").distinct()
     return tagged.join(wanted, ["id_hash", "digest"]).dropDuplicates(["id_hash", "digest"]).select("kept_row.*")
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it in any capitals."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -15,8 +15,10 @@ from tidewater.llm.frames import saved, small_side
 
 # A payload with fewer bytes is stored again rather than referred to.
 LEAST_REVISIT_BYTES = 100
-# Records per archive, so that a task can hold any archive.
-ARCHIVE_RECORDS = 30_000
+# Pages go into archives of their size: the largest payload in bytes, and the records per
+# archive (three for each page).  No archive passes about 300 MB unless a single page does,
+# so that a task can hold it.
+ARCHIVES = [(1 << 15, 30_000), (1 << 20, 900), (None, 3)]
 # A reader hands on its records whenever it has this many bytes.
 BATCH_BYTES = 8 << 20
 
@@ -44,7 +46,7 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", uri: str =
     smallest key has the response; the others are revisits, which refer to it and hold no
     payload.  The metadata record names the page's key.  Records are written with Spark's
     text writer, whose line separator ends a record, as compressed archives on any file
-    system that Spark can reach.
+    system that Spark can reach.  Large pages share an archive with few others.
 
     A null payload is empty; line breaks in an address become spaces.  Pages without a
     key refer to the smallest one, and all have responses if none has a key.
@@ -62,10 +64,17 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", uri: str =
         _record(F.when(again, "revisit").otherwise("response"), own, F.col("uri"), "application/http; msgtype=response", http, header("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "sha")), F.when(again, header("WARC-Refers-To", first))),
         _record(F.lit("metadata"), name(F.col("id"), F.col("sha"), "metadata"), F.col("uri"), "application/warc-fields", F.coalesce(header("key", F.col("id").cast("string")), F.lit("")), together),
     )
-    (
-        rows.join(small_side(repeated), "sha", "left").select(F.explode(records).alias("value"))
-        .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").option("maxRecordsPerFile", ARCHIVE_RECORDS).text(path)
-    )
+    joined = rows.join(small_side(repeated), "sha", "left")
+    kind = F.lit(len(ARCHIVES) - 1)
+    for number, (largest, _) in reversed(list(enumerate(ARCHIVES[:-1]))):
+        kind = F.when(F.octet_length("payload") <= largest, number).otherwise(kind)
+    present = sorted(r[0] for r in rows.select(kind).distinct().collect()) or [0]
+    for number in present:
+        (
+            joined.where(kind == number).select(F.explode(records).alias("value"))
+            .write.mode("errorifexists" if number == present[0] else "append")
+            .option("lineSep", "\r\n\r\n").option("compression", "gzip").option("maxRecordsPerFile", ARCHIVES[number][1]).text(path)
+        )
 
 
 def parse_archive(archive: io.BufferedIOBase) -> Iterator[dict]:
