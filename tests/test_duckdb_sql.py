@@ -28,6 +28,8 @@ CASES = [
     (retail.payment_type_mix, retail.PAYMENT_TYPE_MIX_SQL),
     (retail.review_score_by_category, retail.REVIEW_SCORE_BY_CATEGORY_SQL),
     (retail.retail_relationships, retail.RETAIL_RELATIONSHIPS_SQL),
+    (retail.monthly_sales_summary, retail.MONTHLY_SALES_SQL),
+    (retail.order_reconciliation, retail.ORDER_RECONCILIATION_SQL),
     (loads.table_row_counts, loads.TABLE_ROW_COUNTS_SQL),
     (commerce.topic_distribution, commerce.TOPIC_DISTRIBUTION_SQL),
     (commerce.deduplicated_events, commerce.DEDUPLICATED_EVENTS_SQL),

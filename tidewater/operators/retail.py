@@ -368,3 +368,33 @@ def customer_cohort_retention(raw_orders: DataFrame, raw_customers: DataFrame) -
         "cohort_month", "months_since", size.alias("cohort_size"), "buyers",
         div_or_null(F.col("buyers"), size).alias("retention"),
     )
+
+
+def monthly_sales(
+    raw_order_items: DataFrame, raw_orders: DataFrame, raw_customers: DataFrame, raw_products: DataFrame,
+    raw_category: DataFrame,
+) -> DataFrame:
+    """Items, orders, buyers and revenue by month, category and customer state, with
+    subtotals per category, per month and in all.
+
+    A customer has the state of the latest extract that knows them.  Items of unknown orders
+    have no month; they are kept in a month of their own.
+    """
+    items = english_category(first_load_items(raw_order_items), raw_products, raw_category)
+    customers = raw_customers.groupBy("customer_id").agg(
+        F.max(F.struct("_loaded_at", "customer_state", "customer_unique_id")).alias("customer"))
+    orders = raw_orders.select(
+        "order_id", "customer_id", F.to_date(F.date_trunc("month", "order_purchase_timestamp")).alias("month"))
+    sold = items.join(orders.join(customers, "customer_id", "left"), "order_id", "left").select(
+        "month", "category", F.coalesce("customer.customer_state", F.lit("unknown")).alias("state"), "order_id",
+        F.col("customer.customer_unique_id").alias("buyer"), "price",
+    )
+    levels = {"state": ["month", "category", "state"], "category": ["month", "category"], "month": ["month"], "total": []}
+    split = [F.col(c) for c in levels["state"]]
+    sums = sold.groupingSets([[F.col(c) for c in by] for by in levels.values()], *split).agg(
+        (F.grouping("month") + F.grouping("category") + F.grouping("state")).alias("summed_up"),
+        F.count(F.lit(1)).alias("items"), F.count_distinct("order_id").alias("orders"),
+        F.count_distinct("buyer").alias("buyers"), F.sum("price").cast(MONEY).alias("revenue"),
+    )
+    level = F.element_at(F.array(*[F.lit(name) for name in levels]), (F.col("summed_up") + 1).cast("int"))
+    return sums.select(level.alias("level"), "month", "category", "state", "items", "orders", "buyers", "revenue")

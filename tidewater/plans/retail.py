@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import history, quality, retail
+from tidewater.operators import history, quality, reconciliation, retail
 from tidewater.sources.sinks import (
     append_checked,
     latest_version,
@@ -177,6 +177,18 @@ def customer_cohort_retention(spark, root):
 
 # Scheduled jobs ----------------------------------------------------------------------
 
+def monthly_sales_summary(spark, root):
+    """Monthly items, orders, buyers and revenue by category and customer state, with subtotals."""
+    names = ["raw_order_items", "raw_orders", "raw_customers", "raw_products", "raw_category"]
+    return retail.monthly_sales(*[_t(spark, root, name) for name in names])
+
+
+def order_reconciliation(spark, root):
+    """Per order: its value after all corrections of its items, what was paid, and the difference."""
+    states = reconciliation.item_states(_t(spark, root, "raw_order_items"))
+    return reconciliation.reconcile_orders(_t(spark, root, "raw_orders"), states, _t(spark, root, "raw_order_payments"))
+
+
 STAGING = {
     "src_orders": ("raw_orders", retail.src_orders),
     "src_order_items": ("raw_order_items", retail.src_order_items),
@@ -264,6 +276,22 @@ def run_customer_snapshot(spark: SparkSession, extract: DataFrame, as_of, histor
 
 # Check SQL (DuckDB, raw tables registered as views under their names) ------------
 
+def run_item_merge(spark: SparkSession, load: DataFrame, table_root: str) -> DataFrame:
+    """Merge one load of order items into the item table: new items are added, corrected
+    ones updated.  Returns the table, which ``reconcile_orders`` takes.
+
+    Each run writes a new version of the table, so that a run that fails leaves the last one
+    as it was.  Merging a load again changes nothing.
+    """
+    current = latest_version(spark, table_root)
+    states = reconciliation.item_states(load)
+    if current:
+        states = reconciliation.merge_item_states(spark.read.parquet(current).unionByName(states))
+    path = next_version(spark, table_root)
+    states.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 SRC_ORDERS_SQL = """
 SELECT order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at,
        order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date
@@ -431,3 +459,34 @@ SELECT 'orders_customers', customer_id, count(*) FROM raw_orders
     AND customer_id NOT IN (SELECT customer_id FROM raw_customers WHERE customer_id IS NOT NULL)
   GROUP BY customer_id
 """
+
+MONTHLY_SALES_SQL = """
+WITH customers AS (
+  SELECT customer_id, max_by(customer_state, _loaded_at) AS state, max_by(customer_unique_id, _loaded_at) AS buyer
+  FROM raw_customers GROUP BY customer_id),
+sold AS (
+  SELECT date_trunc('month', o.order_purchase_timestamp)::DATE AS month, i.category, coalesce(c.state, 'unknown') AS state,
+         i.order_id, c.buyer, i.price
+  FROM (""" + _ITEM_CATEGORY + """) i LEFT JOIN raw_orders o ON i.order_id = o.order_id
+  LEFT JOIN customers c ON o.customer_id = c.customer_id)
+SELECT CASE grouping(month, category, state) WHEN 0 THEN 'state' WHEN 1 THEN 'category' WHEN 3 THEN 'month' ELSE 'total' END AS level,
+       month, category, state, count(*) AS items, count(DISTINCT order_id) AS orders, count(DISTINCT buyer) AS buyers,
+       sum(price)::DECIMAL(18,2) AS revenue
+FROM sold GROUP BY GROUPING SETS ((month, category, state), (month, category), (month), ())
+"""
+
+ORDER_RECONCILIATION_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id, order_item_id ORDER BY _loaded_at DESC) AS place,
+         min((price, freight_value)) OVER (PARTITION BY order_id, order_item_id)
+           <> max((price, freight_value)) OVER (PARTITION BY order_id, order_item_id) AS corrected
+  FROM raw_order_items),
+items AS (
+  SELECT order_id, count(*) AS items, count(*) FILTER (corrected) AS corrected_items, sum(price + freight_value) AS order_value
+  FROM ranked WHERE place = 1 GROUP BY order_id),
+payments AS (SELECT order_id, count(*) AS payments, sum(payment_value) AS paid FROM raw_order_payments GROUP BY order_id),
+ids AS (SELECT order_id FROM raw_orders UNION SELECT order_id FROM items UNION SELECT order_id FROM payments)
+SELECT order_id, order_id IN (SELECT order_id FROM raw_orders) AS known_order, coalesce(items, 0), coalesce(corrected_items, 0),
+       coalesce(order_value, 0), coalesce(payments, 0), coalesce(paid, 0), coalesce(paid, 0) - coalesce(order_value, 0)
+FROM ids LEFT JOIN items USING (order_id) LEFT JOIN payments USING (order_id)
+"""

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import quality, sports
+from tidewater.operators.freshness import feed_freshness as freshness
 from tidewater.sources.tables import read_table
 
 INGEST_COLUMNS = [c for c in sports.RECORD_COLUMNS if c != "poll_id"]
@@ -136,3 +137,8 @@ def season_overview(
 ):
     """Per competition and season: matches, goals, home wins, draws and away wins."""
     return sports.season_overview(normalize_matches(spark, root), competitions, season, status)
+
+
+def feed_freshness(spark, root):
+    """Per feed and competition: polls, failures, outages and the longest time without a usable response."""
+    return freshness(_matches(spark, root), "matches").unionByName(freshness(_standings(spark, root), "standings"))
