@@ -46,6 +46,16 @@ def blocks(request, monkeypatch):
     monkeypatch.setattr(vector_blocks, "ROW_BLOCK", request.param)
 
 
+@pytest.fixture(params=["true", "false"])
+def merged(request, spark):
+    """Small shuffle partitions merged into one, or left apart as those of a large table."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, request.param)
+    yield
+    spark.conf.set(name, before)
+
+
 def test_top_k_equals_a_full_comparison(spark, blocks):
     rows = made_up_rows()
     found = exact_top_k(vectors(spark, rows), F.col("vec_id") % 4 == 0, 7, scale=64)
@@ -74,7 +84,7 @@ def test_plane_scores_are_inner_products():
         assert (plane_scores(subset_sums(anchors), bit_planes(rows)) == anchors @ rows.T).all()
 
 
-def test_hard_negatives_equal_a_full_comparison(spark, blocks):
+def test_hard_negatives_equal_a_full_comparison(spark, blocks, merged):
     rows = made_up_rows()
     found = hard_negatives(vectors(spark, rows), F.col("vec_id") % 10 == 0, F.col("label"), 3, 4, Fraction(3, 10), Fraction(9, 10), scale=256)
     plain = [r for r in usable(rows, 256) if r[1] is not None]

@@ -73,7 +73,7 @@ def over_blocks(queries: DataFrame, rows: DataFrame, strip: Callable[[pa.Table,
     query_blocks, row_blocks = (max(1, -(-side.count() // size)) for side, size in ((queries, QUERY_BLOCK), (rows, ROW_BLOCK)))
 
     def deal(side: DataFrame, own: str, blocks: int, other: str, other_blocks: int) -> DataFrame:
-        return side.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(blocks))).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))).groupBy("query_block", "row_block")
+        return side.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))).groupBy("query_block", "row_block")
 
     def answer(left: pa.Table, right: pa.Table) -> pa.Table:
         if not len(left) or not len(right):
