@@ -56,7 +56,7 @@ def merged(request, spark):
     spark.conf.set(name, before)
 
 
-def test_top_k_equals_a_full_comparison(spark, blocks):
+def test_top_k_equals_a_full_comparison(spark, blocks, merged):
     rows = made_up_rows()
     found = exact_top_k(vectors(spark, rows), F.col("vec_id") % 4 == 0, 7, scale=64)
     assert found.columns == ["query_id", "rank", "row_id", "score"]
