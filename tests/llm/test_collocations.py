@@ -56,6 +56,13 @@ def test_odd_rows(spark):
     assert collocations(empty(spark), 50).count() == 0
 
 
+def test_texts_are_counted_whole(spark, capsys):
+    """Texts aren't cut up into a row for each piece before they are counted."""
+    module._counted(documents(spark).select("lang", "text"), 1, None).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "Generate" not in plan
+
+
 def test_products_beyond_64_bits(spark):
     """Counts of a billion, as a large corpus has them."""
     many = spark.createDataFrame([("en", "a", 3 * 10**12, 1), ("en", "b", 2 * 10**12, 1), ("en", "a b", 10**12, 2), ("en", None, 10**13, 1)], "lang string, phrase string, count long, words int")

@@ -13,19 +13,21 @@ never more frequent than its parts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.frames import saved, small_letters
+from tidewater.llm.frames import saved
 
-PIECE_END = "[.,;:!?\\n-\\r]"
+# Bytes of a text as they are counted: A-Z are small, and everything that ends a piece is a
+# line feed.  Bytes of longer UTF-8 characters are never among these.
+COUNTED_AS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\v\f\r", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9)
 # Text that is counted at a time, in bytes.
-CHUNK = 4 << 20
+CHUNK = 1 << 20
 # Bits of the table that screens phrases by their parts (8 MB).  If there are very many
 # frequent phrases it lets more rare ones through to the exact count, and nothing is lost.
 SCREEN_BITS = 1 << 26
@@ -40,36 +42,70 @@ def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _hashes(texts: pa.Array) -> np.ndarray:
-    return np.fromiter((xxhash.xxh3_64_intdigest(t or "") for t in texts.to_pylist()), np.uint64, len(texts))
+    """Hashes of many short texts: the bytes of each as the digits of a number, mixed."""
+    if not len(texts):
+        return np.zeros(0, np.uint64)
+    _, offsets, data = texts.buffers()
+    ends = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+    digits = np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]]
+    ends -= ends[0]
+    lengths = np.diff(ends)
+    powers = np.cumprod(np.full(lengths.max(), 0x9FB21C651E98DF25, np.uint64))
+    sums = np.zeros(len(digits) + 1, np.uint64)
+    np.cumsum((digits + np.uint64(1)) * powers[np.arange(len(digits)) - np.repeat(ends[:-1], lengths)], out=sums[1:])
+    return _joined(np.diff(sums[ends]), np.uint64(0))
 
 
 def _place(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(38)).astype(np.int64) % SCREEN_BITS
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch of texts in small letters with line feeds between pieces, in parts that hold
+    about as much text as is counted at a time."""
+    texts = batch["text"]
+    _, offsets, data = texts.buffers()
+    ends = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int32)
+    cuts = [0, *(np.flatnonzero(np.diff(ends[1:] // CHUNK)) + 1), len(texts)]
+    for start, end in pairwise(cuts):
+        own = ends[start : end + 1]
+        counted = bytes(memoryview(data or b"")[own[0] : own[-1]]).translate(COUNTED_AS)
+        part = pa.Array.from_buffers(texts.type, end - start, [None, pa.py_buffer(own - own[0]), pa.py_buffer(counted)])
+        yield pa.RecordBatch.from_arrays([batch["lang"].slice(start, end - start), part], ["lang", "text"])
+
+
+def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different keys, a place of each, and for every place the number of its key."""
+    coded = pa.array(keys).dictionary_encode()
+    found, group_of = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+    place = np.empty(len(found), np.int64)
+    place[group_of] = np.arange(len(keys))
+    return found, place, group_of
+
+
 def _count_chunk(chunk: pa.Table, length: int, screen: np.ndarray | None) -> pa.RecordBatch:
-    """Counts of the phrases of ``length`` words in pieces of text, without those that have
-    a part that isn't on the screen.  For single words, a null phrase has their total."""
-    split = pc.ascii_split_whitespace(chunk["piece"]).combine_chunks()
+    """Counts of the phrases of ``length`` words in texts from ``_parts``, without those that
+    have a part that isn't on the screen.  For single words, a null phrase has their total."""
+    pieces = pc.split_pattern(chunk["text"].combine_chunks(), "\n")
+    split = pc.ascii_split_whitespace(pieces.flatten())
     words, piece = split.flatten(), pc.list_parent_indices(split).to_numpy()
     there = pc.greater(pc.binary_length(words), 0)
     words, piece = words.filter(there).dictionary_encode(), piece[there.to_numpy(zero_copy_only=False)]
     langs = chunk["lang"].combine_chunks().dictionary_encode()
-    lang, word = langs.indices.to_numpy()[piece].astype(np.int64), words.indices.to_numpy().astype(np.int64)
+    text_of = pc.list_parent_indices(pieces).to_numpy()
+    lang, word = langs.indices.to_numpy()[text_of[piece]].astype(np.int64), words.indices.to_numpy().astype(np.int64)
     names, size = words.dictionary, max(len(words.dictionary), 1)
     hashes = _hashes(names) if length > 1 else None
     # Every start of a phrase has a group: phrases in the same group have the same words.
     start = np.arange(len(word))
-    group, text, hashed = lang, None, _hashes(langs.dictionary)
+    group, hashed = lang, _hashes(langs.dictionary)
     for n in range(length):
         if n:
             start = start[piece[np.minimum(start + n, len(piece) - 1)] == piece[start]]
             start = start[start + n < len(piece)]
-        found, first, group_of = np.unique(group[start] * size + word[start + n], return_index=True, return_inverse=True)
-        head, last = found // size, found % size
-        text = names.take(pa.array(last)) if n == 0 else pc.binary_join_element_wise(text.take(pa.array(head)), names.take(pa.array(last)), " ")
+        found, place, group_of = _groups(group[start] * size + word[start + n])
         if length > 1:
-            hashed = _joined(hashed[head], hashes[last])
+            hashed = _joined(hashed[found // size], hashes[found % size])
         group = np.zeros(len(word), np.int64)
         group[start] = group_of
         if n == length - 2:
@@ -78,7 +114,9 @@ def _count_chunk(chunk: pa.Table, length: int, screen: np.ndarray | None) -> pa.
             known[start] = screen[_place(hashed) >> 3][group_of] >> (_place(hashed) & 7)[group_of] & 1
             start = start[known[start] & known[start + 1]]
     counts = np.bincount(group_of, minlength=len(found))
-    lang_of = langs.dictionary.take(pa.array(lang[start][first]))
+    first = start[place]
+    text = pc.binary_join_element_wise(*(names.take(pa.array(word[first + n])) for n in range(length)), " ")
+    lang_of = langs.dictionary.take(pa.array(lang[first]))
     out = [lang_of, text, pa.array(counts, pa.int64())]
     if length == 1:
         out = [pa.concat_arrays([a, b]) for a, b in zip(out, (langs.dictionary, pa.nulls(len(langs.dictionary), pa.string()), pa.array(np.bincount(lang, minlength=len(langs.dictionary)), pa.int64())), strict=True)]
@@ -103,22 +141,22 @@ def _screen(phrases: DataFrame) -> np.ndarray:
     return table.view(np.uint8)
 
 
-def _counted(pieces: DataFrame, length: int, shorter: DataFrame | None) -> DataFrame:
+def _counted(texts: DataFrame, length: int, shorter: DataFrame | None) -> DataFrame:
     """``lang``, ``phrase`` and ``count`` of the phrases of ``length`` words."""
-    screen = None if shorter is None else pieces.sparkSession.sparkContext.broadcast(_screen(shorter))
+    screen = None if shorter is None else texts.sparkSession.sparkContext.broadcast(_screen(shorter))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for batch in batches:
-            held.append(batch)
-            size += batch.nbytes
+        for part in chain.from_iterable(map(_parts, batches)):
+            held.append(part)
+            size += part.nbytes
             if size >= CHUNK:
                 yield _count_chunk(pa.Table.from_batches(held), length, screen and screen.value)
                 held, size = [], 0
         if held:
             yield _count_chunk(pa.Table.from_batches(held), length, screen and screen.value)
 
-    return pieces.mapInArrow(count, "lang string, phrase string, count long").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+    return texts.mapInArrow(count, "lang string, phrase string, count long").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
 
 
 def frequent_phrases(docs: DataFrame, longest: int, least: int, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -128,10 +166,10 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int, text: str = "tex
     Capital letters A-Z count as small.  A phrase doesn't reach over punctuation or line
     ends.  A null language is ``und``, and a null text is empty.
     """
-    pieces = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.explode(F.split(small_letters(F.col(text)), PIECE_END, -1)).alias("piece"))
+    texts = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
     levels = []
     for length in range(1, longest + 1):
-        found = _counted(pieces, length, levels[-1].where("phrase IS NOT NULL") if levels else None)
+        found = _counted(texts, length, levels[-1].where("phrase IS NOT NULL") if levels else None)
         levels.append(saved(found.where((F.col("count") >= least) | F.col("phrase").isNull()).withColumn("words", F.lit(length))))
     out = levels[0]
     for level in levels[1:]:
