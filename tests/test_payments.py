@@ -7,6 +7,8 @@ import pytest
 from helpers import assert_same_rows
 
 from tidewater.plans.streams import matched_payments
+from tidewater.sources.envelope import land_envelope
+from tidewater.streaming.payments import run_payment_matching
 
 HOUR = dt.timedelta(hours=1)
 
@@ -33,3 +35,17 @@ def test_every_payment_once(spark, data_root, tables):
     expected = list(plain_matches(f"{data_root}/{tables}"))
     assert sum(r[6] is None for r in expected) > 10 and sum(r[6] is not None for r in expected) > 10
     assert_same_rows(matched_payments(spark, f"{data_root}/{tables}", slice_hours=19).collect(), expected)
+
+
+def test_settled_events_are_forgotten(spark, sf001, tmp_dir):
+    """What is handed on is the last 12 hours of events and 36 hours of placements; a rerun repeats nothing."""
+    land_envelope(spark.read.parquet(f"{sf001}/commerce_messages.parquet"), f"{tmp_dir}/landed")
+    run = (spark, f"{tmp_dir}/landed", f"{tmp_dir}/matches", f"{tmp_dir}/ckpt")
+    matches = run_payment_matching(*run)
+    assert matches.columns == ["event_id", "payment_id", "order_id", "payment_status", "amount", "paid_at", "placed_at", "order_total"]
+    decided = matches.collect()
+    kept = spark.read.parquet(f"{tmp_dir}/ckpt_carried/0").collect()
+    clock = max(r.arrival for r in kept)
+    assert all(r.event_time >= clock - (36 if r.topic == "shop.orders" and r.status == "placed" else 12) * HOUR for r in kept)
+    assert decided and all(r.paid_at < clock - 12 * HOUR for r in decided)
+    assert_same_rows(run_payment_matching(*run).collect(), decided)
