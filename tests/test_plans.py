@@ -60,3 +60,19 @@ def test_top_lists_are_cut_before_they_are_ranked(spark, sf001):
 
     plan = commerce.top_behavior(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_conditions_on_fields_parse_no_message_again(spark, sf001, tmp_path, capsys):
+    from pyspark.sql import functions as F
+
+    from tidewater.operators import decode as dc
+    from tidewater.sources.envelope import land_envelope, read_topic_stream
+    from tidewater.streaming.commerce import windowed_analytics
+
+    log = spark.read.parquet(f"{sf001}/commerce_messages.parquet")
+    land_envelope(log.limit(10), f"{tmp_path}/landed")
+    timed = dc.decode_messages(log, None, ["event_id"], distinct=False).where(F.col("event_time").isNotNull() & F.col("event_id").isNotNull())
+    for events in (timed, windowed_analytics(read_topic_stream(spark, f"{tmp_path}/landed"))):
+        capsys.readouterr()
+        events.explain()
+        assert capsys.readouterr().out.count("from_json(") == 1

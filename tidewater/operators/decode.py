@@ -131,9 +131,10 @@ def decode_messages(
     utf8 = F.is_valid_utf8(F.col("_text"))
     readable = F.col("_text").isNotNull() & (F.col("_bytes") > 0) & utf8
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
-    m = m.withColumn("_readable", readable).withColumn(
-        "_j", F.when(F.col("_readable"), F.from_json(F.col("_text"), _json_schema(fields), options))
-    )
+    m = m.withColumn("_readable", readable)
+    parsed = F.when(F.col("_readable"), F.from_json(F.col("_text"), _json_schema(fields), options))
+    # Conditions on the fields are not moved below an exploded array, where each would parse the text again.
+    m = m.select("*", F.explode(F.array(parsed)).alias("_j"))
     fast = (
         F.col("_readable")
         & F.col("_j._corrupt").isNull()

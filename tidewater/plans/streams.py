@@ -48,7 +48,8 @@ def watermarked_window_stream(spark: SparkSession, root: str, slice_hours: int =
     """
     run = scratch_path(spark, "window-stream")
     for part in arrival_slices(read_table(spark, root, "commerce_messages"), slice_hours):
-        land_envelope(part, f"{run}/landed")
+        # Even files, however the log is stored, keep all tasks busy here and in the stream.
+        land_envelope(part.hint("rebalance"), f"{run}/landed")
         windows = run_windowed_analytics(spark, f"{run}/landed", f"{run}/windows", f"{run}/_checkpoint")
     return windows
 

@@ -25,7 +25,8 @@ KEY_PARTS = 64
 def decoded_stream(stream: DataFrame, fields, watermark: str = WATERMARK) -> DataFrame:
     """Decode a topic stream and drop stored copies of a message within the watermark."""
     d = dc.decode_messages(stream, None, fields, distinct=False)
-    d = d.where(F.col("event_time").isNotNull()).withWatermark("event_time", watermark)
+    # A condition on the event time is not moved below its watermark, where it would be worked out once more.
+    d = d.withWatermark("event_time", watermark).where(F.col("event_time").isNotNull())
     return d.dropDuplicatesWithinWatermark(dc.ENVELOPE_KEY)
 
 
